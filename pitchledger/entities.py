@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.market import in_millions, net_transfers
+from pitchledger.functions.market import in_millions, net_transfers, transfer_pressure
 from pitchledger.functions.parsing import as_instant, as_number
 from pitchledger.operators.snapshots import latest_capture, latest_values, on_newest_day
 from pitchledger.sources.tables import NUMBER_TEXT_FIELDS
 
+AVAILABLE = "a"
+STARTING_SLOTS = 11
 PLAYER_MEASURES = {
     "price_m": in_millions("now_cost"),
     "ownership_pct": as_number("selected_by_percent"),
     "net_transfers_event": net_transfers(),
+    "transfer_pressure": transfer_pressure(net_transfers(), as_number("selected_by_percent")),
     **{name: as_number(name) for name in NUMBER_TEXT_FIELDS},
 }
 

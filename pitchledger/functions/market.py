@@ -5,6 +5,10 @@ from __future__ import annotations
 # Feeds state money in tenths of a million; one percent of ownership stands for 100,000 managers.
 TENTHS_PER_MILLION = 10
 OWNERS_PER_PERCENT = 100_000
+# Two full matches: the least playing time at which per-90 figures and value for money mean something.
+REGULAR_MINUTES = 180
+# Changes are compared at this many decimals, so that floating-point noise breaks no tie.
+COMPARED_DECIMALS = 6
 
 
 def in_millions(tenths: str) -> str:

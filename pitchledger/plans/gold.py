@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pitchledger.functions.market import transfer_pressure
+from pitchledger.functions.market import REGULAR_MINUTES, transfer_pressure
 from pitchledger.plans.silver import SILVER_PLAYER_COLUMNS
 
-# Two full matches: the least playing time at which per-90 figures and value for money mean something.
-REGULAR_MINUTES = 180
-
 # The columns of each dashboard page, in the order in which they are shown.
 PLAYER_CARD = ("web_name", "team_short", "position", "price_m", "ownership_pct")
 MOVER_COLUMNS = (
