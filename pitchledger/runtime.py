@@ -13,8 +13,7 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -54,10 +53,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
-    """Checkpoint `rows` and evaluate the SQL aggregate `measure` in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.expr(measure).alias("value")))
-    return saved, observation.get["value"]
+    """Checkpoint `rows` and evaluate the SQL aggregate `measure` over what was saved."""
+    saved = checkpoint(rows)
+    return saved, saved.selectExpr(measure).collect()[0][0]
 
 
 @contextmanager

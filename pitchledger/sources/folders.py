@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,7 +62,9 @@ class FolderTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
-        self._writer(clustered(rows, self.partition), "append").partitionBy(self.partition).save(self.path)
+        writer = self._writer(clustered(rows, self.partition), "append").partitionBy(self.partition)
+        # Under the default attempt id, this commit would also publish the files that a killed writer left behind.
+        writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which must not be derived from this table."""
@@ -133,21 +138,29 @@ class SnapshotFolders(FolderTable):
         super().__init__(spark, path, schema)
 
     def _load(self, folders: list[str]) -> DataFrame:
+        history = self._merged(folders) or union_evolving(self._load_by_schema(folders))
+        return history.withColumn(self.partition, F.expr(f"date({self.partition})"))
+
+    def _merged(self, paths: list[str]) -> DataFrame | None:
+        """One scan of `paths` with all their columns, or None if they disagree about a column's type."""
         try:
-            history = self._merging(folders)
-        except Exception as error:
+            return self._reader().option("mergeSchema", True).load(paths)
+        except (PySparkException, Py4JJavaError) as error:
             if "CANNOT_MERGE" not in str(error):
                 raise
-            history = union_evolving(self._load_by_schema(folders))
-        return history.withColumn(self.partition, F.expr(f"date({self.partition})"))
+            return None
 
-    def _merging(self, folders: list[str]) -> DataFrame:
-        return self._reader().option("mergeSchema", True).load(folders)
+    def _schemas(self, path: str) -> list[tuple[StructType, str]]:
+        """The schema of a folder or, if its files disagree, of each file."""
+        if merged := self._merged([path]):
+            return [(merged.schema, path)]
+        files = (name for name in filesystem.child_names(self.spark, path) if not name.startswith(("_", ".")))
+        return [found for name in files for found in self._schemas(f"{path}/{name}")]
 
     def _load_by_schema(self, folders: list[str]) -> list[DataFrame]:
         """One scan per distinct schema, so the plan grows with the amount of drift and not with the days."""
-        days = concurrently(self.spark, (partial(self._merging, [folder]) for folder in folders))
         alike: dict[StructType, list[str]] = defaultdict(list)
-        for folder, day in zip(folders, days):
-            alike[day.schema].append(folder)
-        return [self._reader().schema(schema).load(group) for schema, group in alike.items()]
+        for found in concurrently(self.spark, (partial(self._schemas, folder) for folder in folders)):
+            for schema, path in found:
+                alike[schema].append(path)
+        return [self._reader().schema(schema).load(paths) for schema, paths in alike.items()]
