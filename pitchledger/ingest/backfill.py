@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.entities import gameweek_days
 from pitchledger.functions.market import net_transfers
 from pitchledger.ingest import tables
 from pitchledger.operators.joins import lookup
+from pitchledger.sources.tables import read_table
 
 DAILY_TABLE_OF = {
     "player_snapshots": tables.PLAYERS,
@@ -70,3 +71,8 @@ def daily_tables(snapshots: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
                 players = enrich(players, snapshots[source])
         daily[tables.PLAYERS.name] = players
     return daily
+
+
+def read_daily_tables(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, DataFrame]:
+    """`daily_tables` of the named input tables in `data_dir`."""
+    return daily_tables({name: read_table(spark, data_dir, name) for name in sources})

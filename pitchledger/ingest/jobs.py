@@ -1,16 +1,18 @@
-"""The capture job, and the jobs that check its input and replay its archive."""
+"""The capture job, and the jobs that backfill its store, check its input and replay its archive."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.ingest.backfill import daily_tables
 from pitchledger.ingest.captures import check_payloads, daily_captures, parse_payloads
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import DAILY_TABLES, GAMEWEEKS, PLAYERS, TEAMS, DailyTable
+from pitchledger.operators.nested import flatten_structs
 from pitchledger.runtime import cached, checkpoint, concurrently
 
 
@@ -42,6 +44,16 @@ def capture_snapshots(payloads: DataFrame, root: str, tables: Sequence[DailyTabl
     return store
 
 
+def backfill_store(snapshots: Mapping[str, DataFrame], store: SnapshotStore) -> None:
+    """Write snapshot tables from before the store existed as its daily tables, replacing the days they hold."""
+
+    def write(name: str, rows: DataFrame) -> None:
+        placed = rows if "league_id" in rows.columns else rows.selectExpr("bigint(NULL) AS league_id", "*")
+        store.folders(name).overwrite(flatten_structs(placed))
+
+    concurrently(store.spark, (partial(write, name, rows) for name, rows in daily_tables(snapshots).items()))
+
+
 def validate_payloads(payloads: DataFrame, root: str) -> DataFrame:
     """Quarantine the broken responses, and count captures and records per feed, day and status."""
     with cached(check_payloads(payloads).drop("document")) as checked:

@@ -123,14 +123,13 @@ def validate_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the player history, then merge new, late and rerun captures into just the days they cover."""
     store = _scratch_store(spark)
-    players = store.folders(tables.PLAYERS.name)
-    players.overwrite(tables.PLAYERS.with_units(read_table(spark, data_dir, "player_snapshots").distinct()))
+    jobs.backfill_store({"player_snapshots": read_table(spark, data_dir, "player_snapshots").distinct()}, store)
     jobs.write_tables(captures.check_payloads(read_payloads(spark, data_dir)), store, [tables.PLAYERS])
     columns = (
         "league_id bigint, snapshot_date date, id bigint, snapshot_ts timestamp, now_cost bigint,"
         " transfers_in_event bigint, selected_by_percent double"
     )
-    return _select(players.read(), columns).withColumnsRenamed(
+    return _select(store.folders(tables.PLAYERS.name).read(), columns).withColumnsRenamed(
         {"id": "player_id", "selected_by_percent": "ownership_pct"}
     )
 

@@ -27,6 +27,16 @@ ARCHIVE_SCHEMA = "league_id bigint, snapshot_ts timestamp, payload string, snaps
 QUARANTINE_SCHEMA = f"{SCHEMAS['feed_payloads']}, reason string, snapshot_date date"
 
 
+def _replace_captured(stored: DataFrame, captures: DataFrame, table: DailyTable) -> DataFrame:
+    """The rows of `captures`, and the `stored` rows that none of them speaks for."""
+    rows = table.rows(captures)
+    if stored.columns == ["snapshot_date"]:
+        return rows
+    # Backfilled rows that name no league give way to a capture from any league.
+    covered = captures.select(*table.scope).withColumn("league_id", F.expr("explode(array(league_id, NULL))"))
+    return union_evolving([rows, lookup(stored, covered.distinct(), table.scope, "left_anti")])
+
+
 class SnapshotStore:
     """The daily tables, raw archive and quarantine under one root. Every write is safe to repeat."""
 
@@ -64,24 +74,15 @@ class SnapshotStore:
         folders = self.folders(table.name)
         receipts = FolderTable(self.spark, f"{self.root}/receipts/{table.name}", RECEIPT_SCHEMA, "month")
         days = folders.partitions_of(captures)
-        if receipts.stored_partitions():
-            held = receipts.read({day[:7] for day in days}).selectExpr(*CAPTURE_SCOPE, "snapshot_ts AS held_ts")
-            held = held.where(F.col("snapshot_date").isin([F.lit(day).cast("date") for day in days]))
+        if days and receipts.stored_partitions():
+            held = receipts.read({day[:7] for day in days}).where(f"snapshot_date BETWEEN '{days[0]}' AND '{days[-1]}'")
+            held = held.selectExpr(*CAPTURE_SCOPE, "snapshot_ts AS held_ts")
             captures = lookup(captures, held, CAPTURE_SCOPE, "left_anti", where="held_ts >= snapshot_ts")
             days = folders.partitions_of(captures)
-
-        def revise(stored: DataFrame) -> DataFrame:
-            rows = table.rows(captures)
-            if stored.columns == ["snapshot_date"]:
-                return rows
-            scope = [name for name in table.scope if name in stored.columns]
-            return union_evolving([rows, lookup(stored, captures.select(*scope), scope, "left_anti")])
-
-        folders.update(days, revise)
+        folders.update(days, lambda stored: _replace_captured(stored, captures, table))
         if days:
-            receipts.append(
-                captures.selectExpr(*CAPTURE_SCOPE, "snapshot_ts", "left(string(snapshot_date), 7) AS month")
-            )
+            month = "left(string(snapshot_date), 7) AS month"
+            receipts.append(captures.selectExpr(*CAPTURE_SCOPE, "snapshot_ts", month))
 
     def archive_bootstraps(self, checked: DataFrame) -> None:
         """Keep each league's last bootstrap response of the day that is valid JSON, whatever it holds."""

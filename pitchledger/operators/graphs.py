@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins. Every step is checkpointed, so a lost executor costs one step."""
+"""Iterative graph algorithms as joins. They checkpoint as they go, so a lost executor costs a few steps."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pitchledger.operators.joins import lookup
 from pitchledger.runtime import checkpoint, checkpoint_and_measure
 
+STEPS_PER_CHECKPOINT = 5
+
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """The `root` of each `node` of a forest and the `hops` to it. A root has a null `parent`.
@@ -57,34 +59,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = checkpoint(relabelled.selectExpr("node", "coalesce(smaller, component) AS component"))
 
 
+def _with_hub(shares: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """Add the null node as a hub whose score is what every node will receive evenly in the next step.
+
+    That is 1/N of all score that is not passed along links: the undamped part of each node's score, and the
+    whole score of nodes without links. Those scores come from links in turn, so each source can pay into the
+    hub a step ahead. A step then needs no separate sum over all nodes.
+    """
+    to_nodes = shares.unionByName(nodes.selectExpr("NULL AS source", "node AS target", "1D AS share"))
+    released = nodes.selectExpr("node AS target", f"if(weight_out = 0, 1, 1 - {damping!r}D) / {n_nodes} AS released")
+    to_hub = lookup(to_nodes, released, "target").groupBy("source").agg(F.expr("sum(share * released) AS share"))
+    return to_nodes.unionByName(to_hub, allowMissingColumns=True)
+
+
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     """Weighted PageRank over distinct links (`source`, `target`, `weight`), after exactly `steps` updates.
 
-    Returns each `node` with `weight_in`, `weight_out` and `score`. What is not passed along a link, including
-    the whole score of nodes without one, is shared evenly. That share follows from the sum of what was
-    passed, which is measured while a step is saved.
+    Returns each `node` with `weight_in`, `weight_out` and `score`. The steps between two checkpoints form one
+    plan, and share one shuffle of the links.
     """
     links = checkpoint(links)
     nodes, n_nodes = checkpoint_and_measure(
         links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
         .groupBy("node")
         .agg(F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out")),
-        "count(*)",
+        "greatest(count(*), 1)",
     )
-    if not n_nodes:
-        return nodes.selectExpr("*", "0D AS score")
-    sources = nodes.selectExpr("node AS source", "weight_out")
-    shares = checkpoint(lookup(links, sources, "source").selectExpr("source", "target", "weight / weight_out AS share"))
-
-    inflows, even_share = nodes.selectExpr("node", "0D AS inflow"), 1 / n_nodes
-    for _ in range(steps):
-        passed = (
-            lookup(shares, inflows.toDF("source", "inflow"), "source")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"{damping!r}D * sum(share * ({even_share!r}D + coalesce(inflow, 0))) AS inflow"))
-        )
-        inflows, total = checkpoint_and_measure(passed, "sum(inflow)")
-        even_share = (1 - total) / n_nodes
-    return nodes.join(inflows, "node", "left").selectExpr(
-        "* EXCEPT (inflow)", f"{even_share!r}D + coalesce(inflow, 0) AS score"
+    shares = lookup(links, nodes.selectExpr("node AS source", "weight_out"), "source").selectExpr(
+        "source", "target", f"{damping!r}D * weight / weight_out AS share"
     )
+    transitions = checkpoint(_with_hub(shares, nodes, n_nodes, damping))
+
+    # The hub's links give every node its starting score of 1/N.
+    scores = transitions.where("source IS NULL").selectExpr("target AS source", f"share / {n_nodes} AS score")
+    for step in range(1, steps + 1):
+        scores = (
+            lookup(transitions, scores.hint("shuffle_hash"), "source", "inner")
+            .groupBy("target")
+            .agg(F.expr("sum(share * score)"))
+            .toDF("source", "score")
+        )
+        if step % STEPS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
+    return nodes.join(scores.toDF("node", "score"), "node")

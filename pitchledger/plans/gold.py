@@ -1,7 +1,9 @@
-"""The four dashboard views, as SQL over the names of the tables that they read."""
+"""The four dashboard views. A catalog stores a view as text, so they are composed as SQL over table names."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pitchledger.functions.market import REGULAR_MINUTES, transfer_pressure
 from pitchledger.plans.silver import SILVER_PLAYER_COLUMNS
 
@@ -19,46 +21,67 @@ MOVER_COLUMNS = (
     "status",
 )
 VALUE_COLUMNS = (*PLAYER_CARD, "total_points", "points_per_million", "xgi_per_90", "minutes")
+TRANSFER_COLUMNS = ("gameweek", "sold", "bought", "price_out", "price_in", "transferred_at")
+
+
+def newest_rows(table: str) -> str:
+    """The rows of the table's newest day. The filter is on the partition column, so older days are not read."""
+    return f"(SELECT * FROM {table} WHERE snapshot_date = (SELECT max(snapshot_date) FROM {table}))"
+
+
+def having_played(players: str, minutes: int) -> str:
+    """The players with at least `minutes` of playing time; unknown time does not count."""
+    return f"(SELECT * FROM {players} WHERE minutes >= {minutes})"
+
+
+def off_roster(players: str, roster: str, match_on: str = "web_name") -> str:
+    """The players who match no roster row."""
+    owned = f"SELECT 1 FROM {roster} AS owned WHERE owned.{match_on} = player.{match_on}"
+    return f"(SELECT * FROM {players} AS player WHERE NOT EXISTS ({owned}))"
+
+
+def on_roster(players: str, roster: str, match_on: str = "web_name") -> str:
+    """The players with the `role` of each roster row that they match. Namesakes all match; typos match nobody."""
+    owned = f"{roster} AS owned ON owned.{match_on} = player.{match_on}"
+    return f"(SELECT role, player.* FROM {players} AS player JOIN {owned})"
+
+
+def known_names(players: str) -> str:
+    """Every name that each player id ever had."""
+    return f"(SELECT id AS player_id, web_name FROM {players} GROUP BY ALL)"
+
+
+def with_player_names(transfers: str, players: str) -> str:
+    """Each transfer once per combination of a name of the player `sold` and a name of the player `bought`."""
+    return f"""(
+        SELECT transfer.*, sold, bought FROM {transfers} AS transfer
+        LEFT JOIN {known_names(players)} AS leaving (id, sold) ON leaving.id = player_out_id
+        LEFT JOIN {known_names(players)} AS joining (id, bought) ON joining.id = player_in_id)"""
 
 
-def _today(players: str) -> str:
-    """The newest day's players. The filter is on the partition column, so older days' columns are not read."""
-    return f"WITH today AS (SELECT * FROM {players} WHERE snapshot_date = (SELECT max(snapshot_date) FROM {players}))"
+def newest_gameweek_first(transfers: str, columns: Sequence[str]) -> str:
+    """Transfers by descending gameweek. The further keys let the sort split a busy gameweek among tasks."""
+    shown = ", ".join(columns)
+    return f"SELECT {shown} FROM {transfers} ORDER BY gameweek DESC NULLS LAST, transferred_at DESC, hash({shown})"
 
 
 def movers(players: str, roster: str, match_on: str = "web_name") -> str:
-    """Trends and transfer pressure of the players who have played and are not on the roster."""
-    return f"""
-        {_today(players)}
-        SELECT {", ".join(MOVER_COLUMNS)},
-               {transfer_pressure("net_transfers_event", "ownership_pct")} AS transfer_pressure
-        FROM today
-        WHERE minutes > 0
-          AND NOT EXISTS (SELECT 1 FROM {roster} AS owned WHERE owned.{match_on} = today.{match_on})"""
+    """Today's trends and transfer pressure of the players who have played and are not on the roster."""
+    pressure = transfer_pressure("net_transfers_event", "ownership_pct")
+    unowned = off_roster(having_played(newest_rows(players), 1), roster, match_on)
+    return f"SELECT {', '.join(MOVER_COLUMNS)}, {pressure} AS transfer_pressure FROM {unowned}"
 
 
 def squad_latest(players: str, roster: str, match_on: str = "web_name") -> str:
-    """The role and whole newest row of each rostered player. Namesakes all match; misspelt names drop out."""
-    return f"""
-        {_today(players)}
-        SELECT role, {", ".join(f"today.{name}" for name in SILVER_PLAYER_COLUMNS)}
-        FROM today JOIN {roster} USING ({match_on})"""
+    """The role and today's whole row of each rostered player."""
+    return f"SELECT role, {', '.join(SILVER_PLAYER_COLUMNS)} FROM {on_roster(newest_rows(players), roster, match_on)}"
 
 
 def value_vs_ownership(players: str, min_minutes: int = REGULAR_MINUTES) -> str:
     """Value for money against ownership of regular players, for spotting cheap, little-owned performers."""
-    return f"{_today(players)} SELECT {', '.join(VALUE_COLUMNS)} FROM today WHERE minutes >= {min_minutes}"
+    return f"SELECT {', '.join(VALUE_COLUMNS)} FROM {having_played(newest_rows(players), min_minutes)}"
 
 
 def transfer_log(transfers: str, players: str) -> str:
-    """Every captured transfer under every name that its two players ever had, newest gameweek first.
-
-    The further sort keys let the sort split a busy gameweek among tasks.
-    """
-    return f"""
-        WITH known_as AS (SELECT id, web_name FROM {players} GROUP BY id, web_name)
-        SELECT gameweek, sold, bought, price_out, price_in, transferred_at
-        FROM {transfers}
-        LEFT JOIN known_as AS leaving (player_out_id, sold) USING (player_out_id)
-        LEFT JOIN known_as AS joining (player_in_id, bought) USING (player_in_id)
-        ORDER BY gameweek DESC NULLS LAST, transferred_at DESC, bought, sold"""
+    """Every captured transfer with names and prices. It repeats per capture, and per name of a renamed player."""
+    return newest_gameweek_first(with_player_names(transfers, players), TRANSFER_COLUMNS)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.ingest.backfill import DAILY_TABLE_OF, daily_tables
+from pitchledger.ingest.backfill import DAILY_TABLE_OF, read_daily_tables
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.operators.nested import flatten_structs, stringify_complex
 from pitchledger.operators.snapshots import newest_day, on_newest_day
@@ -23,17 +23,13 @@ MOVER_HEADLINES = (
 )
 
 
-def _daily(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, DataFrame]:
-    return daily_tables({name: read_table(spark, data_dir, name) for name in sources})
-
-
 def _silver_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = _daily(spark, data_dir, "player_snapshots", "team_snapshots", "element_types")
+    daily = read_daily_tables(spark, data_dir, "player_snapshots", "team_snapshots", "element_types")
     return silver.silver_players(daily["player_daily"])
 
 
 def _silver_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.silver_transfers(_daily(spark, data_dir, "transfer_snapshots")["my_transfers"])
+    return silver.silver_transfers(read_daily_tables(spark, data_dir, "transfer_snapshots")["my_transfers"])
 
 
 def _stored(spark: SparkSession, tables: dict[str, DataFrame]) -> Namespace:
@@ -50,7 +46,7 @@ def _published(spark: SparkSession, view: str, *sources: DataFrame) -> DataFrame
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, snapshots: tuple[str, ...]) -> DataFrame:
-    daily = _daily(spark, data_dir, *snapshots, "element_types")
+    daily = read_daily_tables(spark, data_dir, *snapshots, "element_types")
     return warehouse.rebuild_warehouse(daily, read_table(spark, data_dir, "roster"), Namespace.scratch(spark)).objects()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERY_PACKAGES = ("ingest", "plans", "quality", "analytics", "models", "streaming")
+QUERY_PACKAGES = ("ingest", "plans", "quality", "analytics", "models", "streaming", "steps")
 
 
 def all_queries() -> dict[str, Query]:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import atexit
-import functools
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -15,41 +12,38 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger.sources import filesystem
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
 
-@functools.cache
-def _single_machine_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="pitchledger-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _single_machine_folder()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder that lasts until the application ends."""
+    return f"{filesystem.application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that the result outlives any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute `rows` once into a Parquet table in the shared folder, where the result outlives any executor.
+
+    Unlike `DataFrame.checkpoint`, a table is compressed, can be read by column, and tells the planner its size.
+    """
+    path = scratch_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:

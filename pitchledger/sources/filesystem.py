@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 READY_MARKER = "ready"
 DONE_MARKER = "done"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -31,6 +33,18 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     filesystem.create(location).close()
 
 
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """This application's own folder under `parent`: made on first use, and removed when the application ends."""
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        folder = f"{parent}/pitchledger-{uuid.uuid4().hex}"
+        filesystem, location = _resolve(spark, folder)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+        _application_folders[key] = folder
+    return _application_folders[key]
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under `parent` that is removed when the block succeeds and kept when it fails."""
