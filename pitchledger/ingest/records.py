@@ -78,6 +78,16 @@ def _claim(name: str, taken: set[str]) -> str:
     return free
 
 
+def _unambiguous(kind: DataType) -> DataType:
+    """The same shape with sibling names that Spark can tell apart. JSON minds case; Spark does not."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_unambiguous(kind.elementType))
+    if isinstance(kind, StructType):
+        taken: set[str] = set()
+        return StructType([StructField(_claim(field.name, taken), _unambiguous(field.dataType)) for field in kind])
+    return kind
+
+
 def explode_records(captures: DataFrame) -> DataFrame:
     """One row per item of the list `records`, numbered in `record_no`, with the capture's other columns."""
     return captures.selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_no, record)")
@@ -90,11 +100,12 @@ def decode_records(records: DataFrame, declared: str, reserved: Collection[str]
     column is null and spoils nothing else. A field that is named like an existing or `reserved` column
     gets a numbered name.
     """
-    shape = _extended(StructType.fromDDL(declared), discover_fields(records))
+    sent = _extended(StructType.fromDDL(declared), discover_fields(records))
+    shape = _unambiguous(sent)
     taken = {name.lower() for name in (*records.columns, *reserved)} - {"record"}
     columns = [
         f"{_typed('.'.join(map(quoted, ('record', *path))), kind)} AS {quoted(_claim('.'.join(path), taken))}"
         for path, kind in leaves(shape)
     ]
-    shaped = records.selectExpr("* EXCEPT (record)", f"try_cast(record AS {sql_type(_as_text(shape))}) AS record")
-    return shaped.selectExpr("* EXCEPT (record)", *columns)
+    texts = f"CAST(try_cast(record AS {sql_type(_as_text(sent))}) AS {sql_type(_as_text(shape))}) AS record"
+    return records.selectExpr("* EXCEPT (record)", texts).selectExpr("* EXCEPT (record)", *columns)

@@ -18,12 +18,14 @@ SETTLED = 0.01
 def style_clusters(players: DataFrame, n_clusters: int = 6, seed: int = 0) -> DataFrame:
     """The k-means `cluster` of each regular player on the newest day, with all figures on one scale."""
     regulars = newest_players(players, "minutes", *STYLE_FEATURES).where(f"minutes >= {REGULAR_MINUTES}").dropna()
-    moments = ", ".join(f"array(avg({name}), stddev_pop({name}))" for name in STYLE_FEATURES)
-    regulars, summary = checkpoint_and_measure(regulars, f"struct(count(*) AS n_players, array({moments}) AS moments)")
-    if not summary.n_players:
+    summary = ", ".join(
+        f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in STYLE_FEATURES
+    )
+    regulars, moments = checkpoint_and_measure(regulars, f"array({summary})")
+    if not any(spread for _, spread in moments):
         return regulars.selectExpr("player_id", "0L AS cluster")
     standardized = [
-        f"try_divide({name} - {mean!r}D, {spread!r}D)" for name, (mean, spread) in zip(STYLE_FEATURES, summary.moments)
+        f"try_divide({name} - {mean!r}D, {spread!r}D)" for name, (mean, spread) in zip(STYLE_FEATURES, moments)
     ]
     vectors = with_features(regulars, standardized)
     model = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED).fit(vectors)

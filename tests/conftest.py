@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pitchledger.session import build_session
+from pitchledger.sources.tables import SCHEMAS
+from tests.odd_tables import write_odd_tables
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +41,18 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_file(folder, name, [])
+    return str(folder)
