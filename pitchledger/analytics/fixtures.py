@@ -39,7 +39,7 @@ def league_table(fixtures: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "3 * won + drawn AS points", "array(points, goals_for - goals_against, goals_for) AS record")
     )
-    return rank_by_score(checkpoint(clubs), ["league_id"], "record").drop("record", "group_size", "best_score")
+    return rank_by_score(clubs, ["league_id"], "record").drop("record", "group_size", "best_score")
 
 
 def fixture_outlook(fixtures: DataFrame, teams: DataFrame, gameweeks: DataFrame, horizon: int = 5) -> DataFrame:

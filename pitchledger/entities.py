@@ -21,13 +21,17 @@ PLAYER_MEASURES = {
 }
 
 
+def player_measures(*columns: str) -> list[str]:
+    """Select-list items for stored player columns or `PLAYER_MEASURES`, under their names."""
+    return [f"{PLAYER_MEASURES.get(name, name)} AS {name}" for name in columns]
+
+
 def player_days(players: DataFrame, *columns: str) -> DataFrame:
-    """One row per `player_id` and `snapshot_date` with the named stored columns or `PLAYER_MEASURES`.
+    """One row per `player_id` and `snapshot_date` with the named `player_measures`.
 
     Copies collapse within each input partition, so a row delivered any number of times makes no hot task.
     """
-    measures = (f"{PLAYER_MEASURES.get(name, name)} AS {name}" for name in columns)
-    return players.selectExpr("id AS player_id", "snapshot_date", *measures).distinct()
+    return players.selectExpr("id AS player_id", "snapshot_date", *player_measures(*columns)).distinct()
 
 
 def newest_players(players: DataFrame, *columns: str) -> DataFrame:

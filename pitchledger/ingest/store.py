@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from pitchledger.ingest.captures import CAPTURE_KEY, CAPTURE_SCOPE, latest_per_day
 from pitchledger.ingest.tables import DAILY_TABLES, LEAGUE_SCOPE, DailyTable
-from pitchledger.operators.evolution import union_all, union_evolving
+from pitchledger.operators.evolution import disputed_columns, union_all, union_evolving
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import concurrently
+from pitchledger.runtime import checkpoint, concurrently
 from pitchledger.sources.folders import FolderTable, JsonFolderTable, SnapshotFolders
 from pitchledger.sources.tables import SCHEMAS, STAMP
 
@@ -27,14 +27,31 @@ ARCHIVE_SCHEMA = "league_id bigint, snapshot_ts timestamp, payload string, snaps
 QUARANTINE_SCHEMA = f"{SCHEMAS['feed_payloads']}, reason string, snapshot_date date"
 
 
-def _replace_captured(stored: DataFrame, captures: DataFrame, table: DailyTable) -> DataFrame:
-    """The rows of `captures`, and the `stored` rows that none of them speaks for."""
+def _store_captures(folders: SnapshotFolders, table: DailyTable, captures: DataFrame, days: list[str]) -> None:
+    """Write the rows of `captures`, which fall on `days`, in place of the stored rows that they speak for.
+
+    A day is only rewritten if it loses rows or a column changes type. Otherwise the new rows are appended, so
+    a day that fills up league by league is written once.
+    """
     rows = table.rows(captures)
-    if stored.columns == ["snapshot_date"]:
-        return rows
+    folders.recover()
+    if set(days).isdisjoint(folders.stored_partitions()):
+        folders.append(rows)
+        return
     # Backfilled rows that name no league give way to a capture from any league.
     covered = captures.select(*table.scope).withColumn("league_id", F.expr("explode(array(league_id, NULL))"))
-    return union_evolving([rows, lookup(stored, covered.distinct(), table.scope, "left_anti")])
+    covered, stored = checkpoint(covered.distinct()), folders.read(days)
+    if disputed_columns([rows, stored]):
+        rewritten = days
+    else:
+        rewritten = folders.partitions_of(lookup(stored, covered, table.scope, "left_semi"))
+    on_rewritten_day = F.expr("string(snapshot_date)").isin(rewritten)
+    folders.update(
+        rewritten,
+        lambda old: union_evolving([rows.where(on_rewritten_day), lookup(old, covered, table.scope, "left_anti")]),
+    )
+    if rewritten != days:
+        folders.append(rows.where(~on_rewritten_day))
 
 
 class SnapshotStore:
@@ -79,8 +96,8 @@ class SnapshotStore:
             held = held.selectExpr(*CAPTURE_SCOPE, "snapshot_ts AS held_ts")
             captures = lookup(captures, held, CAPTURE_SCOPE, "left_anti", where="held_ts >= snapshot_ts")
             days = folders.partitions_of(captures)
-        folders.update(days, lambda stored: _replace_captured(stored, captures, table))
         if days:
+            _store_captures(folders, table, captures, days)
             month = "left(string(snapshot_date), 7) AS month"
             receipts.append(captures.selectExpr(*CAPTURE_SCOPE, "snapshot_ts", month))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.entities import AVAILABLE, gameweek_days, player_days
+from pitchledger.entities import AVAILABLE, gameweek_days, player_days, player_measures
 from pitchledger.functions.market import OWNERS_PER_PERCENT, net_transfers
 from pitchledger.models.learning import classify, regress
 from pitchledger.operators.joins import lookup
@@ -116,11 +116,12 @@ def points_forecast(players: DataFrame, gameweeks: DataFrame) -> DataFrame:
         "points_per_game",
         "expected_goal_involvements_per_90",
     )
-    days = lookup(player_days(players, *inputs), calendar, "snapshot_date", "inner")
+    days = lookup(players, calendar, "snapshot_date", "inner")
     following = Series("player_id", "gameweek").following
     availability = f"coalesce(chance_of_playing_next_round / 100, double(status = '{AVAILABLE}'), 1)"
     cases = (
-        latest_values(days, ["player_id", "gameweek"], inputs)
+        latest_values(days, ["id", "gameweek"], inputs)
+        .selectExpr("id AS player_id", "gameweek", *player_measures(*inputs))
         .selectExpr(
             "*",
             f"{availability} AS availability",

@@ -105,15 +105,20 @@ def _without_blank(frame: DataFrame, names: set[str]) -> DataFrame:
     return frame.drop(*(name for name, count in zip(columns, counts) if count == 0))
 
 
+def disputed_columns(frames: Iterable[DataFrame]) -> set[str]:
+    """The lower-cased names of the columns whose type differs among `frames`."""
+    declared = _kinds_by_name(frame.schema for frame in frames)
+    return {name.lower() for name, kinds in declared.items() if len(set(map(sql_type, kinds))) > 1}
+
+
 def union_evolving(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows and all columns of `frames`, matched by name, in first-seen order.
 
-    Where types disagree, a column takes the `common_type` of the frames that hold values for it. Only those
-    columns are scanned to find out, so an all-null day never turns numbers into text.
+    Where types disagree, a column takes the `common_type` of the frames that hold values for it, so an
+    all-null day never turns numbers into text. Only the disputed columns are scanned to find out.
     """
     declared = _kinds_by_name(frame.schema for frame in frames)
-    disputed = {name.lower() for name, kinds in declared.items() if len(set(map(sql_type, kinds))) > 1}
-    if disputed:
+    if disputed := disputed_columns(frames):
         frames = concurrently(frames[0].sparkSession, (partial(_without_blank, frame, disputed) for frame in frames))
     filled = {name.lower(): kinds for name, kinds in _kinds_by_name(frame.schema for frame in frames).items()}
     schema = StructType()

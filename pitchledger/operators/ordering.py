@@ -28,7 +28,7 @@ def rank_by_score(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame
 
     The window runs over a histogram of the integer scores, never over the rows themselves.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
+    rows, group = checkpoint(rows), f"PARTITION BY {', '.join(keys)}"
     places = (
         rows.groupBy(*keys, score)
         .agg(F.expr("count(*) AS tied"))
@@ -81,7 +81,7 @@ def best_so_far(
     best, better, direction = ("min", "least", "DESC") if backwards else ("max", "greatest", "ASC")
     group = ", ".join(keys)
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    blocked = rows.selectExpr("*", f"{block} AS _block", f"{value} AS _value")
+    blocked = checkpoint(rows).selectExpr("*", f"{block} AS _block", f"{value} AS _value")
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(F.expr(f"{best}(_value) AS _value"))

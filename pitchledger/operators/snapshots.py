@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.joins import lookup
+from pitchledger.runtime import checkpoint
 
 
 def newest_day(snapshots: DataFrame) -> DataFrame:
@@ -26,9 +27,10 @@ def on_newest_day(rows: DataFrame, of: DataFrame | None = None) -> DataFrame:
 def latest_capture(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of each key on that key's own latest day.
 
-    This is an aggregate and a semi join, not a window, so that no task has to hold all rows of a key.
+    This is an aggregate and a semi join, not a window, so that no task has to hold all rows of a key. The
+    latest days are saved first: if they turn out small, the history is filtered without being shuffled.
     """
-    latest = snapshots.groupBy(*keys).agg(F.expr("max(snapshot_date) AS snapshot_date"))
+    latest = checkpoint(snapshots.groupBy(*keys).agg(F.expr("max(snapshot_date) AS snapshot_date")))
     return lookup(snapshots, latest, [*keys, "snapshot_date"], "left_semi")
 
 

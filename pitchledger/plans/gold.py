@@ -8,10 +8,13 @@ from pitchledger.functions.market import REGULAR_MINUTES, transfer_pressure
 from pitchledger.plans.silver import SILVER_PLAYER_COLUMNS
 
 # The columns of each dashboard page, in the order in which they are shown.
-PLAYER_CARD = ("web_name", "team_short", "position", "price_m", "ownership_pct")
 MOVER_COLUMNS = (
     "snapshot_date",
-    *PLAYER_CARD,
+    "web_name",
+    "team_short",
+    "position",
+    "price_m",
+    "ownership_pct",
     "ownership_chg_1d",
     "ownership_chg_3d",
     "ownership_chg_7d",
@@ -20,7 +23,17 @@ MOVER_COLUMNS = (
     "xgi_per_90",
     "status",
 )
-VALUE_COLUMNS = (*PLAYER_CARD, "total_points", "points_per_million", "xgi_per_90", "minutes")
+VALUE_COLUMNS = (
+    "web_name",
+    "team_short",
+    "position",
+    "price_m",
+    "ownership_pct",
+    "total_points",
+    "points_per_million",
+    "xgi_per_90",
+    "minutes",
+)
 TRANSFER_COLUMNS = ("gameweek", "sold", "bought", "price_out", "price_in", "transferred_at")
 
 
@@ -82,6 +95,6 @@ def value_vs_ownership(players: str, min_minutes: int = REGULAR_MINUTES) -> str:
     return f"SELECT {', '.join(VALUE_COLUMNS)} FROM {having_played(newest_rows(players), min_minutes)}"
 
 
-def transfer_log(transfers: str, players: str) -> str:
+def transfer_log(transfers: str, players: str, columns: Sequence[str] = TRANSFER_COLUMNS) -> str:
     """Every captured transfer with names and prices. It repeats per capture, and per name of a renamed player."""
-    return newest_gameweek_first(with_player_names(transfers, players), TRANSFER_COLUMNS)
+    return newest_gameweek_first(with_player_names(transfers, players), columns)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.entities import player_days
-from pitchledger.operators.joins import lookup
 from pitchledger.operators.trends import Series
 from pitchledger.runtime import checkpoint_and_measure
 from pitchledger.sources.folders import FolderTable
@@ -69,10 +68,7 @@ class PlayerDimension:
         """
         self._table.recover()
         versions, months = self._versions(self._table.read([OPEN]), players)
-        self._table.update(
-            months,
-            lambda stored: lookup(stored, versions.select(*VERSION_KEY), VERSION_KEY, "left_anti").unionByName(versions),
-        )
+        self._table.upsert(versions, VERSION_KEY, months)
 
     def rebuild(self, players: DataFrame) -> None:
         """Replace the dimension by the one that the whole history `players` gives."""

@@ -11,12 +11,34 @@ from pitchledger.operators.trends import add_trends, trend_columns
 
 # The player columns that analysts work with, in the order in which they are shown.
 PLAYER_BASE_COLUMNS = (
-    "snapshot_date player_id web_name team_short team_name position price_m ownership_pct net_transfers_event"
-    " transfers_in_event transfers_out_event total_points event_points form minutes starts xgi_per_90"
-    " expected_goals expected_assists status news chance_of_playing_next_round penalties_order"
-    " corners_and_indirect_freekicks_order direct_freekicks_order"
-).split()
-SILVER_PLAYER_COLUMNS = [*PLAYER_BASE_COLUMNS, *trend_columns(), "points_per_million"]
+    "snapshot_date",
+    "player_id",
+    "web_name",
+    "team_short",
+    "team_name",
+    "position",
+    "price_m",
+    "ownership_pct",
+    "net_transfers_event",
+    "transfers_in_event",
+    "transfers_out_event",
+    "total_points",
+    "event_points",
+    "form",
+    "minutes",
+    "starts",
+    "xgi_per_90",
+    "expected_goals",
+    "expected_assists",
+    "status",
+    "news",
+    "chance_of_playing_next_round",
+    "penalties_order",
+    "corners_and_indirect_freekicks_order",
+    "direct_freekicks_order",
+)
+SILVER_PLAYER_COLUMNS = (*PLAYER_BASE_COLUMNS, *trend_columns(), "points_per_million")
+# The feed's own names for the columns that are renamed.
 FEED_NAMES = {
     "player_id": "id",
     "ownership_pct": "selected_by_percent",
@@ -47,8 +69,10 @@ def silver_transfers(bronze_transfers: DataFrame) -> DataFrame:
     return bronze_transfers.selectExpr(
         "entry_id",
         "event AS gameweek",
-        *(f"element_{side} AS player_{side}_id" for side in ("in", "out")),
-        *(f"element_{side}_m AS price_{side}" for side in ("in", "out")),
+        "element_in AS player_in_id",
+        "element_out AS player_out_id",
+        "element_in_m AS price_in",
+        "element_out_m AS price_out",
         f"{as_instant('time')} AS transferred_at",
         "snapshot_ts",
     )

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.entities import player_days
-from pitchledger.operators.joins import lookup
-from pitchledger.operators.trends import add_trends, trend_columns
-from pitchledger.runtime import checkpoint_and_measure
+from pitchledger.operators.trends import OWNERSHIP_LAGS, PLAYER_SERIES, add_trends, trend_columns
+from pitchledger.runtime import checkpoint, checkpoint_and_measure
 from pitchledger.sources.folders import FolderTable
 
 KEY = ("player_id", "snapshot_date")
 MEASURES = ("price_m", "ownership_pct")
 VALUES = (*MEASURES, *trend_columns())
-SCHEMA = f"player_id bigint, {', '.join(f'{name} double' for name in VALUES)}, snapshot_date date"
+SCHEMA = f"player_id bigint, {', '.join(f'{name} double' for name in VALUES)}, was_first boolean, snapshot_date date"
+LONGEST_LAG = max(OWNERSHIP_LAGS)
+# Nearly every player has the snapshots for the longest lag within this many captured days.
+LOOKBACK_DAYS = 2 * LONGEST_LAG
+
+
+def _with_trends(days: DataFrame) -> DataFrame:
+    return add_trends(days).withColumn("was_first", F.expr(f"{PLAYER_SERIES.previous('snapshot_date')} IS NULL"))
 
 
 def trend_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """The rows that `arriving` player days add to or alter in `stored`, with the `action` taken.
 
-    A late day shifts the lags of the seven snapshots after it, and of all later ones if it becomes the
-    first, so the affected players' series are recomputed whole. Other players are not shuffled.
+    Of the time before a player's earliest arrival, `stored` need only hold the first and the last few rows.
     """
     values = f"struct({', '.join(VALUES)})"
     affected = stored.join(arriving.select("player_id").distinct(), "player_id", "left_semi")
@@ -32,12 +39,13 @@ def trend_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         versions.repartition("player_id")
         .groupBy(*KEY)
         .agg(F.expr("first(before, true) AS before"), F.expr("first(sent, true) AS sent"))
-        .selectExpr(*KEY, "before", *(f"if(sent IS NULL, before.{name}, sent.{name}) AS {name}" for name in MEASURES))
+        .selectExpr("*", *(f"if(sent IS NULL, before.{name}, sent.{name}) AS {name}" for name in MEASURES))
     )
     return (
-        add_trends(days)
-        .where(f"before IS DISTINCT FROM {values}")
-        .selectExpr(*KEY, *VALUES, "if(before IS NULL, 'inserted', 'updated') AS action")
+        _with_trends(days)
+        .withColumn("arrivals_so_far", F.expr(PLAYER_SERIES.so_far("count(sent)")))
+        .where(f"arrivals_so_far > 0 AND before IS DISTINCT FROM {values}")
+        .selectExpr(*KEY, *VALUES, "was_first", "if(before IS NULL, 'inserted', 'updated') AS action")
     )
 
 
@@ -57,16 +65,30 @@ class TrendTable:
         if self._table.stored_partitions():
             self.merge(players)
         else:
-            self._table.overwrite(add_trends(player_days(players, *MEASURES)))
+            self._table.overwrite(_with_trends(player_days(players, *MEASURES)))
 
     def merge(self, players: DataFrame) -> DataFrame:
         """Like `absorb`, but return the rows that changed. Only the days that hold such rows are rewritten."""
         self._table.recover()
+        context = self._context(players, min(self._table.partitions_of(players), default=""))
         changes, days = checkpoint_and_measure(
-            trend_changes(self.read(), player_days(players, *MEASURES)), "collect_set(string(snapshot_date))"
+            trend_changes(context, player_days(players, *MEASURES)), "collect_set(string(snapshot_date))"
         )
-        self._table.update(
-            days,
-            lambda stored: lookup(stored, changes.select(*KEY), KEY, "left_anti").unionByName(changes.drop("action")),
-        )
-        return changes
+        self._table.upsert(changes.drop("action"), KEY, days)
+        return changes.drop("was_first")
+
+    def _context(self, players: DataFrame, earliest: str) -> DataFrame:
+        """The stored rows on which the trends of `players` from the day `earliest` onwards can depend.
+
+        These are the recent days and everyone's first row. Only players who are new or have been away bring
+        their older rows, so a daily merge shuffles the same amount however long the history grows.
+        """
+        days = self._table.stored_partitions()
+        boundary = bisect_left(days, earliest) - LOOKBACK_DAYS
+        if boundary <= 0:
+            return self._table.read()
+        older, recent = self._table.read(days[:boundary]), self._table.read(days[boundary:])
+        regulars = recent.where(f"snapshot_date < '{earliest}'").groupBy("player_id").count()
+        arriving = players.selectExpr("id AS player_id").distinct()
+        irregulars = checkpoint(arriving.join(regulars.where(f"count >= {LONGEST_LAG}"), "player_id", "left_anti"))
+        return recent.unionByName(older.where("was_first")).unionByName(older.join(irregulars, "player_id", "left_semi"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.parsing import as_number
 from pitchledger.operators.evolution import union_all
 from pitchledger.operators.joins import lookup
+from pitchledger.runtime import checkpoint
 from pitchledger.sources.tables import NUMBER_TEXT_FIELDS
 
 
@@ -18,14 +19,13 @@ def dangling_ids(check_name: str, rows: DataFrame, columns: Sequence[str], known
 
     `known` has distinct rows of `id`, or of `id` and `snapshot_date` if an id only counts on its own day.
     """
-    weighted = rows.groupBy("snapshot_date", *columns).agg(F.expr("count(*) AS n_rows"))
     for column in columns:
         listed = known.withColumnRenamed("id", column)
-        weighted = lookup(weighted, listed.selectExpr("*", f"true AS has_{column}"), listed.columns)
+        rows = lookup(rows, listed.selectExpr("*", f"true AS has_{column}"), listed.columns)
     fails = " OR ".join(f"has_{column} IS NULL" for column in columns)
     return (
-        weighted.groupBy("snapshot_date")
-        .agg(F.expr("sum(n_rows) AS n_checked"), F.expr(f"sum(if({fails}, n_rows, 0)) AS n_failed"))
+        rows.groupBy("snapshot_date")
+        .agg(F.expr("count(*) AS n_checked"), F.expr(f"count_if({fails}) AS n_failed"))
         .selectExpr(f"'{check_name}' AS check_name", "*")
     )
 
@@ -40,7 +40,7 @@ def integrity_report(
 ) -> DataFrame:
     """Per check and day, the distinct rows that name a club, position or player that is not on record."""
     clubs = teams.select("id", "snapshot_date").distinct()
-    player_ids = players.select("id").distinct()
+    player_ids = checkpoint(players.select("id").distinct())
     player_rows = players.select("id", "snapshot_date", "team", "element_type").distinct()
     match_rows = fixtures.select("id", "snapshot_date", "home", "away").distinct()
     pick_rows = picks.select("entry_id", "slot", "snapshot_date", "element").distinct()

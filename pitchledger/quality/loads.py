@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.evolution import union_all
+from pitchledger.runtime import checkpoint
 from pitchledger.sources.tables import DAILY_KEYS
 
 
@@ -23,7 +24,7 @@ def snapshot_freshness(snapshots: DataFrame, as_of: Sequence[date]) -> DataFrame
     )
 
 
-def _daily_counts(name: str, snapshots: DataFrame) -> DataFrame:
+def _copies(name: str, snapshots: DataFrame) -> DataFrame:
     return (
         snapshots.groupBy("snapshot_date", *DAILY_KEYS[name])
         .agg(F.expr("count(*) AS copies"))
@@ -36,28 +37,17 @@ def load_audit(snapshots: Mapping[str, DataFrame]) -> DataFrame:
 
     A day is `missed` if no table has it, and a table is `absent` from a day that a run left half done.
     """
-    counts = (
-        union_all(_daily_counts(name, rows) for name, rows in snapshots.items())
+    counts = checkpoint(
+        union_all(_copies(name, rows) for name, rows in snapshots.items())
         .groupBy("table_name", "snapshot_date")
-        .agg(F.expr("struct(sum(copies) AS n_rows, sum(copies - 1) AS n_repeated) AS tally"))
+        .agg(F.expr("sum(copies) AS n_rows"), F.expr("sum(copies - 1) AS n_repeated"))
     )
-    # What is gathered here is one tally per table and day, however large the tables are.
-    calendar = counts.selectExpr(
-        "sequence(min(snapshot_date), max(snapshot_date)) AS days",
-        "collect_list(struct(snapshot_date AS day, table_name, tally)) AS loads",
-    )
-    loads_by_day = calendar.selectExpr(
-        "inline(transform(days, day -> struct(day AS snapshot_date, filter(loads, one -> one.day = day) AS loads)))"
-    )
-    names = ", ".join(f"'{name}'" for name in snapshots)
-    return (
-        loads_by_day.selectExpr("*", f"explode(array({names})) AS table_name")
-        .selectExpr("*", "map_from_arrays(loads.table_name, loads.tally)[table_name] AS tally")
-        .selectExpr(
-            "table_name",
-            "snapshot_date",
-            "coalesce(tally.n_rows, 0) AS n_rows",
-            "coalesce(tally.n_repeated, 0) AS n_repeated",
-            "CASE WHEN tally IS NOT NULL THEN 'loaded' WHEN size(loads) = 0 THEN 'missed' ELSE 'absent' END AS state",
-        )
+    calendar = (
+        counts.selectExpr("explode(sequence(unix_date(min(snapshot_date)), unix_date(max(snapshot_date)))) AS day")
+        .selectExpr("date_from_unix_date(day) AS snapshot_date")
+        .withColumn("table_name", F.explode(F.lit(list(snapshots))))
     )
+    state = """
+        CASE WHEN n_rows > 0 THEN 'loaded'
+             WHEN sum(n_rows) OVER (PARTITION BY snapshot_date) = 0 THEN 'missed' ELSE 'absent' END"""
+    return calendar.join(counts, ["table_name", "snapshot_date"], "left").fillna(0).withColumn("state", F.expr(state))

@@ -91,6 +91,11 @@ class FolderTable:
             filesystem.mark(self.spark, staged, filesystem.READY_MARKER)
             self._swap_in(staged)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[str]) -> None:
+        """Let `rows` take the place of the stored rows with the same `key`. Both must lie within `partitions`."""
+        replaced = rows.select(*key).distinct()
+        self.update(partitions, lambda stored: lookup(stored, replaced, key, "left_anti").unionByName(rows))
+
     def recover(self) -> None:
         """Finish an update that an earlier run staged but did not complete."""
         for staged in filesystem.unfinished_folders(self.spark, self._staging):

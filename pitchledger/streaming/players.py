@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.entities import PLAYER_MEASURES
+from pitchledger.entities import player_measures
 from pitchledger.operators.trends import Series
 from pitchledger.plans.trend_table import TrendTable
 from pitchledger.runtime import cached
@@ -55,7 +55,7 @@ class LivePlayerState(LiveTable):
             "id AS player_id",
             "snapshot_date AS first_seen",
             "snapshot_date AS last_seen",
-            *(f"{PLAYER_MEASURES.get(name, name)} AS {name}" for name in STATE_FIELDS[1:]),
+            *player_measures(*STATE_FIELDS[1:]),
             bucket_of("id"),
         )
 

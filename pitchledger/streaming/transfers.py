@@ -166,4 +166,4 @@ class LiveTransferSessions(_TransferSummary):
         buckets, active = set(map(str, partitions)), new.select("entry_id").distinct()
         transfers = new.unionByName(lookup(self._seen.read(buckets), active, "entry_id", "left_semi"))
         revised = sessions(transfers).selectExpr("*", bucket_of("entry_id"))
-        self._summary.update(buckets, lambda stored: revised.unionByName(lookup(stored, active, "entry_id", "left_anti")))
+        self._summary.update(buckets, lambda old: revised.unionByName(lookup(old, active, "entry_id", "left_anti")))

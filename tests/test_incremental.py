@@ -34,6 +34,24 @@ def test_a_late_day_revises_only_the_rows_whose_lags_reach_it(spark, tmp_path):
     assert data_files(tmp_path / "merged") == after
 
 
+def test_a_new_day_after_a_long_history_serves_regular_returning_and_new_players(spark, tmp_path):
+    def snapshots(days_by_player):
+        rows = [
+            {"id": player, "day": number, "now_cost": 40 + number, "selected_by_percent": str(number**2)}
+            for player, days in days_by_player.items()
+            for number in days
+        ]
+        return table(spark, "player_snapshots", rows)
+
+    history = snapshots({1: range(1, 25), 2: range(2, 11), 3: range(1, 25, 3), 5: range(1, 25)})
+    arriving = snapshots({1: [25], 2: [25], 3: [23, 25], 4: [25]})
+    merged, rebuilt = TrendTable(spark, str(tmp_path / "merged")), TrendTable(spark, str(tmp_path / "rebuilt"))
+    merged.absorb(history)
+    assert_rows(merged.merge(arriving).select("action"), [("inserted",)] * 5)
+    rebuilt.absorb(history.union(arriving))
+    assert_rows(merged.read(), rebuilt.read())
+
+
 def test_a_corrected_first_day_moves_every_change_since_start(spark, tmp_path):
     trends = TrendTable(spark, str(tmp_path))
     trends.absorb(priced(spark, 1, 2))

@@ -25,14 +25,15 @@ def components_of(edges):
 
 @pytest.fixture(scope="module")
 def sets():
-    """Variations of a few templates that share their first items, from a single item up to eighteen."""
+    """Variations of a few templates that share their first items, with some tiny and some oversized sets."""
     random = Random(5)
     templates = [list(range(3)) + random.sample(range(3, 60), 12) for _ in range(3)]
     varied = [
         set(random.sample(random.choice(templates), random.randint(11, 15)) + random.sample(range(60), random.randint(0, 3)))
         for _ in range(70)
     ]
-    return dict(enumerate([*varied, {1}, {1}, {1, 2}, {1, 2, 3}, set(range(100, 115))]))
+    oversized = [{*templates[0], *range(200, 206)}, set(range(100, 400)), set(range(101, 401))]
+    return dict(enumerate([*varied, {1}, {1}, {1, 2}, {1, 2, 3}, set(range(100, 115)), *oversized]))
 
 
 def sets_frame(spark, sets):

@@ -38,6 +38,14 @@ def test_a_rerun_replaces_only_its_own_league_and_day(store):
     assert first_day == data_files(f"{store.root}/fixtures/snapshot_date={day(1)}") != {}
 
 
+def test_another_league_joins_a_day_without_rewriting_it(store):
+    write(store, FIXTURES, capture("fixtures", [{"id": 1}], day=1), capture("fixtures", [{"id": 2}], day=2))
+    first_day = data_files(f"{store.root}/fixtures/snapshot_date={day(1)}")
+    rerun = capture("fixtures", [{"id": 4}], day=2, hour=9)
+    assert_rows(write(store, FIXTURES, capture("fixtures", [{"id": 3}], league=2), rerun).select("id"), [(1,), (3,), (4,)])
+    assert first_day.items() < data_files(f"{store.root}/fixtures/snapshot_date={day(1)}").items()
+
+
 def test_an_empty_match_list_clears_the_day_and_a_straggler_does_not_refill_it(store):
     write(store, FIXTURES, capture("fixtures", [{"id": 1}], hour=6))
     assert write(store, FIXTURES, capture("fixtures", [], hour=9)).count() == 0
