@@ -1,29 +1,53 @@
-"""Access to parsed JSON held in `variant` columns. A path that is absent or of another kind gives null."""
+"""Parsing JSON payloads, and reading from the `document` column that holds the result.
+
+A document is a `variant` list of two items: the payload's value and a seal. Paths are given relative to the
+value; one that is absent or of another kind gives null. Reading a part as `variant` copies it, so ask for
+the type that is finally needed.
+"""
 
 from __future__ import annotations
 
+from pitchledger.functions.parsing import literal
+
+
+def parse_document(payload: str) -> str:
+    """The document of `payload`, null unless that is exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So the payload's own hash is put
+    behind it as a seal, which the parser finds in second place only if nothing came between.
+    """
+    sealed = f"try_parse_json(concat('[', {payload}, ',', xxhash64({payload}), ']'))"
+    is_intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({payload})"
+    return f"get(filter(array({sealed}), sealed -> {is_intact}), 0)"
+
+
+def value_at(path: str, kind: str = "variant") -> str:
+    """The value at `path`, read as the SQL type `kind`."""
+    return f"try_variant_get(document, '$[0]{path.removeprefix('$')}', {literal(kind)})"
+
 
-def array_at(document: str, path: str, item_type: str = "variant") -> str:
-    """The JSON array at `path`, its items read as `item_type`."""
-    return f"try_variant_get({document}, '{path}', 'array<{item_type}>')"
+def array_at(path: str, item_kind: str = "variant") -> str:
+    """The array at `path`, its items read as `item_kind`."""
+    return value_at(path, f"array<{item_kind}>")
 
 
-def members(value: str) -> str:
-    """The members of a JSON object, as a map from name to value."""
-    return f"try_cast({value} AS map<string, variant>)"
+def array_length(path: str) -> str:
+    """The length of the array at `path`. Reading records as booleans skips over their content."""
+    return f"array_size({array_at(path, 'boolean')})"
 
 
-def is_object(value: str) -> str:
-    """Whether `value` is a JSON object."""
-    return f"(try_cast({value} AS struct< >) IS NOT NULL)"
+def member_count(path: str) -> str:
+    """The number of members of the object at `path`."""
+    return f"array_size(map_keys({value_at(path, 'map<string, boolean>')}))"
 
 
-def any_has_field(records: str, field: str) -> str:
-    """Whether any of `records` names `field`, even with a null value."""
-    return f"exists({records}, record -> try_variant_get(record, '$.{field}') IS NOT NULL)"
+def any_has_field(path: str, field: str) -> str:
+    """Whether any record of the array at `path` names `field`, even as null. Mostly the first one does."""
+    records = array_at(path, f"struct<{field}: variant>")
+    return f"({value_at(f'{path}[0].{field}')} IS NOT NULL OR exists({records}, one -> one.{field} IS NOT NULL))"
 
 
-def first_flagged_gameweek(document: str, flag: str) -> str:
+def first_flagged_gameweek(flag: str) -> str:
     """The id of the first gameweek of a bootstrap document, in array order, whose `flag` is true."""
-    gameweeks = array_at(document, "$.events", f"struct<id: string, {flag}: string>")
+    gameweeks = array_at("$.events", f"struct<id: string, {flag}: string>")
     return f"try_cast(get(filter({gameweeks}, week -> week.{flag} = 'true'), 0).id AS bigint)"

@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_number(text: str) -> str:
     """The finite number that `text` holds, else null. A plain cast would also accept `NaN` and `2f`."""
     number = f"try_cast({text} AS double)"

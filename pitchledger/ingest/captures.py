@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.documents import array_at, first_flagged_gameweek, members
+from pitchledger.functions.documents import array_length, first_flagged_gameweek, member_count, parse_document
 from pitchledger.functions.parsing import utc_day
 from pitchledger.operators.joins import lookup
 
@@ -31,21 +31,12 @@ REQUIRED_BOOTSTRAP_ARRAYS = ("$.teams", "$.element_types", "$.elements")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add `snapshot_date` and `document`: the parsed payload, null unless it is exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. So the payload is parsed as the
-    first item of a list that ends in the payload's own hash, which is only found if nothing came between.
-    """
+    """Add the UTC `snapshot_date` and the parsed `document`, which is null unless the payload is valid JSON."""
     # JSON allows a repeated member name; the last value counts.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-    whole = "try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(payload)"
     # Exploding a one-item list keeps later filters from each repeating the parse.
-    return payloads.selectExpr("*", f"explode(array({wrapped})) AS wrapped").selectExpr(
-        "* EXCEPT (wrapped)",
-        f"{utc_day('snapshot_ts')} AS snapshot_date",
-        f"if({whole}, try_variant_get(wrapped, '$[0]'), NULL) AS document",
-    )
+    document = f"explode(array({parse_document('payload')})) AS document"
+    return payloads.selectExpr("*", f"{utc_day('snapshot_ts')} AS snapshot_date", document)
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -54,11 +45,9 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     The status is the first of `missing`, `malformed`, `incomplete`, `empty` and `ok` that applies. An empty
     match list is usable all the same: it says that the league has no matches.
     """
-    list_sizes = " ".join(
-        f"WHEN '{feed}' THEN array_size({array_at('document', path)})" for feed, path in RECORD_PATHS.items()
-    )
-    found = f"CASE feed {list_sizes} WHEN 'entry' THEN int(size({members('document')}) > 0) END"
-    lacks_array = " OR ".join(f"{array_at('document', path)} IS NULL" for path in REQUIRED_BOOTSTRAP_ARRAYS)
+    list_sizes = " ".join(f"WHEN '{feed}' THEN {array_length(path)}" for feed, path in RECORD_PATHS.items())
+    found = f"CASE feed {list_sizes} WHEN 'entry' THEN int({member_count('$')} > 0) END"
+    lacks_array = " OR ".join(f"{array_length(path)} IS NULL" for path in REQUIRED_BOOTSTRAP_ARRAYS)
     status = f"""
         CASE WHEN payload IS NULL THEN 'missing'
              WHEN document IS NULL THEN 'malformed'
@@ -87,7 +76,7 @@ def run_gameweeks(checked: DataFrame) -> DataFrame:
     """The current gameweek, as `event`, of each run whose bootstrap flags one."""
     return (
         usable_captures(checked, "bootstrap")
-        .selectExpr(*RUN_KEY, f"{first_flagged_gameweek('document', 'is_current')} AS event")
+        .selectExpr(*RUN_KEY, f"{first_flagged_gameweek('is_current')} AS event")
         .where("event IS NOT NULL")
         .distinct()
     )
@@ -110,6 +99,6 @@ def current_next_gameweek(payloads: DataFrame) -> DataFrame:
     return daily_captures(check_payloads(payloads), "bootstrap").selectExpr(
         "league_id",
         "snapshot_date",
-        f"{first_flagged_gameweek('document', 'is_current')} AS current_gw",
-        f"{first_flagged_gameweek('document', 'is_next')} AS next_gw",
+        f"{first_flagged_gameweek('is_current')} AS current_gw",
+        f"{first_flagged_gameweek('is_next')} AS next_gw",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.functions.documents import array_at
+from pitchledger.functions.documents import array_length
 from pitchledger.functions.parsing import as_number
 from pitchledger.ingest import captures, jobs, tables
 from pitchledger.ingest.store import SnapshotStore
@@ -47,7 +47,7 @@ def archive_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         "league_id",
         "snapshot_date",
         "snapshot_ts",
-        f"bigint(coalesce(array_size({array_at('document', '$.elements')}), 0)) AS n_elements",
+        f"bigint(coalesce({array_length('$.elements')}, 0)) AS n_elements",
         "bigint(octet_length(payload)) AS n_bytes",
         "sha2(payload, 256) AS sha256",
     )

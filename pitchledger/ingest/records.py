@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,15 +20,15 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from pitchledger.functions.documents import is_object
 from pitchledger.functions.parsing import as_boolean, quoted
 from pitchledger.operators.evolution import sql_type
 from pitchledger.operators.nested import leaves
 
 
-def discover_fields(records: DataFrame) -> StructType:
-    """Every field that occurs in the variant column `record`. Tasks merge what they see; one schema returns."""
-    (found,) = records.where(is_object("record")).selectExpr("schema_of_variant_agg(record)").first()
+def discover_fields(captures: DataFrame, records: str) -> StructType:
+    """Every field that occurs in the variant lists `records`. Tasks merge what they see; one schema returns."""
+    objects = explode_records(captures, records).where("try_cast(record AS struct< >) IS NOT NULL")
+    (found,) = objects.selectExpr("schema_of_variant_agg(record)").first()
     if not found.startswith("OBJECT"):
         return StructType()
     as_sql = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT< ", found)
@@ -88,24 +88,27 @@ def _unambiguous(kind: DataType) -> DataType:
     return kind
 
 
-def explode_records(captures: DataFrame) -> DataFrame:
-    """One row per item of the list `records`, numbered in `record_no`, with the capture's other columns."""
-    return captures.selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_no, record)")
+def explode_records(captures: DataFrame, records: str) -> DataFrame:
+    """One `record` per item of the list `records`, numbered in `record_no`, in place of the capture's document."""
+    return captures.selectExpr("* EXCEPT (document)", f"posexplode({records}) AS (record_no, record)")
 
 
-def decode_records(records: DataFrame, declared: str, reserved: Collection[str] = ()) -> DataFrame:
-    """Replace the variant column `record` by one column per field, objects as `parent.child` columns.
+def decode_records(
+    captures: DataFrame, records_as: Callable[[str], str], declared: str, reserved: Collection[str] = ()
+) -> DataFrame:
+    """One row per record and one column per field, objects as `parent.child` columns.
 
-    The `declared` fields are always present; all others are discovered. A value that does not fit its
-    column is null and spoils nothing else. A field that is named like an existing or `reserved` column
-    gets a numbered name.
+    `records_as` gives the SQL for a capture's list of records, read as a given type. The `declared` fields
+    are always present; all others are discovered. A value that does not fit its column is null and spoils
+    nothing else. A field that is named like an existing or `reserved` column gets a numbered name.
     """
-    sent = _extended(StructType.fromDDL(declared), discover_fields(records))
+    sent = _extended(StructType.fromDDL(declared), discover_fields(captures, records_as("variant")))
     shape = _unambiguous(sent)
+    texts = f"CAST({records_as(sql_type(_as_text(sent)))} AS array<{sql_type(_as_text(shape))}>)"
+    records = explode_records(captures, texts)
     taken = {name.lower() for name in (*records.columns, *reserved)} - {"record"}
     columns = [
         f"{_typed('.'.join(map(quoted, ('record', *path))), kind)} AS {quoted(_claim('.'.join(path), taken))}"
         for path, kind in leaves(shape)
     ]
-    texts = f"CAST(try_cast(record AS {sql_type(_as_text(sent))}) AS {sql_type(_as_text(shape))}) AS record"
-    return records.selectExpr("* EXCEPT (record)", texts).selectExpr("* EXCEPT (record)", *columns)
+    return records.selectExpr("* EXCEPT (record)", *columns)

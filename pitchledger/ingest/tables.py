@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from pitchledger.functions.documents import any_has_field, array_at, first_flagged_gameweek
+from pitchledger.functions.documents import any_has_field, array_at, first_flagged_gameweek, value_at
 from pitchledger.functions.market import in_millions, net_transfers
 from pitchledger.functions.parsing import as_number, quoted
 from pitchledger.ingest.records import decode_records, explode_records
@@ -34,39 +34,43 @@ def scale_tenths(rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
 class DailyTable:
     """How one table is made from the captures of a feed.
 
-    `records` and the values of `per_capture` are SQL over a capture's `document`. The values of `derived`
-    are SQL over a record's columns and the `per_capture` names, which are not stored themselves.
+    `path` leads to the array of records; without one, the payload itself is the only record. The values of
+    `per_capture` are SQL over a capture's document. The values of `derived` are SQL over a record's columns
+    and the `per_capture` names, which are not stored themselves.
     """
 
     name: str
     feed: str
     scope: tuple[str, ...]
-    records: str
+    path: str | None
     fields: str
     number_text: tuple[str, ...] = ()
     money: Mapping[str, str] = field(default_factory=dict)
     per_capture: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
 
+    def records(self, kind: str = "variant") -> str:
+        """The SQL for a capture's list of records, each read as `kind`."""
+        return array_at(self.path, kind) if self.path else f"array({value_at('$', kind)})"
+
     def with_units(self, rows: DataFrame) -> DataFrame:
         """Turn number text into numbers and add the money columns in millions."""
         return scale_tenths(coerce_numeric(rows, self.number_text), self.money)
 
     def rows(self, captures: DataFrame) -> DataFrame:
         """One row per record of `captures`, with every field that was sent and the capture's own columns."""
-        unpacked = captures.selectExpr(
-            "* EXCEPT (document)" if "entry_id" in self.scope else "* EXCEPT (document, entry_id)",
-            f"{self.records} AS records",
+        context = captures.selectExpr(
+            "*" if "entry_id" in self.scope else "* EXCEPT (entry_id)",
             *(f"{value} AS {name}" for name, value in self.per_capture.items()),
         )
-        decoded = decode_records(explode_records(unpacked), self.fields, [*self.money.values(), *self.derived])
+        decoded = decode_records(context, self.records, self.fields, [*self.money.values(), *self.derived])
         derived = (f"{value} AS {name}" for name, value in self.derived.items())
         return self.with_units(decoded).selectExpr("*", *derived).drop(*self.per_capture)
 
 
 def _directory(name: str, path: str, fields: str) -> dict[str, str]:
     """A bootstrap list and its ids, reversed so that a search finds the last record of a repeated id."""
-    listed = f"reverse({array_at('document', path, f'struct<id: string, {fields}>')})"
+    listed = f"reverse({array_at(path, f'struct<id: string, {fields}>')})"
     return {name: listed, f"{name}_ids": f"try_cast({listed}.id AS array<bigint>)"}
 
 
@@ -79,7 +83,7 @@ PLAYERS = DailyTable(
     "player_daily",
     "bootstrap",
     LEAGUE_SCOPE,
-    array_at("document", "$.elements"),
+    "$.elements",
     tables.PLAYER_FIELDS,
     number_text=tables.NUMBER_TEXT_FIELDS,
     money={
@@ -90,9 +94,9 @@ PLAYERS = DailyTable(
     per_capture={
         **_directory("_teams", "$.teams", "name: string, short_name: string"),
         **_directory("_positions", "$.element_types", "singular_name_short: string"),
-        "_counts_in": any_has_field("records", "transfers_in_event"),
-        "_counts_out": any_has_field("records", "transfers_out_event"),
-        "_gameweek": first_flagged_gameweek("document", "is_current"),
+        "_counts_in": any_has_field("$.elements", "transfers_in_event"),
+        "_counts_out": any_has_field("$.elements", "transfers_out_event"),
+        "_gameweek": first_flagged_gameweek("is_current"),
     },
     derived={
         "team_name": f"{_listed('_teams', 'team')}.name",
@@ -104,21 +108,21 @@ PLAYERS = DailyTable(
         "current_gw": "_gameweek",
     },
 )
-TEAMS = DailyTable("teams_daily", "bootstrap", LEAGUE_SCOPE, array_at("document", "$.teams"), tables.TEAM_FIELDS)
+TEAMS = DailyTable("teams_daily", "bootstrap", LEAGUE_SCOPE, "$.teams", tables.TEAM_FIELDS)
 GAMEWEEKS = DailyTable(
     "events_daily",
     "bootstrap",
     LEAGUE_SCOPE,
-    array_at("document", "$.events"),
+    "$.events",
     f"{tables.GAMEWEEK_FIELDS}, top_player struct<id: bigint, points: bigint>",
 )
-FIXTURES = DailyTable("fixtures", "fixtures", LEAGUE_SCOPE, array_at("document", "$"), tables.FIXTURE_FIELDS)
-ENTRIES = DailyTable("my_entry", "entry", ENTRY_SCOPE, "array(document)", f"id bigint, {tables.ENTRY_FIELDS}")
+FIXTURES = DailyTable("fixtures", "fixtures", LEAGUE_SCOPE, "$", tables.FIXTURE_FIELDS)
+ENTRIES = DailyTable("my_entry", "entry", ENTRY_SCOPE, None, f"id bigint, {tables.ENTRY_FIELDS}")
 HISTORY = DailyTable(
     "my_gw_history",
     "history",
     ENTRY_SCOPE,
-    array_at("document", "$.current"),
+    "$.current",
     tables.HISTORY_FIELDS,
     money={"value": "value_m", "bank": "bank_m"},
 )
@@ -126,16 +130,16 @@ PICKS = DailyTable(
     "my_picks",
     "picks",
     ENTRY_SCOPE,
-    array_at("document", "$.picks"),
+    "$.picks",
     tables.PICK_FIELDS,
-    per_capture={"_chip": "try_variant_get(document, '$.active_chip', 'string')"},
+    per_capture={"_chip": value_at("$.active_chip", "string")},
     derived={"active_chip": "_chip"},
 )
 TRANSFERS = DailyTable(
     "my_transfers",
     "transfers",
     ENTRY_SCOPE,
-    array_at("document", "$"),
+    "$",
     tables.TRANSFER_FIELDS,
     money={"element_in_cost": "element_in_m", "element_out_cost": "element_out_m"},
 )

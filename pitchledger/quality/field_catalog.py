@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.documents import members
 from pitchledger.ingest import tables
 from pitchledger.ingest.captures import parse_payloads
 from pitchledger.operators.evolution import union_all
@@ -29,7 +28,7 @@ JSON_KIND = """
 
 def _records(payloads: DataFrame) -> DataFrame:
     lists = ", ".join(
-        f"'{name}', if(feed = '{table.feed}', {table.records}, NULL)" for name, table in RECORD_SETS.items()
+        f"'{name}', if(feed = '{table.feed}', {table.records()}, NULL)" for name, table in RECORD_SETS.items()
     )
     return (
         parse_payloads(payloads.distinct())
@@ -41,7 +40,7 @@ def _records(payloads: DataFrame) -> DataFrame:
 def _count_members(objects: DataFrame) -> DataFrame:
     """Tally one level of members. Those that are objects keep their text, for the next level to open."""
     return (
-        objects.selectExpr("* EXCEPT (object)", f"explode({members('object')}) AS (name, value)")
+        objects.selectExpr("* EXCEPT (object)", "explode(try_cast(object AS map<string, variant>)) AS (name, value)")
         .selectExpr("*", "concat(prefix, name) AS field_path", f"{JSON_KIND} AS kind")
         .withColumn("nested", F.expr("if(kind = 'object', to_json(value), NULL)"))
         .groupBy("record_set", "snapshot_date", "field_path", "kind", "nested")

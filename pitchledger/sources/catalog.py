@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.functions.parsing import quoted
+from pitchledger.functions.parsing import literal, quoted
 from pitchledger.runtime import scratch_folder
 from pitchledger.sources.folders import clustered
 
@@ -17,7 +17,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
         self.name = ".".join(map(quoted, name.split(".")))
-        placed = "" if location is None else " LOCATION '{}'".format(location.replace("'", r"\'"))
+        placed = "" if location is None else f" LOCATION {literal(location)}"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name}{placed}")
         self.location = location or spark.catalog.getDatabase(self.name).locationUri
 

@@ -64,8 +64,8 @@ def drop_empty_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transfer logs as one row per record, with its place in the log and its time."""
     logs = _daily_captures(spark, data_dir, "transfers")
-    exploded = records.explode_records(logs.selectExpr(*tables.ENTRY_SCOPE, f"{tables.TRANSFERS.records} AS records"))
-    return exploded.selectExpr("* EXCEPT (record)", "try_variant_get(record, '$.time', 'string') AS time")
+    exploded = records.explode_records(logs, tables.TRANSFERS.records("struct<time: string>"))
+    return exploded.select(*tables.ENTRY_SCOPE, "record_no", "record.time")
 
 
 def stamp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

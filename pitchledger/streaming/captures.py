@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.functions.parsing import utc_day
-from pitchledger.ingest.captures import RUN_KEY, check_payloads, run_gameweeks
+from pitchledger.ingest.captures import RUN_KEY, check_payloads, parse_payloads, run_gameweeks
 from pitchledger.ingest.jobs import write_tables
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import PICKS, PLAYERS
@@ -66,7 +66,7 @@ class LivePicks(LiveTable):
             lineups = usable.where("feed = 'picks'").select(*LINEUP_KEY, "snapshot_date", "payload")
             tagged = lookup(lineups.unionByName(self._waiting.read(days)), runs, RUN_KEY, "inner")
             new = self._picks.unseen(tagged, LINEUP_KEY).distinct()
-            self._picks.append(PICKS.rows(new.selectExpr("* EXCEPT (payload)", "parse_json(payload) AS document")))
+            self._picks.append(PICKS.rows(parse_payloads(new.drop("snapshot_date")).drop("payload")))
             self._waiting.append(self._waiting.unseen(lookup(lineups, runs, RUN_KEY, "left_anti"), LINEUP_KEY))
 
     def read(self) -> DataFrame:

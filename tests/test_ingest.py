@@ -81,12 +81,12 @@ def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
 
 
 def test_undeclared_fields_are_kept_at_any_depth(spark):
-    first = {"a": {"b": {"c": 1}}, "d": [1, 2], "e": {}, "mixed": 1, "ratio": 1, "odd `OBJECT<": [{}], "never": None}
+    first = {"a": {"b": {"c": 1}}, "d": [1, 2], "e": {}, "mixed": 1, "ratio": 1, "odd'\\ `OBJECT<": [{}], "never": None}
     second = {"mixed": "one", "ratio": 0.5, "list": [{"x": 1}, {"y": "z"}]}
     rows = decoded(spark, tables.ENTRIES, capture("entry", first, entry="1"), capture("entry", second, entry="2"))
     assert "e" not in rows.columns
     assert_rows(
-        rows.select("`a.b.c`", "d", "mixed", "ratio", "`odd ``OBJECT<`", "never", "list"),
+        rows.select("`a.b.c`", "d", "mixed", "ratio", "`odd'\\ ``OBJECT<`", "never", "list"),
         [(1, [1, 2], "1", 1.0, ["{}"], None, None), (None, None, "one", 0.5, None, None, [(1, None), (None, "z")])],
     )
 
