@@ -129,9 +129,9 @@ def strength_ratings(fixtures: DataFrame) -> DataFrame:
 
     Gameweeks depend on one another and are taken in turn, but each is a join over all leagues at once.
     """
+    home_result = "(sign(home_goals - away_goals) + 1) / 2 AS result"
     matches, gameweeks = checkpoint_and_measure(
-        played_matches(fixtures).selectExpr("event", "home", "away", "(sign(home_goals - away_goals) + 1) / 2 AS result"),
-        "collect_set(event)",
+        played_matches(fixtures).selectExpr("event", "home", "away", home_result), "collect_set(event)"
     )
     ratings = no_rows(fixtures.sparkSession, "team_id bigint, gameweek bigint, n_matches bigint, rating double")
     history = [ratings]

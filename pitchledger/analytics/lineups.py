@@ -56,10 +56,31 @@ def lineup_points(picks: DataFrame, players: DataFrame, gameweeks: DataFrame, hi
     )
 
 
+def chip_usage(picks: DataFrame, history: DataFrame) -> DataFrame:
+    """Per gameweek and chip: who played it, and their mean reported points against those of entries without one."""
+    chips = picks.groupBy("entry_id", F.expr("event AS gameweek")).agg(
+        F.expr("max(struct(snapshot_date, active_chip)).active_chip AS active_chip")
+    )
+    reported = gameweek_results(history).select("entry_id", "gameweek", "points")
+    return (
+        chips.join(reported, ["entry_id", "gameweek"], "left")
+        .groupBy("gameweek", "active_chip")
+        .agg(F.expr("count(*) AS n_entries"), F.expr("avg(points) AS avg_points"))
+        .selectExpr(
+            "*",
+            "100 * n_entries / sum(n_entries) OVER (PARTITION BY gameweek) AS played_pct",
+            "avg_points - max(if(active_chip IS NULL, avg_points, NULL)) OVER (PARTITION BY gameweek) AS edge",
+        )
+        .where("active_chip IS NOT NULL")
+    )
+
+
 def reconcile_with_transfers(picks: DataFrame, transfers: DataFrame) -> DataFrame:
     """The players whose arrival in or departure from a line-up does not match the entry's logged transfers."""
     held = latest_capture(picks, ["entry_id", "event"]).selectExpr(
-        "entry_id", "element AS player_id", "stack(2, event, 1L, 0L, event + 1, 0L, 1L) AS (gameweek, held, held_before)"
+        "entry_id",
+        "element AS player_id",
+        "stack(2, event, 1L, 0L, event + 1, 0L, 1L) AS (gameweek, held, held_before)",
     )
     traded = current_logs(transfers).selectExpr(
         "entry_id", "event AS gameweek", "stack(2, element_in, 1L, element_out, -1L) AS (player_id, traded)"

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from pitchledger.entities import AVAILABLE, gameweek_days, player_days
 from pitchledger.functions.market import in_millions
 from pitchledger.operators.joins import lookup
-from pitchledger.operators.trends import OWNERSHIP_LAGS, PLAYER_SERIES
+from pitchledger.operators.trends import OWNERSHIP_LAGS, PLAYER_SERIES, Series
 
 PRICE_LAG_DAYS = (1, 7)
 WATCHED_FIELDS = ("element_type", "news", "now_cost", "penalties_order", "status", "team", "web_name")
+SET_PIECE_ORDERS = {
+    "penalties": "penalties_order",
+    "corners": "corners_and_indirect_freekicks_order",
+    "free_kicks": "direct_freekicks_order",
+}
 
 
 def calendar_day_trends(players: DataFrame) -> DataFrame:
@@ -170,6 +175,22 @@ def availability_spells(players: DataFrame) -> DataFrame:
     )
 
 
+def set_piece_changes(players: DataFrame) -> DataFrame:
+    """Each day on which a player joined, left or moved in the club's order of takers of a set piece."""
+    duties = ", ".join(f"'{duty}', {column}" for duty, column in SET_PIECE_ORDERS.items())
+    previous = Series("player_id, duty").previous
+    change_type = """
+        CASE WHEN old_order IS NULL THEN 'gained' WHEN new_order IS NULL THEN 'lost'
+             WHEN new_order < old_order THEN 'promoted' ELSE 'demoted' END"""
+    return (
+        player_days(players, *SET_PIECE_ORDERS.values())
+        .selectExpr("player_id", "snapshot_date", f"stack({len(SET_PIECE_ORDERS)}, {duties}) AS (duty, new_order)")
+        .selectExpr("*", f"{previous('new_order')} AS old_order", f"{previous('snapshot_date')} AS seen_before")
+        .where("seen_before IS NOT NULL AND old_order IS DISTINCT FROM new_order")
+        .selectExpr("player_id", "snapshot_date", "duty", "old_order", "new_order", f"{change_type} AS change_type")
+    )
+
+
 def team_position_rollup(players: DataFrame) -> DataFrame:
     """Daily points, price and transfer flow by league, club and position, with a subtotal at each level.
 

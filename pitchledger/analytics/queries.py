@@ -36,14 +36,12 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_transfer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-by-day buying and selling, recovered from counters that restart every gameweek."""
-    sources = ("player_snapshots", "gameweek_snapshots")
-    return players.daily_transfer_flow(*read_tables(spark, data_dir, *sources))
+    return players.daily_transfer_flow(*read_tables(spark, data_dir, "player_snapshots", "gameweek_snapshots"))
 
 
 def player_gameweek_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player and gameweek: price range, ownership swing and points."""
-    sources = ("player_snapshots", "gameweek_snapshots")
-    return players.gameweek_summary(*read_tables(spark, data_dir, *sources))
+    return players.gameweek_summary(*read_tables(spark, data_dir, "player_snapshots", "gameweek_snapshots"))
 
 
 def availability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +49,11 @@ def availability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.availability_spells(read_table(spark, data_dir, "player_snapshots"))
 
 
+def set_piece_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gained, lost or moved in the order of takers of penalties, corners and free kicks."""
+    return players.set_piece_changes(read_table(spark, data_dir, "player_snapshots"))
+
+
 def team_position_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily points, price and transfer flow by league, club and position, with subtotals."""
     return players.team_position_rollup(read_table(spark, data_dir, "player_snapshots"))
@@ -99,14 +102,17 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's log as it stands now, under the players' latest names."""
-    sources = ("transfer_snapshots", "player_snapshots")
-    return transfers.current_log(*read_tables(spark, data_dir, *sources))
+    return transfers.current_log(*read_tables(spark, data_dir, "transfer_snapshots", "player_snapshots"))
+
+
+def transfer_log_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that a later capture withdrew or repriced."""
+    return transfers.log_revisions(read_table(spark, data_dir, "transfer_snapshots"))
 
 
 def transfer_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer judged by both players' points over the next two weeks."""
-    sources = ("transfer_snapshots", "player_snapshots")
-    return transfers.payoff(*read_tables(spark, data_dir, *sources))
+    return transfers.payoff(*read_tables(spark, data_dir, "transfer_snapshots", "player_snapshots"))
 
 
 def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,16 +130,19 @@ def transfer_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.flow_rank(read_table(spark, data_dir, "transfer_snapshots"))
 
 
+def roster_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster's worth, points, ownership and absences on every captured day."""
+    return squads.roster_daily_summary(*read_tables(spark, data_dir, "player_snapshots", "roster"))
+
+
 def entry_squads_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squad page for every tracked entry."""
-    sources = ("pick_snapshots", "player_snapshots")
-    return squads.squads_latest(*read_tables(spark, data_dir, *sources))
+    return squads.squads_latest(*read_tables(spark, data_dir, "pick_snapshots", "player_snapshots"))
 
 
 def entry_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every entry, the five fastest-rising players that it does not own."""
-    sources = ("pick_snapshots", "player_snapshots")
-    return squads.top_movers(*read_tables(spark, data_dir, *sources))
+    return squads.top_movers(*read_tables(spark, data_dir, "pick_snapshots", "player_snapshots"))
 
 
 def affordable_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +153,7 @@ def affordable_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_budget_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest-scoring fifteen that 100 million buys in each league."""
-    sources = ("player_snapshots", "element_types")
-    return budget.best_budget_squad(*read_tables(spark, data_dir, *sources))
+    return budget.best_budget_squad(*read_tables(spark, data_dir, "player_snapshots", "element_types"))
 
 
 def effective_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +167,14 @@ def lineup_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups.lineup_points(*read_tables(spark, data_dir, *sources))
 
 
+def chip_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many entries played each chip in each gameweek, and what it earned them."""
+    return lineups.chip_usage(*read_tables(spark, data_dir, "pick_snapshots", "history_snapshots"))
+
+
 def picks_transfers_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-up changes that an entry's logged transfers do not explain."""
-    sources = ("pick_snapshots", "transfer_snapshots")
-    return lineups.reconcile_with_transfers(*read_tables(spark, data_dir, *sources))
+    return lineups.reconcile_with_transfers(*read_tables(spark, data_dir, "pick_snapshots", "transfer_snapshots"))
 
 
 def entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +184,7 @@ def entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A private table for every group of entries that share a profile tag."""
-    sources = ("entry_snapshots", "history_snapshots")
-    return standings.tag_group_standings(*read_tables(spark, data_dir, *sources))
+    return standings.tag_group_standings(*read_tables(spark, data_dir, "entry_snapshots", "history_snapshots"))
 
 
 def similar_squads(spark: SparkSession, data_dir: str) -> DataFrame:

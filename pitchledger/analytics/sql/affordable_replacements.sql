@@ -1,6 +1,7 @@
 WITH owned AS ${squad_members},
 market AS (SELECT * FROM ${newest_players} WHERE now_cost > 0),
-banks AS (SELECT entry_id, first(bank ORDER BY snapshot_date DESC, event DESC) AS bank FROM history_snapshots GROUP BY ALL)
+banks AS (SELECT entry_id, first(bank ORDER BY snapshot_date DESC, event DESC) AS bank FROM history_snapshots
+    GROUP BY ALL)
 SELECT o.entry_id, m.player_id, r.player_id AS replacement_id, r.form - m.form AS form_gain,
        (r.now_cost - m.now_cost) / 10 AS extra_cost_m
 FROM owned o JOIN market m USING (player_id) LEFT JOIN banks USING (entry_id)

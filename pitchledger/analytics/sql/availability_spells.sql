@@ -3,6 +3,7 @@ WITH days AS (
     FROM ${player_days}
 )
 SELECT player_id, min(snapshot_date) AS start_date, max(snapshot_date) AS end_date, count(*) AS n_snapshots,
-       first(status ORDER BY snapshot_date) AS first_status, first(news ORDER BY snapshot_date) AS first_news, return_date,
+       first(status ORDER BY snapshot_date) AS first_status, first(news ORDER BY snapshot_date) AS first_news,
+       return_date,
        last(ownership_pct ORDER BY snapshot_date) - first(ownership_pct ORDER BY snapshot_date) AS ownership_chg
 FROM days WHERE status != 'a' GROUP BY player_id, return_date

@@ -1,6 +1,7 @@
 WITH candidates AS (
     SELECT * FROM ${player_days}
-    WHERE minutes >= 180 AND total_points > 0 AND now_cost > 0 AND ownership_pct IS NOT NULL AND element_type IS NOT NULL
+    WHERE minutes >= 180 AND total_points > 0 AND now_cost > 0 AND ownership_pct IS NOT NULL
+        AND element_type IS NOT NULL
 )
 SELECT snapshot_date, player_id, element_type, ownership_pct, 10 * total_points / now_cost AS points_per_million
 FROM candidates c ANTI JOIN candidates r

@@ -1,7 +1,8 @@
 WITH days AS ${player_days},
 calendar AS (
     SELECT player_id,
-           CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE) AS calendar_date
+           CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE)
+               AS calendar_date
     FROM days GROUP BY player_id
 )
 SELECT player_id, calendar_date, max(snapshot_date) = calendar_date AS is_observed,

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT DISTINCT id AS fixture_id, snapshot_date, event AS new_gameweek,
-           TRY_CAST(regexp_extract(kickoff_time, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)$') AS TIMESTAMPTZ)
+           TRY_CAST(regexp_extract(kickoff_time, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)$')
+               AS TIMESTAMPTZ)
                AS new_kickoff
     FROM fixture_snapshots
 ), compared AS (

@@ -1,5 +1,6 @@
 WITH everyone AS (SELECT count(DISTINCT entry_id) AS n FROM pick_snapshots),
-owned AS (SELECT entry_id, player_id AS p, count(*) OVER (PARTITION BY player_id) / n AS share FROM ${squad_members}, everyone),
+owned AS (SELECT entry_id, player_id AS p, count(*) OVER (PARTITION BY player_id) / n AS share
+    FROM ${squad_members}, everyone),
 held (players, set_size, by_chance) AS (
     SELECT concat_ws(',', a.p, b.p), 2, a.share * b.share FROM owned a JOIN owned b USING (entry_id) WHERE a.p < b.p
     UNION ALL

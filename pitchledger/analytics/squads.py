@@ -1,4 +1,4 @@
-"""The squad, movers and replacement pages for every tracked entry at once."""
+"""The roster over time, and the squad, movers and replacement pages for every tracked entry at once."""
 
 from __future__ import annotations
 
@@ -19,6 +19,23 @@ def _measured_squads(picks: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_and_measure(current_squads(picks), "coalesce(max(size(squad)), 0)")
 
 
+def roster_daily_summary(players: DataFrame, roster: DataFrame) -> DataFrame:
+    """The worth, points, ownership and absences of the rostered players, per day and role."""
+    rostered = players.join(roster, "web_name", "left_semi")
+    days = player_days(rostered, "web_name", "now_cost", "total_points", "ownership_pct", "status")
+    return (
+        lookup(days, roster.distinct(), "web_name", "inner")
+        .groupBy("snapshot_date", "role")
+        .agg(
+            F.expr("count(*) AS n_players"),
+            F.expr(f"count_if(status != '{AVAILABLE}') AS n_unavailable"),
+            F.expr(f"{in_millions('sum(now_cost)')} AS worth_m"),
+            F.expr("sum(total_points) AS total_points"),
+            F.expr("avg(ownership_pct) AS avg_ownership_pct"),
+        )
+    )
+
+
 def squads_latest(picks: DataFrame, players: DataFrame) -> DataFrame:
     """Each entry's current picks with the players' newest price, ownership and trends, matched by id."""
     trends = player_days(players, "web_name", "status", "price_m", "ownership_pct").selectExpr(

@@ -12,6 +12,7 @@ from pitchledger.operators.graphs import find_roots, page_rank
 from pitchledger.operators.joins import as_of_join, lookup
 from pitchledger.operators.ordering import best_so_far
 from pitchledger.operators.snapshots import latest_capture, latest_values
+from pitchledger.operators.trends import Series
 from pitchledger.runtime import checkpoint, checkpoint_and_measure
 
 SECONDS_PER_HOUR = 3600
@@ -36,10 +37,38 @@ def current_log(transfers: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def log_revisions(transfers: DataFrame) -> DataFrame:
+    """The transfers that an entry's next capture no longer lists (`withdrawn`) or prices otherwise (`corrected`)."""
+    identity = ("entry_id", "event", "element_in", "element_out", "time")
+    following = Series(", ".join(identity)).following
+    captures = (
+        transfers.select("entry_id", "snapshot_date")
+        .distinct()
+        .selectExpr("*", f"{Series('entry_id').following('snapshot_date')} AS revised_on")
+    )
+    sightings = (
+        transfers.groupBy(*identity, "snapshot_date")
+        .agg(F.expr("struct(max(element_in_cost) AS bought, max(element_out_cost) AS sold) AS costs"))
+        .selectExpr("*", f"{following('snapshot_date')} AS seen_again", f"{following('costs')} AS next_costs")
+    )
+    return (
+        lookup(sightings, captures, ["entry_id", "snapshot_date"])
+        .withColumn("new_costs", F.expr("if(seen_again = revised_on, next_costs, NULL)"))
+        .where("revised_on IS NOT NULL AND new_costs IS DISTINCT FROM costs")
+        .selectExpr(
+            *identity,
+            "revised_on",
+            "if(new_costs IS NULL, 'withdrawn', 'corrected') AS revision",
+            f"{in_millions('new_costs.bought - costs.bought')} AS price_in_chg",
+            f"{in_millions('new_costs.sold - costs.sold')} AS price_out_chg",
+        )
+    )
+
+
 def payoff(transfers: DataFrame, players: DataFrame, hours: int = 336) -> DataFrame:
     """Each transfer with the bought player's ownership then, and both players' points over the next `hours`."""
     period_end = f"timestamp_micros(unix_micros(transferred_at) + {hours * SECONDS_PER_HOUR * 1_000_000})"
-    swaps = current_swaps(transfers)
+    swaps = checkpoint(current_swaps(transfers))
     probes = swaps.selectExpr(
         "*",
         f"""stack(4, 'in_start', element_in, transferred_at, 'in_end', element_in, {period_end},
@@ -102,8 +131,8 @@ def holding_periods(transfers: DataFrame) -> DataFrame:
 
 def _trace_short_logs(swaps: DataFrame) -> DataFrame:
     """Walk each log in time order, so that a transfer's parent is traced before it."""
-    parent = """try_element_at(filter(
-        traced, earlier -> earlier.element_in = swap.element_out AND earlier.transferred_at < swap.transferred_at), -1)"""
+    bought_before = "earlier.element_in = swap.element_out AND earlier.transferred_at < swap.transferred_at"
+    parent = f"try_element_at(filter(traced, earlier -> {bought_before}), -1)"
     link = """struct(
         swap.transferred_at, swap.element_in, swap.element_out, coalesce(parent.depth, 0) + 1 AS depth,
         coalesce(parent.original_player_id, swap.element_out) AS original_player_id,
@@ -130,9 +159,10 @@ def _trace_long_logs(swaps: DataFrame) -> DataFrame:
         value="if(is_purchase, struct(transferred_at, ~element_out AS preference, element_in, element_out), NULL)",
         name="bought",
     ).where("NOT is_purchase")
+    parent = "struct(entry_id, bought.transferred_at, bought.element_in, bought.element_out)"
     parents = sales.selectExpr(
         "struct(entry_id, transferred_at, element_in, element_out) AS node",
-        "if(bought IS NULL, NULL, struct(entry_id, bought.transferred_at, bought.element_in, bought.element_out)) AS parent",
+        f"if(bought IS NULL, NULL, {parent}) AS parent",
     )
     return find_roots(parents).selectExpr(
         "node.*", "hops + 1 AS depth", "root.element_out AS original_player_id", "root.transferred_at AS chain_start"

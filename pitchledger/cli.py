@@ -92,7 +92,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill a store from the snapshot tables of earlier captures."""
     store, present = SnapshotStore(spark, args.root), filesystem.child_names(spark, args.data)
-    backfill_store({name: read_table(spark, args.data, name) for name in SCHEMAS if f"{name}.parquet" in present}, store)
+    snapshots = {name: read_table(spark, args.data, name) for name in SCHEMAS if f"{name}.parquet" in present}
+    backfill_store(snapshots, store)
     return _stored_rows(store)
 
 

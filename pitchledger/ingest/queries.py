@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.functions.documents import array_length
-from pitchledger.functions.parsing import as_number
 from pitchledger.ingest import captures, jobs, tables
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.operators.evolution import conform
@@ -141,17 +140,6 @@ def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.replay_archive(store, store, [tables.PLAYERS])
     columns = (
         "league_id bigint, snapshot_date date, id bigint, web_name string, price_m double, shirt string,"
-        " age string, `scouting.foot` string, `scouting.build.height_cm` double"
-    )
-    return _select(store.folders(tables.PLAYERS.name).read(), columns).selectExpr(
-        "league_id",
-        "snapshot_date",
-        "id AS player_id",
-        "web_name",
-        "price_m",
-        "shirt",
-        f"{as_number('age')} AS age",
-        "scouting_foot",
-        "if(scouting_build_height_cm = rint(scouting_build_height_cm),"
-        " try_cast(scouting_build_height_cm AS bigint), NULL) AS scouting_build_height_cm",
+        " age double, `scouting.foot` string, `scouting.build.height_cm` bigint"
     )
+    return _select(store.folders(tables.PLAYERS.name).read(), columns).withColumnRenamed("id", "player_id")

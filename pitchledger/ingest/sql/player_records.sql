@@ -6,7 +6,8 @@ listed AS (
            unnest(range(CAST(json_array_length(document -> list_name) AS BIGINT))) AS record_no
     FROM captures, unnest(['elements', 'teams', 'element_types']) AS lists (list_name)
 ), last_listed AS (
-    SELECT league_id, snapshot_date, list_name, TRY_CAST(record ->> 'id' AS BIGINT) AS id, arg_max(record, record_no) AS entry
+    SELECT league_id, snapshot_date, list_name, TRY_CAST(record ->> 'id' AS BIGINT) AS id,
+           arg_max(record, record_no) AS entry
     FROM listed WHERE list_name != 'elements' GROUP BY ALL
 ), players AS (
     SELECT league_id, snapshot_date, snapshot_ts, run_gameweek, record_no,
@@ -27,7 +28,8 @@ listed AS (
            record ->> 'news' AS news,
            TRY_CAST(record ->> 'chance_of_playing_next_round' AS BIGINT) AS chance_of_playing_next_round,
            TRY_CAST(record ->> 'penalties_order' AS BIGINT) AS penalties_order,
-           TRY_CAST(record ->> 'corners_and_indirect_freekicks_order' AS BIGINT) AS corners_and_indirect_freekicks_order,
+           TRY_CAST(record ->> 'corners_and_indirect_freekicks_order' AS BIGINT)
+               AS corners_and_indirect_freekicks_order,
            TRY_CAST(record ->> 'direct_freekicks_order' AS BIGINT) AS direct_freekicks_order,
            nullif(TRY_CAST(record ->> 'selected_by_percent' AS DOUBLE), 'NaN') AS selected_by_percent,
            nullif(TRY_CAST(record ->> 'form' AS DOUBLE), 'NaN') AS form,
@@ -46,20 +48,25 @@ listed AS (
            nullif(TRY_CAST(record ->> 'expected_goals_conceded' AS DOUBLE), 'NaN') AS expected_goals_conceded,
            nullif(TRY_CAST(record ->> 'expected_goals_per_90' AS DOUBLE), 'NaN') AS expected_goals_per_90,
            nullif(TRY_CAST(record ->> 'expected_assists_per_90' AS DOUBLE), 'NaN') AS expected_assists_per_90,
-           nullif(TRY_CAST(record ->> 'expected_goal_involvements_per_90' AS DOUBLE), 'NaN') AS expected_goal_involvements_per_90,
-           nullif(TRY_CAST(record ->> 'expected_goals_conceded_per_90' AS DOUBLE), 'NaN') AS expected_goals_conceded_per_90,
+           nullif(TRY_CAST(record ->> 'expected_goal_involvements_per_90' AS DOUBLE), 'NaN')
+               AS expected_goal_involvements_per_90,
+           nullif(TRY_CAST(record ->> 'expected_goals_conceded_per_90' AS DOUBLE), 'NaN')
+               AS expected_goals_conceded_per_90,
            nullif(TRY_CAST(record ->> 'saves_per_90' AS DOUBLE), 'NaN') AS saves_per_90,
            nullif(TRY_CAST(record ->> 'starts_per_90' AS DOUBLE), 'NaN') AS starts_per_90,
            nullif(TRY_CAST(record ->> 'clean_sheets_per_90' AS DOUBLE), 'NaN') AS clean_sheets_per_90,
-           nullif(TRY_CAST(record ->> 'defensive_contribution_per_90' AS DOUBLE), 'NaN') AS defensive_contribution_per_90,
+           nullif(TRY_CAST(record ->> 'defensive_contribution_per_90' AS DOUBLE), 'NaN')
+               AS defensive_contribution_per_90,
            bool_or(json_exists(record, '$.transfers_in_event')) OVER capture AS counts_in,
            bool_or(json_exists(record, '$.transfers_out_event')) OVER capture AS counts_out
     FROM listed WHERE list_name = 'elements'
     WINDOW capture AS (PARTITION BY league_id, snapshot_date)
 )
 SELECT p.* EXCLUDE (run_gameweek, counts_in, counts_out),
-       now_cost / 10 AS price_m, cost_change_event / 10 AS cost_change_event_m, cost_change_start / 10 AS cost_change_start_m,
-       t.entry ->> 'name' AS team_name, t.entry ->> 'short_name' AS team_short, k.entry ->> 'singular_name_short' AS position,
+       now_cost / 10 AS price_m, cost_change_event / 10 AS cost_change_event_m,
+       cost_change_start / 10 AS cost_change_start_m,
+       t.entry ->> 'name' AS team_name, t.entry ->> 'short_name' AS team_short,
+       k.entry ->> 'singular_name_short' AS position,
        if(counts_in, transfers_in_event, 0) - if(counts_out, transfers_out_event, 0) AS net_transfers_event,
        run_gameweek AS current_gw
 FROM players p

@@ -14,11 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.ingest.captures import CAPTURE_KEY, CAPTURE_SCOPE, latest_per_day
+from pitchledger.ingest.captures import CAPTURE_KEY, CAPTURE_SCOPE, RUN_KEY, latest_per_day
 from pitchledger.ingest.tables import DAILY_TABLES, LEAGUE_SCOPE, DailyTable
 from pitchledger.operators.evolution import disputed_columns, union_all, union_evolving
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import checkpoint, concurrently
+from pitchledger.runtime import cached, checkpoint, concurrently
 from pitchledger.sources.folders import FolderTable, JsonFolderTable, SnapshotFolders
 from pitchledger.sources.tables import SCHEMAS, STAMP
 
@@ -45,7 +45,7 @@ def _store_captures(folders: SnapshotFolders, table: DailyTable, captures: DataF
         rewritten = days
     else:
         rewritten = folders.partitions_of(lookup(stored, covered, table.scope, "left_semi"))
-    on_rewritten_day = F.expr("string(snapshot_date)").isin(rewritten)
+    on_rewritten_day = folders.within(rewritten)
     folders.update(
         rewritten,
         lambda old: union_evolving([rows.where(on_rewritten_day), lookup(old, covered, table.scope, "left_anti")]),
@@ -104,11 +104,11 @@ class SnapshotStore:
     def archive_bootstraps(self, checked: DataFrame) -> None:
         """Keep each league's last bootstrap response of the day that is valid JSON, whatever it holds."""
         valid = checked.where("feed = 'bootstrap' AND document IS NOT NULL")
-        arriving = valid.select(*LEAGUE_SCOPE, "snapshot_ts", "payload")
-        self.archive.update(
-            self.archive.partitions_of(checked.where("feed = 'bootstrap'")),
-            lambda stored: latest_per_day(arriving.unionByName(stored), LEAGUE_SCOPE),
-        )
+        with cached(latest_per_day(valid.select(*LEAGUE_SCOPE, "snapshot_ts", "payload"), LEAGUE_SCOPE)) as arriving:
+            self.archive.recover()
+            days = self.archive.partitions_of(self.archive.unseen(arriving, RUN_KEY))
+            on_those_days = arriving.where(self.archive.within(days))
+            self.archive.update(days, lambda stored: latest_per_day(on_those_days.unionByName(stored), LEAGUE_SCOPE))
 
     def set_aside(self, checked: DataFrame) -> None:
         """Keep each malformed or incomplete response once, with its status as the `reason`."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pitchledger.functions.documents import any_has_field, array_at, first_flagged_gameweek, value_at
 from pitchledger.functions.market import in_millions, net_transfers
 from pitchledger.functions.parsing import as_number, quoted
-from pitchledger.ingest.records import decode_records, explode_records
+from pitchledger.ingest.records import decode_records
 from pitchledger.sources import tables
 
 LEAGUE_SCOPE = ("league_id", "snapshot_date")

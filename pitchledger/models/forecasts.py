@@ -88,8 +88,8 @@ def price_change_chances(players: DataFrame) -> DataFrame:
         .selectExpr("*", f"total_flow - coalesce({flow_at_last_move}, 0) AS flow_at_this_price")
     )
     outcome = "if(now_cost > 0 AND next_cost > 0, bigint(sign(next_cost - now_cost)), NULL) AS outcome"
-    cases = _cases(history, PRICE_FEATURES, outcome).where("outcome IS NOT NULL").selectExpr("*", "outcome + 1 AS label")
-    return classify(cases, list(PRICE_FEATURES), "label", 3).selectExpr(
+    cases = _cases(history, PRICE_FEATURES, outcome).where("outcome IS NOT NULL")
+    return classify(cases.selectExpr("*", "outcome + 1 AS label"), list(PRICE_FEATURES), "label", 3).selectExpr(
         "player_id", "snapshot_date", "outcome", "chances[2] AS p_rise", "least(chances[0], 1 - chances[2]) AS p_fall"
     )
 

@@ -21,8 +21,8 @@ FEATURE_LIMIT = 1e6
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector `features`. An unknown value counts 0 and an absurd one is clipped, so no row is lost."""
-    values = ", ".join(f"greatest(-{FEATURE_LIMIT}D, least({FEATURE_LIMIT}D, coalesce({name}, 0D)))" for name in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    values = (f"greatest(-{FEATURE_LIMIT}D, least({FEATURE_LIMIT}D, coalesce({name}, 0D)))" for name in features)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values)})")))
 
 
 def regress(cases: DataFrame, features: Sequence[str], label: str) -> DataFrame:

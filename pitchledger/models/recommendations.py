@@ -49,6 +49,7 @@ def recommend(holdings: DataFrame, limit: int = 10, min_confidence: float = 0.1)
         "owned",
         "inner",
     )
+    # Whole numbers add up the same in any order, so ties are ties on every run.
     scores = (
         by_rule.drop("owned")
         .unionByName(by_popularity)
@@ -56,7 +57,8 @@ def recommend(holdings: DataFrame, limit: int = 10, min_confidence: float = 0.1)
         .groupBy("entry_id", "player_id")
         .agg(F.expr("sum(bigint(1e9 * confidence)) AS score"))
     )
-    best = top_per_group(lookup(scores, owners, "player_id"), ["entry_id"], "score DESC, n_owners DESC, player_id", limit)
+    candidates = lookup(scores, owners, "player_id")
+    best = top_per_group(candidates, ["entry_id"], "score DESC, n_owners DESC, player_id", limit)
     return best.select("entry_id", "place", "player_id")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
+    FractionalType,
     IntegralType,
     LongType,
     MapType,
@@ -73,6 +74,8 @@ def _converted(value: str, source: DataType | None, target: DataType) -> str:
         return f"if({value} IS NULL, NULL, struct({', '.join(_converted_fields(source, target, f'{value}.'))}))"
     if isinstance(source, (ArrayType, MapType, StructType)):
         value = f"to_json({value}, map('ignoreNullFields', 'false'))"
+    if isinstance(source, FractionalType) and isinstance(target, IntegralType):
+        value = f"if({value} = rint({value}), {value}, NULL)"
     return f"try_cast({value} AS {sql_type(target)})"
 
 

@@ -31,19 +31,22 @@ def as_of_join(probes: DataFrame, history: DataFrame, key: str, at: str, order:
     winning. `history` is a daily series. Its rows are first matched to the days that are asked about, so a
     probe meets only the one or two rows of its own day, however long the history and however hot the key.
     """
-    since = order[0]
-    spans = history.selectExpr(
-        "*", f"lead({since}) OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) AS _until"
-    )
+    since, columns = order[0], [*order, *(name for name in history.columns if name != key and name not in order)]
     dated = probes.selectExpr("*", f"{utc_day(at)} AS _day")
-    spans_by_day = (
-        dated.select(key, "_day")
-        .distinct()
-        .join(spans, key)
-        .where(f"{utc_day(since)} <= _day AND (_until IS NULL OR _day <= {utc_day('_until')})")
+    changes = history.selectExpr(key, f"{utc_day(since)} AS _day", f"struct({', '.join(columns)}) AS _row")
+    timeline = changes.unionByName(dated.select(key, "_day").distinct(), allowMissingColumns=True)
+    # An asked day sorts before that day's rows, and so picks up the row that holds when the day begins.
+    so_far = f"OVER (PARTITION BY {key} ORDER BY _day, _row ROWS UNBOUNDED PRECEDING)"
+    spans = (
+        timeline.selectExpr(
+            key, "_day", f"last(_row, true) {so_far} AS _held", f"max(if(_row IS NULL, _day, NULL)) {so_far} AS _asked"
+        )
+        .where("_asked = _day AND _held IS NOT NULL")
+        .select(key, "_day", "_held.*")
+        .selectExpr("*", f"lead({since}) OVER (PARTITION BY {key}, _day ORDER BY {', '.join(order)}) AS _until")
     )
     holds = f"{since} <= {at} AND (_until IS NULL OR {at} < _until)"
-    return lookup(dated, spans_by_day, [key, "_day"], where=holds).drop("_day", "_until")
+    return lookup(dated, spans, [key, "_day"], where=holds).drop("_day", "_until")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tiles: str, spread_by: str) -> DataFrame:

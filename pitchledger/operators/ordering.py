@@ -26,7 +26,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int)
 def rank_by_score(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Add `place` (highest `score` first, ties sharing a place), `group_size` and `best_score`.
 
-    The window runs over a histogram of the integer scores, never over the rows themselves.
+    The window runs over a histogram of the scores, which are whole numbers,
+    and never over the rows themselves.
     """
     rows, group = checkpoint(rows), f"PARTITION BY {', '.join(keys)}"
     places = (

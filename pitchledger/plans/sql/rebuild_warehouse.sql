@@ -5,7 +5,8 @@ derived (object_name, object_type, n_rows, needs) AS (
     UNION ALL SELECT 'silver_my_transfers', 'table', count(*), ['bronze_my_transfers'] FROM ${silver_my_transfers}
     UNION ALL SELECT 'gold_movers', 'view', count(*), ['bronze_player_daily'] FROM ${gold_movers}
     UNION ALL SELECT 'gold_my_squad_latest', 'view', count(*), ['bronze_player_daily'] FROM ${gold_my_squad_latest}
-    UNION ALL SELECT 'gold_value_vs_ownership', 'view', count(*), ['bronze_player_daily'] FROM ${gold_value_vs_ownership}
+    UNION ALL SELECT 'gold_value_vs_ownership', 'view', count(*), ['bronze_player_daily']
+    FROM ${gold_value_vs_ownership}
     UNION ALL SELECT 'gold_my_transfer_log', 'view', count(*), ['bronze_player_daily', 'bronze_my_transfers']
               FROM ${gold_my_transfer_log}
 )

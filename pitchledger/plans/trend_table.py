@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.entities import player_days
+from pitchledger.operators.evolution import union_all
 from pitchledger.operators.trends import OWNERSHIP_LAGS, PLAYER_SERIES, add_trends, trend_columns
 from pitchledger.runtime import checkpoint, checkpoint_and_measure
 from pitchledger.sources.folders import FolderTable
@@ -91,4 +92,4 @@ class TrendTable:
         regulars = recent.where(f"snapshot_date < '{earliest}'").groupBy("player_id").count()
         arriving = players.selectExpr("id AS player_id").distinct()
         irregulars = checkpoint(arriving.join(regulars.where(f"count >= {LONGEST_LAG}"), "player_id", "left_anti"))
-        return recent.unionByName(older.where("was_first")).unionByName(older.join(irregulars, "player_id", "left_semi"))
+        return union_all([recent, older.where("was_first"), older.join(irregulars, "player_id", "left_semi")])

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitchledger.ingest.tables import DAILY_TABLES
@@ -43,10 +43,11 @@ ALL_OBJECTS = (*BRONZE_TABLES.values(), *SILVER_TABLES, ROSTER, *GOLD_VIEWS)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one run of the load job built."""
+    """What one run of the load job built, and how fresh the player snapshots were, if there are any."""
 
     namespace: Namespace
     built: frozenset[str]
+    freshness: Row | None
 
     def objects(self) -> DataFrame:
         """Every warehouse object with its type, whether it was `built` or `skipped`, and its rows if built."""
@@ -113,15 +114,14 @@ def publish_view(name: str, namespace: Namespace) -> bool:
     return True
 
 
-def _log_freshness(namespace: Namespace, as_of: date) -> None:
+def _report_freshness(namespace: Namespace, as_of: date) -> Row | None:
     if not namespace.has(BRONZE_PLAYERS):
         logger.warning("There are no player snapshots yet.")
-        return
-    report = snapshot_freshness(namespace.read(BRONZE_PLAYERS), [as_of]).first()
-    level, verdict = (logging.INFO, "fresh") if report.is_fresh else (logging.WARNING, "stale")
-    logger.log(
-        level, "%d player snapshots, %s to %s: %s on %s.", report.n_snapshots, report.oldest, report.newest, verdict, as_of
-    )
+        return None
+    freshness = snapshot_freshness(namespace.read(BRONZE_PLAYERS), [as_of]).first()
+    level, verdict = (logging.INFO, "fresh") if freshness.is_fresh else (logging.WARNING, "stale")
+    logger.log(level, "Player snapshots of %s to %s are %s on %s.", freshness.oldest, freshness.newest, verdict, as_of)
+    return freshness
 
 
 def rebuild_warehouse(
@@ -129,20 +129,20 @@ def rebuild_warehouse(
 ) -> LoadReport:
     """Rebuild every table and view that the given daily tables allow, and skip the rest.
 
-    Everything is replaced from the full history, so the job can simply be run again after a stop. It logs
+    Everything is replaced from the full history, so the job can simply be run again after a stop. It reports
     whether the newest snapshot is fresh on `as_of`, by default the current UTC day.
     """
     built = load_bronze_tables(daily, namespace)
-    silver, *_ = concurrently(
+    silver, _, freshness = concurrently(
         namespace.spark,
         (
             partial(build_silver_tables, namespace),
             partial(namespace.replace_table, ROSTER, roster),
-            partial(_log_freshness, namespace, as_of or datetime.now(UTC).date()),
+            partial(_report_freshness, namespace, as_of or datetime.now(UTC).date()),
         ),
     )
     built += [*silver, ROSTER, *(name for name in GOLD_VIEWS if publish_view(name, namespace))]
     for name in ALL_OBJECTS:
         if name not in built:
             logger.info("Skipped %s: its input is missing.", name)
-    return LoadReport(namespace, frozenset(built))
+    return LoadReport(namespace, frozenset(built), freshness)

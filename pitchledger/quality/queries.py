@@ -11,6 +11,7 @@ from pitchledger.quality import integrity, loads, names
 from pitchledger.quality.field_catalog import field_catalog
 from pitchledger.sources.tables import SNAPSHOT_TABLES, read_table, read_tables
 
+# Fixed days keep the report reproducible. A scheduled run passes its own day.
 FRESHNESS_CHECK_DAYS = (date(2025, 9, 18), date(2025, 9, 19))
 
 

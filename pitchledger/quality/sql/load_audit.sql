@@ -1,6 +1,7 @@
 WITH counts AS ${snapshot_counts},
 days AS (
-    SELECT CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE) AS snapshot_date
+    SELECT CAST(unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY)) AS DATE)
+        AS snapshot_date
     FROM counts
 ), grid AS (
     SELECT snapshot_date, kind || '_snapshots' AS source

@@ -9,6 +9,7 @@ WITH cells AS (
            expected_goals_conceded_per_90, saves_per_90, starts_per_90, clean_sheets_per_90,
            defensive_contribution_per_90))
 )
-SELECT snapshot_date, column_name, count(*) FILTER (cell IS NULL) AS n_null, count(cell) FILTER (number IS NULL) AS n_bad,
+SELECT snapshot_date, column_name, count(*) FILTER (cell IS NULL) AS n_null,
+       count(cell) FILTER (number IS NULL) AS n_bad,
        count(number) AS n_good, min(number) AS min_value, max(number) AS max_value
 FROM cells GROUP BY ALL

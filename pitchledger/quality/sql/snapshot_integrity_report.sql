@@ -9,7 +9,8 @@ checks (check_name, snapshot_date, passes) AS (
     UNION ALL SELECT 'pick_player', snapshot_date, element IN (SELECT id FROM player_snapshots)
     FROM (SELECT DISTINCT * FROM pick_snapshots)
     UNION ALL SELECT 'transfer_players', snapshot_date,
-                     element_in IN (SELECT id FROM player_snapshots) AND element_out IN (SELECT id FROM player_snapshots)
+                     element_in IN (SELECT id FROM player_snapshots)
+                         AND element_out IN (SELECT id FROM player_snapshots)
     FROM (SELECT DISTINCT * FROM transfer_snapshots)
 )
 SELECT check_name, snapshot_date, count(*) AS n_checked, count(*) FILTER (passes IS NOT TRUE) AS n_failed

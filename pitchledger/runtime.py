@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -32,8 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder that lasts until the application ends."""
-    return f"{filesystem.application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder that lasts until the application, or the `scratch_scope`, ends."""
+    parent = _scope_folder.get() or filesystem.application_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and checkpoints of a block when it ends, as an endless stream has to."""
+    with filesystem.staging_folder(spark, filesystem.application_folder(spark, shared_folder(spark))) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -76,6 +91,6 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Wrapping each action separately gives it its own copy of the caller's job group and pool.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Wrapping each action separately gives it its own copy of the caller's job group and scratch scope.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]

@@ -9,7 +9,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,10 @@ class FolderTable:
         """The partition values that occur in `rows`."""
         return sorted(str(value) for (value,) in rows.select(self.partition).distinct().collect())
 
+    def within(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of `partitions`."""
+        return F.expr(f"string({self.partition})").isin(list(partitions))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of `partitions`, or of the whole table. A table that was never written is empty."""
         present = [value for value in self.stored_partitions() if partitions is None or value in partitions]

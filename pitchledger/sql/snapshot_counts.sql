@@ -1,5 +1,6 @@
 -- Rows and distinct rows per snapshot table and day, with the bronze table that each table fills.
-SELECT 'player_snapshots' AS source, 'bronze_player_daily' AS bronze, snapshot_date, count(*) AS n, count(DISTINCT t) AS n_distinct
+SELECT 'player_snapshots' AS source, 'bronze_player_daily' AS bronze, snapshot_date, count(*) AS n,
+       count(DISTINCT t) AS n_distinct
 FROM player_snapshots t GROUP BY snapshot_date
 UNION ALL SELECT 'team_snapshots', 'bronze_teams_daily', snapshot_date, count(*), count(DISTINCT t)
 FROM team_snapshots t GROUP BY snapshot_date

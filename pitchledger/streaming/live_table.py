@@ -12,6 +12,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchledger.runtime import scratch_scope
+
 # Part of the stored layout. A bucket is a folder that is replaced as one; many tasks may write it.
 BUCKETS = 8
 
@@ -44,9 +46,13 @@ class LiveTable(ABC):
         """Absorb `stream` from where the last run stopped: at intervals of `every`, or what is there and no more."""
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, _: self.absorb(batch)).start()
+        return writer.foreachBatch(self._absorb_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Absorb all that has arrived, and return the table."""
         self.follow(stream).awaitTermination()
         return self.read()
+
+    def _absorb_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.absorb(batch)

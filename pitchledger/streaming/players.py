@@ -19,7 +19,8 @@ STATE_SCHEMA = (
 )
 READING_SCHEMA = "player_id bigint, snapshot_date date, field string, web_name string, value string, bucket int"
 ALERT_SCHEMA = (
-    "player_id bigint, snapshot_date date, field string, web_name string, old_value string, new_value string, bucket int"
+    "player_id bigint, snapshot_date date, field string, web_name string, old_value string, new_value string,"
+    " bucket int"
 )
 
 

@@ -26,7 +26,9 @@ def stream_ingest_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag arriving line-ups with their run's gameweek, whichever of the two responses lands first."""
     table = LivePicks(spark, scratch_folder(spark, "live-picks"))
-    columns = f"league_id bigint, entry_id string, snapshot_ts timestamp, event bigint, active_chip string, {PICK_FIELDS}"
+    columns = (
+        f"league_id bigint, entry_id string, snapshot_ts timestamp, event bigint, active_chip string, {PICK_FIELDS}"
+    )
     return conform(table.catch_up(stream_table(spark, data_dir, "feed_payloads")), columns)
 
 

@@ -153,7 +153,8 @@ class LiveTransferPeriods(_TransferSummary):
         affected = {week - back for week in partitions for back in (0, 1)}
         transfers = new.unionByName(self._seen.read({str(week + ahead) for week in affected for ahead in (0, 1)}))
         counts = period_counts(transfers).withColumn("week", F.expr(time_slot("window_start", SECONDS_PER_WEEK)))
-        self._summary.update(set(map(str, affected)), lambda _: counts.where(F.col("week").isin(affected)))
+        weeks = set(map(str, affected))
+        self._summary.update(weeks, lambda _: counts.where(self._summary.within(weeks)))
 
 
 class LiveTransferSessions(_TransferSummary):

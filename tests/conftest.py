@@ -44,14 +44,14 @@ def data_dir(data_root: Path) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder, seed=1)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         add_file(folder, name, [])

@@ -29,7 +29,8 @@ class _Season(Random):
         return rows
 
     def moment(self) -> str | None:
-        at = instant(self.choice((1, 2, 4, 7)), self.choice((0, 5.5, 6, 6.5, 7))) + timedelta(0, 0, self.choice((0, 0, 1)))
+        at = instant(self.choice((1, 2, 4, 7)), self.choice((0, 5.5, 6, 6.5, 7)))
+        at += timedelta(microseconds=self.choice((0, 0, 1)))
         return self.maybe(*[at.isoformat()] * 6, at.astimezone(timezone(timedelta(hours=-5))).isoformat(), "soon")
 
     def player(self, player_id: int | None) -> dict:
@@ -83,7 +84,11 @@ class _Season(Random):
 
     def picks(self) -> list[dict]:
         return [
-            {"slot": slot, "element": self.choice([slot] * 9 + [self.randint(1, 26)]), "multiplier": self.maybe(0, 1, 2, 3)}
+            {
+                "slot": slot,
+                "element": self.choice([slot] * 9 + [self.randint(1, 26)]),
+                "multiplier": self.maybe(0, 1, 2, 3),
+            }
             for slot in self.some(range(1, 16), 0.95)
         ]
 
@@ -100,7 +105,8 @@ class _Season(Random):
         unsent = self.some(("transfers_in_event", "transfers_out_event", "now_cost"), 0.2)
         players = [
             {name: value for name, value in self.player(self.maybe(*range(1, 7))).items() if name not in unsent}
-            | {"shirt": self.maybe(7, "No. 7"), "age": self.maybe(20, 20.5), "scouting": self.maybe({"foot": "left"}, {})}
+            | {"shirt": self.maybe(7, "No. 7"), "age": self.maybe(20, 20.5)}
+            | {"scouting": self.maybe({"foot": "left"}, {})}
             for _ in range(self.choice((0, 8, 8, 8, 8)))
         ]
         lists = {

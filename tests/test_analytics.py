@@ -72,7 +72,9 @@ def test_the_best_squad_beats_every_other_and_is_the_cheapest_such(spark):
         if affordable := [squad for squad in squads if -squad[1] <= budget]:
             expected[league] = max(affordable)
 
-    positions = table(spark, "element_types", [{"id": 1, "singular_name_short": "GK"}, {"id": 2, "singular_name_short": "DEF"}])
+    positions = table(
+        spark, "element_types", [{"id": 1, "singular_name_short": "GK"}, {"id": 2, "singular_name_short": "DEF"}]
+    )
     found = rows_of(best_budget_squad(table(spark, "player_snapshots", players * 2), positions, quotas, budget))
     assert 10 < len(expected) < 30
     assert {league: (points, -cost) for league, points, cost, _ in found} == expected
@@ -123,7 +125,11 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark):
 def test_the_most_bought_stand_out_from_more_players_than_the_sketch_tracks(spark):
     bought = "CASE WHEN share < 300 THEN -1 WHEN share < 305 THEN -2 WHEN share < 308 THEN -3 ELSE id END"
     transfers = spark.range(100_000).selectExpr(
-        "string(id) AS entry_id", "DATE'2024-01-01' AS snapshot_date", "1L AS event", "id % 1000 AS share", f"{bought} AS element_in"
+        "string(id) AS entry_id",
+        "DATE'2024-01-01' AS snapshot_date",
+        "1L AS event",
+        "id % 1000 AS share",
+        f"{bought} AS element_in",
     )
     found = {player: (count, total) for _, player, count, total in rows_of(most_bought(transfers.union(transfers)))}
     assert found == {-1: (pytest.approx(30_000, abs=100), 100_000), -2: (pytest.approx(500, abs=100), 100_000)}

@@ -24,13 +24,19 @@ def test_days_of_differing_columns_and_types_read_as_one_table(spark, tmp_path):
     history = SnapshotFolders(spark, str(tmp_path)).read()
     assert_rows(
         history.select("snapshot_date", "cost", "starts", "news", "rank", "minutes"),
-        [(day(1), 41.0, "3", None, None, None), (day(2), 41.5, "x", "Knock", 2, None), (day(2), 7.0, None, None, 2**40, 90)],
+        [
+            (day(1), 41.0, "3", None, None, None),
+            (day(2), 41.5, "x", "Knock", 2, None),
+            (day(2), 7.0, None, None, 2**40, 90),
+        ],
     )
 
 
 def test_lists_of_records_widen_field_by_field(spark):
     earlier = frame(spark, "stats array<struct<value: bigint>>, tags array<string>", [([{"value": 1}, None], ["a"])])
-    later = frame(spark, "stats array<struct<name: string, value: double>>, tags string", [([{"name": "xg", "value": 0.5}], "b")])
+    later = frame(
+        spark, "stats array<struct<name: string, value: double>>, tags string", [([{"name": "xg", "value": 0.5}], "b")]
+    )
     assert_rows(union_evolving([earlier, later]), [([(1.0, None), None], '["a"]'), ([(0.5, "xg")], "b")])
 
 

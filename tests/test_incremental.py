@@ -15,7 +15,9 @@ def priced(spark, *days):
 
 
 def named(spark, names):
-    return table(spark, "player_snapshots", [{"id": 1, "day": number, "web_name": name} for number, name in names.items()])
+    return table(
+        spark, "player_snapshots", [{"id": 1, "day": number, "web_name": name} for number, name in names.items()]
+    )
 
 
 def test_a_late_day_revises_only_the_rows_whose_lags_reach_it(spark, tmp_path):

@@ -43,7 +43,9 @@ def test_players_are_enriched_from_their_own_capture(spark):
         spark,
         tables.PLAYERS,
         capture("bootstrap", bootstrap({"id": 1, "team": 1, "element_type": 1, "now_cost": 155})),
-        capture("bootstrap", bootstrap({"id": 1, "team": 1}, {"id": 2, "team": 9}, {"id": 3}, teams=teams, events=[]), 2),
+        capture(
+            "bootstrap", bootstrap({"id": 1, "team": 1}, {"id": 2, "team": 9}, {"id": 3}, teams=teams, events=[]), 2
+        ),
     )
     assert_rows(
         players.select("snapshot_date", "id", "team_name", "team_short", "position", "price_m", "current_gw"),
@@ -70,7 +72,13 @@ def test_an_unsent_counter_counts_zero_but_a_null_one_does_not(spark):
 def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
     matches = [
         {"id": 1, "event": "soon", "home": 1.5, "away": True, "finished": "yes", "score": 3, "stats": "none"},
-        {"id": 2, "event": 4, "finished": True, "score": {"home": [], "away": 2}, "stats": [{"name": "a", "value": "x"}, 7]},
+        {
+            "id": 2,
+            "event": 4,
+            "finished": True,
+            "score": {"home": [], "away": 2},
+            "stats": [{"name": "a", "value": "x"}, 7],
+        },
         "not a record",
     ]
     rows = decoded(spark, tables.FIXTURES, capture("fixtures", matches))
@@ -94,13 +102,19 @@ def test_undeclared_fields_are_kept_at_any_depth(spark):
 def test_fields_named_like_other_columns_are_numbered(spark):
     record = {"event": 1, "Event": 2, "entry_id": 77, "element_in_m": "x", "": 3}
     rows = decoded(spark, tables.TRANSFERS, capture("transfers", [record], entry="9"))
-    assert_rows(rows.select("entry_id", "entry_id_2", "event", "Event_2", "element_in_m_2", "_2"), [("9", 77, 1, 2, "x", 3)])
+    assert_rows(
+        rows.select("entry_id", "entry_id_2", "event", "Event_2", "element_in_m_2", "_2"), [("9", 77, 1, 2, "x", 3)]
+    )
 
 
 def test_the_first_flagged_gameweek_in_array_order_counts(spark):
-    events = [{"id": 5, "is_current": None}, {"id": 3, "is_current": True}, {"id": 2, "is_current": True, "is_next": True}]
+    events = [
+        {"id": 5, "is_current": None}, {"id": 3, "is_current": True}, {"id": 2, "is_current": True, "is_next": True}
+    ]
     payloads = [capture("bootstrap", bootstrap({}, events=events)), capture("bootstrap", bootstrap({}, events=None), 2)]
-    assert_rows(current_next_gameweek(table(spark, "feed_payloads", payloads)), [(1, day(1), 3, 2), (1, day(2), None, None)])
+    assert_rows(
+        current_next_gameweek(table(spark, "feed_payloads", payloads)), [(1, day(1), 3, 2), (1, day(2), None, None)]
+    )
 
 
 def test_picks_from_a_run_without_a_gameweek_displace_nothing(spark):
@@ -112,7 +126,10 @@ def test_picks_from_a_run_without_a_gameweek_displace_nothing(spark):
         capture("bootstrap", bootstrap({}, events=[]), hour=9),
         capture("picks", {"picks": [{"element": 2}]}, hour=9, entry="9"),
     )
-    assert_rows(picks.select("entry_id", "snapshot_ts", "event", "active_chip", "element"), [("9", instant(1), 3, "wildcard", 1)])
+    assert_rows(
+        picks.select("entry_id", "snapshot_ts", "event", "active_chip", "element"),
+        [("9", instant(1), 3, "wildcard", 1)],
+    )
 
 
 def test_derivations_skip_columns_that_a_table_lacks(spark):

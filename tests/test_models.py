@@ -35,7 +35,9 @@ def area_under_curve(scores, happened):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_price_chances_rank_rises_and_falls(spark, request, folder):
     result = queries.price_change_model(spark, request.getfixturevalue(folder)).toArrow()
-    cases = f"SELECT id, snapshot_date, sign(next_cost - now_cost) FROM ({HELD_OUT_DAYS}) WHERE now_cost > 0 AND next_cost > 0"
+    cases = f"""
+        SELECT id, snapshot_date, sign(next_cost - now_cost)
+        FROM ({HELD_OUT_DAYS}) WHERE now_cost > 0 AND next_cost > 0"""
     assert_rows(result.select([0, 1, 2]), duck(request.getfixturevalue(folder), cases))
     scored = result.to_pandas()
     assert ((scored.p_rise >= 0) & (scored.p_fall >= 0) & (scored.p_rise + scored.p_fall <= 1)).all()
@@ -72,12 +74,15 @@ def test_the_points_forecast_beats_the_training_mean(spark, request, folder):
 def test_a_prediction_does_not_depend_on_later_days(spark, data_root, forecast):
     players = read_table(spark, str(data_root / "sf0.001"), "player_snapshots")
     (cutoff,) = players.selectExpr("max(snapshot_date) - 11").first()
-    altered = {"now_cost": "now_cost * 2", "selected_by_percent": "selected_by_percent || '9'", "transfers_in_event": "id"}
+    altered = {
+        "now_cost": "now_cost * 2", "selected_by_percent": "selected_by_percent || '9'", "transfers_in_event": "id"
+    }
     other_future = players.withColumns(
         {name: F.expr(f"if(snapshot_date > '{cutoff}', {value}, {name})") for name, value in altered.items()}
     )
     before, after = (
-        {row[0]: row[3:] for row in rows_of(forecast(history)) if row[1] == cutoff} for history in (players, other_future)
+        {row[0]: row[3:] for row in rows_of(forecast(history)) if row[1] == cutoff}
+        for history in (players, other_future)
     )
     assert len(before.keys() & after.keys()) > 10
     assert all(after[player] == pytest.approx(before[player], abs=1e-6) for player in before.keys() & after.keys())
@@ -91,7 +96,9 @@ def test_two_days_of_history_give_neutral_predictions(spark):
 
 
 def test_prices_that_only_ever_fell_give_no_chance_of_a_rise(spark):
-    rows = [{"id": player, "day": number, "now_cost": 90 - number // 3} for player in range(5) for number in range(1, 30)]
+    rows = [
+        {"id": player, "day": number, "now_cost": 90 - number // 3} for player in range(5) for number in range(1, 30)
+    ]
     chances = forecasts.price_change_chances(table(spark, "player_snapshots", rows)).toPandas()
     # A fall comes every third day: never right after another, and on half of the other days.
     assert (chances.p_rise == 0).all() and set(chances.p_fall.round(2)) == {0, 0.5}
@@ -121,16 +128,25 @@ def test_recommendations_beat_the_most_owned_players(spark, data_root):
         (had if learned else came_to_have)[entry].add(player)
     owners = Counter(player for players in had.values() for player in players)
     by_popularity = sorted(owners, key=lambda player: (-owners[player], player))
-    baseline = sum(len(came_to_have[entry].intersection([p for p in by_popularity if p not in had[entry]][:10])) for entry in had)
+    baseline = sum(
+        len(came_to_have[entry].intersection([p for p in by_popularity if p not in had[entry]][:10])) for entry in had
+    )
 
     offered = defaultdict(dict)
     for entry, place, player in rows_of(queries.transfer_recommendations(spark, folder)):
         offered[entry][player] = place
     assert offered.keys() == had.keys()
-    assert all(sorted(places.values()) == list(range(1, 11)) and had[entry].isdisjoint(places) for entry, places in offered.items())
+    assert all(
+        sorted(places.values()) == list(range(1, 11)) and had[entry].isdisjoint(places)
+        for entry, places in offered.items()
+    )
     assert sum(len(came_to_have[entry].intersection(places)) for entry, places in offered.items()) >= 2 * baseline
 
 
 def test_an_entry_is_offered_all_other_players_if_there_are_few(spark):
-    holdings = frame(spark, "entry_id string, element bigint", [("a", 1), ("a", 1), ("b", 1), ("b", 3), ("c", 2), ("d", 2)])
-    assert_rows(recommend(holdings).where("entry_id < 'd'"), [("a", 1, 3), ("a", 2, 2), ("b", 1, 2), ("c", 1, 1), ("c", 2, 3)])
+    holdings = frame(
+        spark, "entry_id string, element bigint", [("a", 1), ("a", 1), ("b", 1), ("b", 3), ("c", 2), ("d", 2)]
+    )
+    assert_rows(
+        recommend(holdings).where("entry_id < 'd'"), [("a", 1, 3), ("a", 2, 2), ("b", 1, 2), ("c", 1, 1), ("c", 2, 3)]
+    )

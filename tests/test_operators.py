@@ -29,7 +29,11 @@ def sets():
     random = Random(5)
     templates = [list(range(3)) + random.sample(range(3, 60), 12) for _ in range(3)]
     varied = [
-        set(random.sample(random.choice(templates), random.randint(11, 15)) + random.sample(range(60), random.randint(0, 3)))
+        set(
+            random.sample(
+                random.choice(templates), random.randint(11, 15)
+            ) + random.sample(range(60), random.randint(0, 3))
+        )
         for _ in range(70)
     ]
     oversized = [{*templates[0], *range(200, 206)}, set(range(100, 400)), set(range(101, 401))]
@@ -84,7 +88,9 @@ def test_page_rank_follows_its_definition(spark, steps):
     scores = dict.fromkeys(nodes, 1 / 7)
     for _ in range(steps):
         stuck = sum(scores[node] for node in nodes if not weight_out[node])
-        inflow = {node: sum(scores[a] * weight / weight_out[a] for a, b, weight in links if b == node) for node in nodes}
+        inflow = {
+            node: sum(scores[a] * weight / weight_out[a] for a, b, weight in links if b == node) for node in nodes
+        }
         scores = {node: 0.15 / 7 + 0.85 * (inflow[node] + stuck / 7) for node in nodes}
     ranked = page_rank(frame(spark, "source bigint, target bigint, weight bigint", links), steps, 0.85)
     assert_rows(ranked, [(node, weight_in[node], weight_out[node], scores[node]) for node in nodes])
@@ -109,7 +115,11 @@ def test_the_best_value_is_carried_across_blocks(spark, backwards):
     rows = [(random.randint(1, 2), step, random.choice([None, None, random.randint(0, 99)])) for step in range(150)]
 
     def best(key, step):
-        seen = [value for other, at, value in rows if other == key and value is not None and (at > step if backwards else at < step)]
+        seen = [
+            value
+            for other, at, value in rows
+            if other == key and value is not None and (at > step if backwards else at < step)
+        ]
         return (min if backwards else max)(seen, default=None)
 
     series = frame(spark, "key bigint, step bigint, value bigint", rows)
@@ -118,7 +128,9 @@ def test_the_best_value_is_carried_across_blocks(spark, backwards):
 
 
 def test_a_probe_finds_the_row_that_held_however_old(spark):
-    history = frame(spark, "id bigint, since timestamp, serial bigint", [(1, instant(2), 1), (1, instant(9), 2), (1, instant(9), 3)])
+    history = frame(
+        spark, "id bigint, since timestamp, serial bigint", [(1, instant(2), 1), (1, instant(9), 2), (1, instant(9), 3)]
+    )
     expected = [
         (1, instant(2, 5), None),
         (1, instant(2), 1),

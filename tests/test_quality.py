@@ -12,7 +12,11 @@ from pitchledger.sources.tables import read_table
 from tests.support import assert_rows, capture, day, duck, rows_of, table
 
 KINDS = {list: "array", bool: "boolean", int: "number", float: "number", str: "string"}
-LISTS = {"bootstrap": {"elements": "elements", "teams": "teams", "events": "events"}, "history": {"history": "current"}, "picks": {"picks": "picks"}}
+LISTS = {
+    "bootstrap": {"elements": "elements", "teams": "teams", "events": "events"},
+    "history": {"history": "current"},
+    "picks": {"picks": "picks"},
+}
 
 
 def record_sets(feed, document):
@@ -29,7 +33,8 @@ def leaves(record, prefix=""):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_the_field_catalog_equals_a_walk_over_every_record(spark, request, folder):
     folder, seen = request.getfixturevalue(folder), defaultdict(list)
-    for feed, captured_at, _, _, payload in rows_of(duck(folder, "SELECT DISTINCT * FROM feed_payloads WHERE json_valid(payload)")):
+    valid = duck(folder, "SELECT DISTINCT * FROM feed_payloads WHERE json_valid(payload)")
+    for feed, captured_at, _, _, payload in rows_of(valid):
         for name, records in record_sets(feed, json.loads(payload)).items():
             for record in records if isinstance(records, list) else ():
                 for path, value in leaves(record):
@@ -37,7 +42,9 @@ def test_the_field_catalog_equals_a_walk_over_every_record(spark, request, folde
     expected = []
     for field, occurrences in seen.items():
         days, kinds = zip(*occurrences)
-        expected.append((*field, len(days), kinds.count(None), min(days), max(days), ",".join(sorted(set(kinds) - {None}))))
+        expected.append(
+            (*field, len(days), kinds.count(None), min(days), max(days), ",".join(sorted(set(kinds) - {None})))
+        )
     assert_rows(field_catalog(read_table(spark, folder, "feed_payloads")), expected)
 
 
@@ -60,7 +67,9 @@ def test_roster_names_are_judged_and_unknown_ones_get_the_nearest_spelling(spark
     names = ["Berg", "Berg", "Ávila", "Cole", "Dole", "\U0001d49cb", None]
     players = [{"id": number, "day": 2, "web_name": name} for number, name in enumerate(names)] * 2
     players.append({"id": 9, "day": 1, "web_name": "Ekwe"})
-    roster = table(spark, "roster", [{"web_name": name} for name in ["Berg", "Cole", "Cole", "Ekwe", "Avila", "ole", "xb", None]])
+    roster = table(
+        spark, "roster", [{"web_name": name} for name in ["Berg", "Cole", "Cole", "Ekwe", "Avila", "ole", "xb", None]]
+    )
     assert_rows(
         roster_spelling_check(table(spark, "player_snapshots", players), roster),
         [

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from pitchledger.runtime import SHARED_FOLDER_SETTING, checkpoint, concurrently, shared_folder
+from pitchledger.runtime import SHARED_FOLDER_SETTING, checkpoint, concurrently, scratch_scope, shared_folder
 
 
 def test_checkpoints_are_tables_in_the_shared_folder(spark):
@@ -13,6 +15,17 @@ def test_checkpoints_are_tables_in_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in saved.inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_checkpoints_and_no_others(spark):
+    def exists(saved):
+        return Path(urlparse(saved.inputFiles()[0]).path).exists()
+
+    outside = checkpoint(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, [partial(checkpoint, spark.range(1))])
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

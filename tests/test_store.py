@@ -42,7 +42,9 @@ def test_another_league_joins_a_day_without_rewriting_it(store):
     write(store, FIXTURES, capture("fixtures", [{"id": 1}], day=1), capture("fixtures", [{"id": 2}], day=2))
     first_day = data_files(f"{store.root}/fixtures/snapshot_date={day(1)}")
     rerun = capture("fixtures", [{"id": 4}], day=2, hour=9)
-    assert_rows(write(store, FIXTURES, capture("fixtures", [{"id": 3}], league=2), rerun).select("id"), [(1,), (3,), (4,)])
+    assert_rows(
+        write(store, FIXTURES, capture("fixtures", [{"id": 3}], league=2), rerun).select("id"), [(1,), (3,), (4,)]
+    )
     assert first_day.items() < data_files(f"{store.root}/fixtures/snapshot_date={day(1)}").items()
 
 
@@ -54,7 +56,9 @@ def test_an_empty_match_list_clears_the_day_and_a_straggler_does_not_refill_it(s
 
 def test_an_empty_log_leaves_the_earlier_capture_standing(store):
     write(store, TRANSFERS, capture("transfers", [{"event": 1}], entry="9"))
-    stored = write(store, TRANSFERS, capture("transfers", [], hour=9, entry="9"), capture("transfers", None, 2, entry="9"))
+    stored = write(
+        store, TRANSFERS, capture("transfers", [], hour=9, entry="9"), capture("transfers", None, 2, entry="9")
+    )
     assert_rows(stored.select("entry_id", "event"), [("9", 1)])
     assert store.folders(TRANSFERS.name).stored_partitions() == [str(day(1))]
 
@@ -74,11 +78,8 @@ def test_days_run_singly_equal_one_batch_despite_drift(spark, store, tmp_path):
 
 
 def test_a_stopped_run_is_completed_and_a_further_one_changes_nothing(spark, store, monkeypatch):
-    payloads = table(
-        spark,
-        "feed_payloads",
-        [capture("bootstrap", bootstrap({"id": 1})), capture("fixtures", [{"id": 1}])] + [capture("entry", '{"id', entry="9")] * 2,
-    )
+    whole = [capture("bootstrap", bootstrap({"id": 1})), capture("fixtures", [{"id": 1}])]
+    payloads = table(spark, "feed_payloads", whole + [capture("entry", '{"id', entry="9")] * 2)
     merge = SnapshotStore.merge
 
     def merge_all_but_fixtures(self, daily_table, captures):
@@ -107,7 +108,9 @@ def test_the_archive_keeps_the_last_valid_text_verbatim(spark, store):
     archive(capture("bootstrap", "[1]", hour=6), capture("bootstrap", "[2]", league=2))
     archive(capture("bootstrap", later, hour=8), capture("bootstrap", '{"cut', hour=9))
     archive(capture("bootstrap", "[3]", hour=7))
-    lines = [json.loads(line) for path in data_files(store.archive.path) for line in gzip.open(path, "rt", encoding="utf-8")]
+    lines = [
+        json.loads(line) for path in data_files(store.archive.path) for line in gzip.open(path, "rt", encoding="utf-8")
+    ]
     assert {line["league_id"]: line["payload"] for line in lines} == {1: later, 2: "[2]"}
     assert len(lines) == 2
 

@@ -12,9 +12,9 @@ from pitchledger.plans.warehouse import load_bronze_tables, rebuild_warehouse
 from pitchledger.sources.catalog import Namespace
 from tests.support import assert_rows, bootstrap, capture, day, frame, table
 
-PLAYER_COLUMNS = "day id web_name now_cost selected_by_percent transfers_in_event transfers_out_event total_points minutes"
+FIELDS = "day id web_name now_cost selected_by_percent transfers_in_event transfers_out_event total_points minutes"
 PLAYERS = [
-    dict(zip(PLAYER_COLUMNS.split(), values))
+    dict(zip(FIELDS.split(), values))
     for values in [
         (9, 1, "Ávila", 55, "8.0", 500_000, 100_000, 22, 180),
         (9, 2, "Berg", 40, "2.0", 0, 50_000, 10, 179),
@@ -31,7 +31,9 @@ TRANSFERS = [
     {"day": 9, "entry_id": "1", "event": None, "element_out": 5, "element_in": 5},
     {"day": 9, "entry_id": "1", "event": 2, "element_out": 77, "element_in": 4},
 ]
-ROSTER = [{"web_name": "Berg", "role": "XI"}, {"web_name": "Avila", "role": "Bench"}, {"web_name": "Ekwe", "role": "Bench"}]
+ROSTER = [
+    {"web_name": "Berg", "role": "XI"}, {"web_name": "Avila", "role": "Bench"}, {"web_name": "Ekwe", "role": "Bench"}
+]
 
 
 def daily(spark, players, transfers=()):
@@ -57,7 +59,9 @@ def test_trends_count_snapshots_and_do_not_skip_nulls(spark):
         (8, 51, "6.0", 4.5, 1.5, None, None, -0.1, 0.1),
         (9, 55, "8.0", 6.0, 2.0, 4.0, 7.0, 0.4, 0.5),
     ]
-    rows = [{"id": 1, "day": number, "now_cost": cost, "selected_by_percent": owned} for number, cost, owned, *_ in series]
+    rows = [
+        {"id": 1, "day": number, "now_cost": cost, "selected_by_percent": owned} for number, cost, owned, *_ in series
+    ]
     silver = silver_players(daily(spark, rows * 2)["player_daily"])
     trends = silver.select("snapshot_date", *silver.columns[-7:-1])
     assert_rows(trends, [(day(number), *expected) for number, _, _, *expected in series])
@@ -78,7 +82,9 @@ def test_a_roster_can_name_players_by_id(spark, warehouse):
 
 
 def test_the_value_view_starts_at_180_minutes(warehouse):
-    assert_rows(warehouse.read("gold_value_vs_ownership").select("minutes", "points_per_million"), [(180, 4.0), (270, None)])
+    assert_rows(
+        warehouse.read("gold_value_vs_ownership").select("minutes", "points_per_million"), [(180, 4.0), (270, None)]
+    )
 
 
 def test_the_transfer_log_repeats_per_capture_and_name_newest_gameweek_first(warehouse):
@@ -94,7 +100,7 @@ def test_stages_without_input_are_skipped_and_views_follow_their_tables(spark, c
         report = rebuild_warehouse(daily(spark, PLAYERS), table(spark, "roster", ROSTER), namespace, as_of=day(11))
     for name in ("bronze_my_transfers", "silver_my_transfers", "gold_my_transfer_log"):
         assert name not in report.built and not namespace.has(name) and f"Skipped {name}" in caplog.text
-    assert "stale" in caplog.text
+    assert "stale" in caplog.text and report.freshness.n_snapshots == 2
 
     namespace.replace_table("gold_my_squad", table(spark, "roster", [{"web_name": "Ávila"}, {"web_name": "Berg"}]))
     assert_rows(namespace.read("gold_movers").select("web_name"), [("Cole",)])
@@ -105,7 +111,8 @@ def test_bronze_replaces_data_and_schema_but_survives_empty_input(spark, tmp_pat
     (tmp_path / "bronze_fixtures" / "part-left-by-a-stopped-run").touch()
     namespace = Namespace(spark, "bronze_reloads", str(tmp_path))
     nested = "score struct<home: bigint>, stats array<bigint>, snapshot_date date"
-    for schema, rows in [("id bigint, snapshot_date date", [(1, day(1))]), (nested, [({"home": 2}, [1, None], day(2))])]:
+    loads = {"id bigint, snapshot_date date": [(1, day(1))], nested: [({"home": 2}, [1, None], day(2))]}
+    for schema, rows in loads.items():
         assert load_bronze_tables({"fixtures": frame(spark, schema, rows)}, namespace) == ["bronze_fixtures"]
     assert load_bronze_tables({"fixtures": frame(spark, nested, [])}, namespace) == []
     assert namespace.read("bronze_fixtures").columns == ["score.home", "stats", "snapshot_date"]
