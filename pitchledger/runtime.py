@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -18,8 +19,10 @@ from pitchledger.sources import filesystem
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 MAX_CONCURRENT_JOBS = 12
 
+_cache_planning = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -67,10 +70,22 @@ def checkpoint_and_measure(rows: DataFrame, measure: str) -> tuple[DataFrame, An
     return saved, saved.selectExpr(measure).collect()[0][0]
 
 
+def _persist_coalesced(rows: DataFrame) -> None:
+    """By default a cached shuffle keeps all its partitions, and every reader pays for the empty ones."""
+    settings = rows.sparkSession.conf
+    with _cache_planning:
+        before = settings.get(COALESCE_CACHE_SETTING)
+        settings.set(COALESCE_CACHE_SETTING, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(COALESCE_CACHE_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
+    _persist_coalesced(rows)
     try:
         yield rows
     finally:
