@@ -19,7 +19,7 @@ class Namespace:
         self.name = ".".join(map(quoted, name.split(".")))
         placed = "" if location is None else f" LOCATION {literal(location)}"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name}{placed}")
-        self.location = location or spark.catalog.getDatabase(self.name).locationUri
+        self.location = spark.catalog.getDatabase(self.name).locationUri
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
