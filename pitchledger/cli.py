@@ -50,7 +50,7 @@ ARGUMENTS = {
     "--roster": {"required": True, "help": "CSV file with a header, or Parquet, of web_name and role"},
     "--namespace": {"required": True, "help": "schema or catalog.schema to build in"},
     "--location": {"help": "folder for the namespace's tables; by default the catalog chooses"},
-    "--as-of": {"type": date.fromisoformat, "help": "the day on which to judge freshness; by default today"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day on which to check freshness; by default today"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default catch up and stop"},
     "--output": {"help": "new folder for the whole result as Parquet; by default the first rows are shown"},

@@ -76,7 +76,10 @@ def replay_archive(
     tables: Sequence[DailyTable] = (PLAYERS, TEAMS, GAMEWEEKS),
     days: Sequence[str] | None = None,
 ) -> None:
-    """Rebuild bootstrap tables in `target` from the archive of `source` alone, with every field found there."""
+    """Rebuild bootstrap tables in `target` from the archive of `source` alone, with every field found there.
+
+    Each replayed day is replaced whole, including any league that the archive does not have.
+    """
     with cached(read_archive(source, days).drop("payload")) as captures:
 
         def rebuild(table: DailyTable) -> None:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitchledger.functions.documents import array_length
 from pitchledger.ingest import captures, jobs, tables
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.operators.evolution import conform
+from pitchledger.operators.nested import fill_from_json_text
 from pitchledger.runtime import scratch_folder
 from pitchledger.sources import tables as inputs
 from pitchledger.sources.landing import land_payloads, read_landed
@@ -23,7 +25,8 @@ def _scratch_store(spark: SparkSession) -> SnapshotStore:
 
 def _select(stored: DataFrame, columns: str) -> DataFrame:
     """The documented `columns` of a table that may hold more or fewer, with `_` for the dots in their names."""
-    rows = conform(stored, columns)
+    schema = StructType.fromDDL(columns)
+    rows = conform(fill_from_json_text(stored, schema.names), schema)
     return rows.toDF(*(name.replace(".", "_") for name in rows.columns))
 
 

@@ -25,14 +25,20 @@ from pitchledger.operators.evolution import sql_type
 from pitchledger.operators.nested import leaves
 
 
-def discover_fields(captures: DataFrame, records: str) -> StructType:
+def discover_fields(captures: DataFrame, records: str, declared: StructType) -> StructType:
     """Every field that occurs in the variant lists `records`. Tasks merge what they see; one schema returns."""
     objects = explode_records(captures, records).where("try_cast(record AS struct< >) IS NOT NULL")
-    (found,) = objects.selectExpr("schema_of_variant_agg(record)").first()
-    if not found.startswith("OBJECT"):
+    (described,) = objects.selectExpr("schema_of_variant_agg(record)").first()
+    if not described.startswith("OBJECT"):
         return StructType()
-    as_sql = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT< ", found)
-    return _storable(StructType.fromDDL(as_sql))
+    found = StructType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT< ", described))
+    declared_objects = {field.name: field.dataType for field in declared if isinstance(field.dataType, StructType)}
+    for field in found:
+        # One stray scalar in place of an object hides the members of all the real ones, so look again.
+        if isinstance(field.dataType, VariantType) and field.name in declared_objects:
+            members = f"transform({records}, one -> try_variant_get(one, '$.{field.name}'))"
+            field.dataType = discover_fields(captures, members, declared_objects[field.name])
+    return _storable(found)
 
 
 def _storable(kind: DataType, in_list: bool = False) -> DataType:
@@ -102,7 +108,8 @@ def decode_records(
     are always present; all others are discovered. A value that does not fit its column is null and spoils
     nothing else. A field that is named like an existing or `reserved` column gets a numbered name.
     """
-    sent = _extended(StructType.fromDDL(declared), discover_fields(captures, records_as("variant")))
+    expected = StructType.fromDDL(declared)
+    sent = _extended(expected, discover_fields(captures, records_as("variant"), expected))
     shape = _unambiguous(sent)
     texts = f"CAST({records_as(sql_type(_as_text(sent)))} AS array<{sql_type(_as_text(shape))}>)"
     records = explode_records(captures, texts)

@@ -43,15 +43,15 @@ def _smallest_reached_downhill(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node, as `component`, that each `node` of the undirected edges (`a`, `b`) is connected to.
 
-    Nodes merge into their smallest neighbours and the graph is contracted until no edge is left. The number
-    of nodes at least halves with every two contractions.
+    Nodes merge into their smallest neighbours until no edge is left. The number of nodes at least halves
+    with every two passes.
     """
     edges = checkpoint(edges)
     labels = merged = _smallest_reached_downhill(edges)
     while True:
         ends = lookup(lookup(edges, merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
-        contracted = ends.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges, remaining = checkpoint_and_measure(contracted.distinct(), "count(*)")
+        crossing = ends.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges, remaining = checkpoint_and_measure(crossing.distinct(), "count(*)")
         if not remaining:
             return labels
         merged = _smallest_reached_downhill(edges)

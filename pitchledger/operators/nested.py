@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType
@@ -28,6 +28,19 @@ def flatten_structs(rows: DataFrame, separator: str = ".") -> DataFrame:
     )
 
 
+def fill_from_json_text(rows: DataFrame, paths: Iterable[str]) -> DataFrame:
+    """Add each missing `parent.child` column of `paths` whose parent is there as JSON text.
+
+    A field that is an object in some records and a scalar in others is stored that way.
+    """
+    filled = []
+    for path in set(paths).difference(rows.columns):
+        texts = [name for name, kind in rows.dtypes if kind == "string" and path.startswith(f"{name}.")]
+        if parent := max(texts, key=len, default=None):
+            filled.append(f"get_json_object({quoted(parent)}, '${path.removeprefix(parent)}') AS {quoted(path)}")
+    return rows.selectExpr("*", *sorted(filled))
+
+
 def stringify_complex(rows: DataFrame) -> DataFrame:
     """Write lists, maps and objects as compact JSON text, nulls spelled out. Untyped columns become text."""
 

@@ -27,7 +27,7 @@ def _nearest_names(typed: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def roster_spelling_check(players: DataFrame, roster: DataFrame) -> DataFrame:
-    """Judge each roster name as `ok`, `ambiguous`, `gone` or `unknown`; for the last, suggest a spelling."""
+    """Mark each roster name as `ok`, `ambiguous`, `gone` or `unknown`; for the last, suggest a spelling."""
     typed = roster.select("web_name").dropna().distinct()
     today = (
         on_newest_day(players)

@@ -84,9 +84,13 @@ def _persist_coalesced(rows: DataFrame) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a block. Lost partitions are recomputed from their lineage."""
+    """Keep `rows` cached for the length of a block. Lost partitions are recomputed from their lineage.
+
+    The cache is filled first, or concurrent readers would each compute it on executors of their own.
+    """
     _persist_coalesced(rows)
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

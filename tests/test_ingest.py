@@ -8,8 +8,9 @@ import pytest
 
 from pitchledger.ingest import backfill, tables
 from pitchledger.ingest.captures import check_payloads, current_next_gameweek, daily_captures
+from pitchledger.ingest.queries import replay_raw_archive
 from pitchledger.sources.landing import land_payloads, read_landed, read_response_files
-from tests.support import assert_rows, bootstrap, capture, day, frame, instant, table
+from tests.support import add_file, assert_rows, bootstrap, capture, day, frame, instant, table
 
 
 def decoded(spark, daily_table, *captures):
@@ -99,6 +100,26 @@ def test_undeclared_fields_are_kept_at_any_depth(spark):
     )
 
 
+def test_a_scalar_in_place_of_a_documented_object_hides_no_member(spark):
+    profiles = [{"segment": "keen", "since": 2019}, "private"]
+    captures = [capture("entry", {"profile": profile}, entry=str(number)) for number, profile in enumerate(profiles)]
+    rows = decoded(spark, tables.ENTRIES, *captures)
+    assert_rows(rows.select("`profile.segment`", "`profile.since`"), [("keen", 2019), (None, None)])
+
+
+def test_replay_recovers_fields_whose_kind_drifted(spark, tmp_path):
+    players = [
+        {"id": 1, "shirt": 4, "age": 20, "scouting": {"foot": "left", "build": {"height_cm": 180}}},
+        {"id": 2, "shirt": "No. 4", "age": "old", "scouting": "none"},
+        {"id": 3, "age": 20.5, "scouting": {"build": {"height_cm": "tall"}}},
+    ]
+    add_file(tmp_path, "feed_payloads", [capture("bootstrap", {"elements": players})])
+    assert_rows(
+        replay_raw_archive(spark, str(tmp_path)).drop("league_id", "snapshot_date", "web_name", "price_m"),
+        [(1, "4", 20.0, "left", 180), (2, "No. 4", None, None, None), (3, None, 20.5, None, None)],
+    )
+
+
 def test_fields_named_like_other_columns_are_numbered(spark):
     record = {"event": 1, "Event": 2, "entry_id": 77, "element_in_m": "x", "": 3}
     rows = decoded(spark, tables.TRANSFERS, capture("transfers", [record], entry="9"))
