@@ -79,8 +79,8 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the bronze and silver tables and the gold views from the daily tables."""
-    daily, namespace = SnapshotStore(spark, args.root).read_tables(), Namespace(spark, args.namespace, args.location)
-    return rebuild_warehouse(daily, _roster(spark, args), namespace, args.as_of).objects()
+    store, namespace = SnapshotStore(spark, args.root), Namespace(spark, args.namespace, args.location)
+    return rebuild_warehouse(store, _roster(spark, args), namespace, args.as_of).objects()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

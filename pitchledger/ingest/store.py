@@ -36,7 +36,7 @@ def _store_captures(folders: SnapshotFolders, table: DailyTable, captures: DataF
     rows = table.rows(captures)
     folders.recover()
     if set(days).isdisjoint(folders.stored_partitions()):
-        folders.append(rows)
+        folders.append(rows, grouped=len(days) == 1)
         return
     # Backfilled rows that name no league give way to a capture from any league.
     covered = captures.select(*table.scope).withColumn("league_id", F.expr("explode(array(league_id, NULL))"))
@@ -51,7 +51,7 @@ def _store_captures(folders: SnapshotFolders, table: DailyTable, captures: DataF
         lambda old: union_evolving([rows.where(on_rewritten_day), lookup(old, covered, table.scope, "left_anti")]),
     )
     if rewritten != days:
-        folders.append(rows.where(~on_rewritten_day))
+        folders.append(rows.where(~on_rewritten_day), grouped=len(days) == 1)
 
 
 class SnapshotStore:

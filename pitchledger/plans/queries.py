@@ -79,7 +79,7 @@ def load_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     concurrently(spark, layouts)
     namespace = Namespace.scratch(spark)
-    return warehouse.bronze_summary(namespace, warehouse.load_bronze_tables(store.read_tables(), namespace))
+    return warehouse.bronze_summary(namespace, warehouse.load_bronze_tables(store, namespace))
 
 
 def stringify_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:

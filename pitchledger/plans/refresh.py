@@ -15,5 +15,4 @@ def daily_refresh(
     payloads: DataFrame, roster: DataFrame, root: str, namespace: Namespace, as_of: date | None = None
 ) -> LoadReport:
     """Capture landed responses under `root`, then rebuild the warehouse from all that `root` holds."""
-    store = capture_snapshots(payloads, root)
-    return rebuild_warehouse(store.read_tables(), roster, namespace, as_of)
+    return rebuild_warehouse(capture_snapshots(payloads, root), roster, namespace, as_of)

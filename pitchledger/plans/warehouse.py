@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import DAILY_TABLES
 from pitchledger.operators.evolution import union_all
 from pitchledger.operators.nested import flatten_structs, stringify_complex
@@ -62,19 +64,23 @@ class LoadReport:
         return described.toDF("object_name", "object_type", "state", "n_rows")
 
 
-def load_bronze(name: str, daily: DataFrame, namespace: Namespace) -> bool:
-    """Replace the bronze table `name` with flat columns. Without rows it is left as it was."""
-    if daily.isEmpty():
-        return False
-    namespace.replace_table(name, stringify_complex(flatten_structs(daily)))
-    return True
+def load_bronze_tables(daily: Mapping[str, DataFrame] | SnapshotStore, namespace: Namespace) -> list[str]:
+    """Replace the bronze table of each daily table that has rows, with flat columns, and return their names.
+
+    The day folders of a store are copied file by file, without a shuffle.
+    """
+    from_store = isinstance(daily, SnapshotStore)
+    tables = daily.read_tables() if from_store else daily
 
+    def load(name: str) -> bool:
+        if tables[name].isEmpty():
+            return False
+        flat = stringify_complex(flatten_structs(tables[name]))
+        namespace.replace_table(BRONZE_TABLES[name], flat, grouped=from_store)
+        return True
 
-def load_bronze_tables(daily: Mapping[str, DataFrame], namespace: Namespace) -> list[str]:
-    """Load the daily tables side by side, and return the names of the bronze tables that were replaced."""
-    loads = {BRONZE_TABLES[name]: rows for name, rows in daily.items()}
-    loaded = concurrently(namespace.spark, (partial(load_bronze, *load, namespace) for load in loads.items()))
-    return [name for name, replaced in zip(loads, loaded) if replaced]
+    loaded = concurrently(namespace.spark, (partial(load, name) for name in tables))
+    return [BRONZE_TABLES[name] for name in compress(tables, loaded)]
 
 
 def bronze_summary(namespace: Namespace, names: Iterable[str]) -> DataFrame:
@@ -125,9 +131,9 @@ def _report_freshness(namespace: Namespace, as_of: date) -> Row | None:
 
 
 def rebuild_warehouse(
-    daily: Mapping[str, DataFrame], roster: DataFrame, namespace: Namespace, as_of: date | None = None
+    daily: Mapping[str, DataFrame] | SnapshotStore, roster: DataFrame, namespace: Namespace, as_of: date | None = None
 ) -> LoadReport:
-    """Rebuild every table and view that the given daily tables allow, and skip the rest.
+    """Rebuild every table and view that the daily tables, given by name or as a store, allow, and skip the rest.
 
     Everything is replaced from the full history, so the job can simply be run again after a stop. It reports
     whether the newest snapshot is fresh on `as_of`, by default the current UTC day.

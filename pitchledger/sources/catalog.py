@@ -38,13 +38,14 @@ class Namespace:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
+    def replace_table(self, name: str, rows: DataFrame, *, grouped: bool = False) -> None:
         """Create the table or replace its data and schema. Tables with a `snapshot_date` are partitioned by it.
 
-        The path is explicit so that files left by a stopped run cannot block the next one.
+        Rows that come `grouped` by day already are written without a shuffle. The path is explicit so that
+        files left by a stopped run cannot block the next one.
         """
         if "snapshot_date" in rows.columns:
-            writer = clustered(rows, "snapshot_date").write.partitionBy("snapshot_date")
+            writer = (rows if grouped else clustered(rows, "snapshot_date")).write.partitionBy("snapshot_date")
         else:
             writer = rows.write
         writer.options(path=f"{self.location}/{name}", partitionOverwriteMode="static")

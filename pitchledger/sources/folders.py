@@ -64,9 +64,10 @@ class FolderTable:
             return rows
         return lookup(rows, self.read(self.partitions_of(rows)).select(*key), key, "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` as new files."""
-        writer = self._writer(clustered(rows, self.partition), "append").partitionBy(self.partition)
+    def append(self, rows: DataFrame, *, grouped: bool = False) -> None:
+        """Add `rows` as new files. Rows that come `grouped` by partition already are written without a shuffle."""
+        rows = rows if grouped else clustered(rows, self.partition)
+        writer = self._writer(rows, "append").partitionBy(self.partition)
         # Under the default attempt id, this commit would also publish the files that a killed writer left behind.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).save(self.path)
 

@@ -57,17 +57,25 @@ class LivePicks(LiveTable):
         return arriving.where("feed IN ('bootstrap', 'picks')")
 
     def absorb(self, batch: DataFrame) -> None:
+        self._waiting.recover()
         with cached(check_payloads(spread(batch)).where("usable")) as usable:
             days = self._picks.partitions_of(usable)
-            arriving_runs = run_gameweeks(usable).withColumn("snapshot_date", F.expr(utc_day("snapshot_ts")))
-            self._runs.append(self._runs.unseen(arriving_runs, RUN_KEY))
-            runs = self._runs.read(days).drop("snapshot_date")
-
-            lineups = usable.where("feed = 'picks'").select(*LINEUP_KEY, "snapshot_date", "payload")
-            tagged = lookup(lineups.unionByName(self._waiting.read(days)), runs, RUN_KEY, "inner")
-            new = self._picks.unseen(tagged, LINEUP_KEY).distinct()
-            self._picks.append(PICKS.rows(parse_payloads(new.drop("snapshot_date")).drop("payload")))
-            self._waiting.append(self._waiting.unseen(lookup(lineups, runs, RUN_KEY, "left_anti"), LINEUP_KEY))
+            runs = self._record_runs(usable, days)
+            arriving = usable.where("feed = 'picks'").select(*LINEUP_KEY, "snapshot_date", "payload")
+            lineups = arriving.unionByName(self._waiting.read(days))
+            self._append_once(lookup(lineups, runs, RUN_KEY, "inner"))
+            self._waiting.update(days, lambda _: lookup(lineups, runs, RUN_KEY, "left_anti").distinct())
 
     def read(self) -> DataFrame:
         return self._picks.read()
+
+    def _record_runs(self, checked: DataFrame, days: list[str]) -> DataFrame:
+        """Note the gameweek of each arriving run, and return all runs known on `days`."""
+        arriving = run_gameweeks(checked).withColumn("snapshot_date", F.expr(utc_day("snapshot_ts")))
+        self._runs.append(self._runs.unseen(arriving, RUN_KEY))
+        return self._runs.read(days).drop("snapshot_date")
+
+    def _append_once(self, tagged: DataFrame) -> None:
+        """A line-up's picks go into one file, so a line-up is either stored whole or still unseen."""
+        new = self._picks.unseen(tagged, LINEUP_KEY).drop("snapshot_date").distinct()
+        self._picks.append(PICKS.rows(parse_payloads(new).drop("payload")))

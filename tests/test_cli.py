@@ -4,7 +4,8 @@ import json
 
 from pitchledger.cli import main
 from pitchledger.registry import all_queries
-from tests.support import assert_rows, bootstrap
+from pitchledger.specs import spec_sql
+from tests.support import assert_matches_sql, assert_rows, bootstrap
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -34,6 +35,14 @@ def test_the_daily_run_from_response_files_and_a_typed_roster(spark, tmp_path, c
     assert spark.read.parquet(f"{tmp_path}/replayed/player_daily").count() == 2
 
 
+def test_a_backfilled_store_rebuilds_like_the_snapshot_tables(spark, odd_dir, tmp_path):
+    main(f"backfill --data {odd_dir} --root {tmp_path}/store".split())
+    warehouse = f"--roster {odd_dir}/roster.parquet --namespace backfilled --location {tmp_path}/warehouse"
+    main(f"rebuild --root {tmp_path}/store {warehouse} --as-of 2024-01-22 --output {tmp_path}/report".split())
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/report").drop("state"), odd_dir, spec_sql("rebuild_warehouse"))
+    assert (tmp_path / "warehouse" / "silver_player_daily").is_dir()
+
+
 def test_a_stream_catches_up_and_stops(spark, odd_dir, tmp_path, capsys):
     main(["stream", "roster-alerts", "--data", odd_dir, "--target", str(tmp_path)])
     assert "now_cost" in capsys.readouterr().out and not spark.streams.active

@@ -28,8 +28,8 @@ STREAMS = {
 
 
 def stopping_after(write):
-    def write_and_stop(*arguments):
-        write(*arguments)
+    def write_and_stop(*arguments, **options):
+        write(*arguments, **options)
         raise InterruptedError("stopped for the test")
 
     return write_and_stop
@@ -72,6 +72,7 @@ def test_picks_wait_for_their_bootstrap_and_are_appended_once(spark, tmp_path):
     assert absorb(live, "feed_payloads", lineup).count() == 0
     for arriving in (capture("bootstrap", bootstrap({})), lineup):
         assert_rows(absorb(live, "feed_payloads", arriving).select("entry_id", "event", "element"), [("9", 3, 7)] * 2)
+    assert spark.read.parquet(f"{tmp_path}/waiting").count() == 0
 
 
 def test_a_late_transfer_joins_two_sessions(spark, tmp_path):
