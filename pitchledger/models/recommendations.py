@@ -13,7 +13,8 @@ from pitchledger.runtime import checkpoint_and_measure
 def association_rules(baskets: DataFrame, owners: DataFrame, min_confidence: float) -> DataFrame:
     """Rules that say: this share, the `confidence`, of those who have had `owned` have had `player_id` too.
 
-    A player's confidences add up to the size of a basket, so it has at most that over `min_confidence` rules.
+    A basket is what one entry has fielded in a season, some dozens of players, and pairs are counted before
+    they are shuffled. A player's confidences add up to a basket's size, which bounds the number of its rules.
     """
     together = (
         baskets.selectExpr("basket", "explode(basket) AS owned")
