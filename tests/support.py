@@ -61,7 +61,9 @@ def add_file(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> N
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else _arrow(SCHEMAS[name], _stamped(rows))
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(content, folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def capture(feed: str, body: object, day: int = 1, hour: float = 6, league: int = 1, entry: str | None = None) -> dict:

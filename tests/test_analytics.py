@@ -12,11 +12,12 @@ import pytest
 from pitchledger.analytics import queries
 from pitchledger.analytics.budget import SQUAD_QUOTAS, best_budget_squad
 from pitchledger.analytics.fixtures import strength_ratings
+from pitchledger.analytics.similarity import copycat_groups, similar_squads
 from pitchledger.analytics.sketches import distinct_buyers, most_bought, ownership_quantiles
 from pitchledger.analytics.transfers import replacement_chains
 from pitchledger.sources.tables import read_table
 from pitchledger.specs import spec_sql
-from tests.support import assert_matches_sql, assert_rows, duck, rows_of, table
+from tests.support import assert_matches_sql, assert_rows, duck, rows_of, squad_picks, table
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
@@ -46,6 +47,15 @@ def test_long_logs_are_traced_like_short_ones(spark, request, folder, short_log)
     assert_matches_sql(chains, folder, spec_sql("replacement_chains"))
 
 
+def test_a_much_copied_squad_gives_every_pair_once_and_one_group(spark):
+    squads = {str(entry): range(15) for entry in range(100, 400)} | {"9": range(1, 16), "8": range(50, 65)}
+    picks = table(spark, "pick_snapshots", squad_picks(squads))
+    copies = [(str(a), str(b), 15, 1.0) for a, b in combinations(range(100, 400), 2)]
+    assert_rows(similar_squads(picks), copies + [(str(entry), "9", 14, 14 / 16) for entry in range(100, 400)])
+    groups = [(entry, "8", 1) if entry == "8" else (entry, "100", 301) for entry in squads]
+    assert_rows(copycat_groups(picks), groups)
+
+
 def test_the_best_squad_beats_every_other_and_is_the_cheapest_such(spark):
     random, quotas, budget = Random(4), {"GK": 1, "DEF": 3}, 14
     players = [

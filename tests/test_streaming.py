@@ -61,6 +61,19 @@ def test_shuffled_overlapping_batches_with_a_stop(spark, odd_dir, tmp_path, monk
     assert_rows(final.select(*expected.column_names), expected)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    add_file(tmp_path, "player_snapshots", [{"id": 1, "day": 2, "status": None}])
+    live = LivePlayerState(spark, str(tmp_path / "live"))
+    query = live.follow(stream_table(spark, str(tmp_path), "player_snapshots"), every="1 second")
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path, "player_snapshots", [{"id": 1, "day": 1, "status": "a"}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(live.read().select("first_seen", "last_seen", "status"), [(day(1), day(2), None)])
+
+
 def absorb(live, source, *rows):
     live.absorb(live.prepare(table(live.spark, source, rows)))
     return live.read()
