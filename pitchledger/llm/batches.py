@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -40,9 +40,9 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(int(start), int(stop)) for start, stop in pairwise(edges))
 
 
-def byte_ranges(values: pa.Array) -> Iterator[slice]:
+def byte_ranges(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of strings or binaries that are small enough to work on at once. A value is never cut."""
-    return bounded_ranges(pc.binary_length(values).fill_null(0).to_numpy(), SLICE_BYTES)
+    return bounded_ranges(pc.binary_length(values).fill_null(0).to_numpy(), limit)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -50,11 +50,6 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
     return (batch[rows] for batch in batches for rows in byte_ranges(batch[column]))
 
 
-def in_slices(compute: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
-    """`compute(texts)`, worked out for a bounded amount of text at a time."""
-    return np.concatenate([compute(texts[rows]) for rows in byte_ranges(texts)] or [compute(texts)])
-
-
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """The batches of each run of rows that agree in the integer column `key`."""
 
@@ -79,10 +74,20 @@ def unpack_runs(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.nda
     return np.frombuffer(b"".join(packed.to_pylist()), dtype), offsets_of(sizes)
 
 
+def list_of_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of `values` as one list."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def runs_of_list(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `list_of_runs` was given."""
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
+    """A signed 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings)).view(np.int64)
 
 
 class Words(NamedTuple):

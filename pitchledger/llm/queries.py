@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.llm import recipe
+from pitchledger.llm.language_model import score_likelihood
+from pitchledger.llm.near_duplicates import Similarity, near_duplicate_groups
+from pitchledger.llm.neighbours import nearest_neighbours
+from pitchledger.llm.packing import pack_pieces
+from pitchledger.llm.quality_ranker import score_quality
 from pitchledger.llm.quality_rules import rule_verdicts
 from pitchledger.llm.tables import read_table
+from pitchledger.llm.text import fold
+from pitchledger.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def _marking_held_out(scores: DataFrame) -> DataFrame:
+    return scores.select("doc_id", recipe.label_is_held_out().alias("held_out"), *scores.columns[1:])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +26,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.training_mix(read_table(spark, data_dir, "documents")).allotments()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    return _marking_held_out(score_toxicity(docs, fit_toxicity(docs, recipe.training_labels(spark, data_dir, "toxic"))))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality, on a scale where 0.3 passes."""
+    docs = read_table(spark, data_dir, "documents")
+    return _marking_held_out(score_quality(docs, recipe.quality_ranker(spark, data_dir), pass_mark=0.3))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = recipe.training_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), recipe.SEQUENCE_TOKENS)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules of its language and source."""
     return rule_verdicts(read_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a language model of six sevenths of the corpus."""
+    return score_likelihood(read_table(spark, data_dir, "documents"), is_training=fold(7) != 2)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, among all of them, to each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85))

@@ -2,15 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pitchledger.llm.mixing import SourceMix, cycling_weights
+from pitchledger.llm.quality_ranker import Ranker, fit_ranker, preference_pairs
+from pitchledger.llm.tables import read_table
+from pitchledger.llm.text import fold
+from pitchledger.llm.tokenizing import tokenize_pieces
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+
+
+def label_is_held_out() -> Column:
+    """True for the fifth of all ids whose labels are kept back to measure the classifiers."""
+    return fold(5) == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`doc_id` and, as `label`, the column `name` of the labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(~label_is_held_out()).selectExpr("doc_id", f"{name} AS label")
+
+
+def quality_ranker(spark: SparkSession, data_dir: str) -> Ranker:
+    """A ranker learned from the unfiltered documents, which still hold the bad examples that it needs."""
+    preferences = preference_pairs(training_labels(spark, data_dir, "quality"))
+    return fit_ranker(read_table(spark, data_dir, "documents"), preferences)
 
 
 def training_mix(docs: DataFrame) -> SourceMix:
     """One and a half times the words of `docs`, with no document more than twice."""
     return SourceMix(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE), BUDGET_SHARE, MAX_EPOCHS)
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`docs` as pieces of token ids. The tokenizer's folder defaults to the environment's `TOKENIZER_DIR`."""
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT, drops_white_space=True)
