@@ -12,8 +12,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.sources import filesystem
 
@@ -66,10 +65,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
-    """Checkpoint `rows` and evaluate the SQL aggregate `measure` over them as they are written."""
-    written = Observation()
-    saved = checkpoint(rows.observe(written, F.expr(measure).alias("measure")))
-    return saved, written.get["measure"]
+    """Checkpoint `rows` and evaluate the SQL aggregate `measure` over what was saved.
+
+    An `Observation` would spare that scan, but in Spark 4.1 it leaves the session unable to serialise ML models.
+    """
+    saved = checkpoint(rows)
+    return saved, saved.selectExpr(measure).collect()[0][0]
 
 
 def _persist_coalesced(rows: DataFrame) -> None:
