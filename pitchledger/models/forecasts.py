@@ -21,6 +21,11 @@ def _per_owner(percentage_points: str) -> str:
     return f"tanh(5 * {percentage_points} / (abs(owned) + 0.1))"
 
 
+def _damped(figure: str) -> str:
+    """Close to `figure` up to about 100 and logarithmic far beyond, so that absurd feed text cannot overflow a fit."""
+    return f"sign({figure}) * 1000 * log1p(abs({figure}) / 1000)"
+
+
 PRICE_FEATURES = {
     "gameweek_pressure": _per_owner("gameweek_flow"),
     "daily_pressure": _per_owner("flow / days"),
@@ -98,7 +103,7 @@ def ownership_forecast(players: DataFrame) -> DataFrame:
     """The predicted change in ownership by each held-out row's next snapshot, beside the actual one."""
     outcome = f"{PLAYER_SERIES.following('ownership_pct')} - ownership_pct AS actual_chg"
     cases = _cases(market_history(players), OWNERSHIP_FEATURES, outcome).where("actual_chg IS NOT NULL")
-    return regress(cases, list(OWNERSHIP_FEATURES), "actual_chg").selectExpr(
+    return regress(cases, list(map(_damped, OWNERSHIP_FEATURES)), "actual_chg").selectExpr(
         "player_id", "snapshot_date", "actual_chg", "prediction AS predicted_chg"
     )
 
@@ -139,6 +144,6 @@ def points_forecast(players: DataFrame, gameweeks: DataFrame) -> DataFrame:
             *(f"{value} AS {name}" for name, value in POINTS_FEATURES.items()),
         )
     )
-    return regress(cases, list(POINTS_FEATURES), "actual_points").selectExpr(
+    return regress(cases, list(map(_damped, POINTS_FEATURES)), "actual_points").selectExpr(
         "player_id", "next_gameweek AS gameweek", "actual_points", "prediction AS predicted_points"
     )

@@ -14,24 +14,24 @@ from pitchledger.runtime import checkpoint_and_measure
 
 RIDGE_PENALTY = 1e-3
 MAX_ITERATIONS = 20
-# With fewer cases per feature than this, a fit is noise and the plain average predicts better.
-MIN_CASES_PER_FEATURE = 5
-FEATURE_LIMIT = 1e6
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector `features`. An unknown value counts 0 and an absurd one is clipped, so no row is lost."""
-    values = (f"greatest(-{FEATURE_LIMIT}D, least({FEATURE_LIMIT}D, coalesce({name}, 0D)))" for name in features)
+    """Add the vector `features`. An unknown value counts 0, so no row is lost."""
+    values = (f"coalesce({name}, 0D)" for name in features)
     return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values)})")))
 
 
 def regress(cases: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Fit a ridge regression to the cases that `trains` marks; add `prediction` to those that `scored` marks."""
+    """Fit a ridge regression to the cases that `trains` marks; add `prediction` to those that `scored` marks.
+
+    Without two different labels there is nothing to fit, and the prediction is a constant.
+    """
     known = f"if(trains, {label}, NULL)"
     cases, training = checkpoint_and_measure(
-        cases, f"struct(count({known}) AS n, coalesce(avg({known}), 0D) AS mean, stddev_pop({known}) AS spread)"
+        cases, f"struct(coalesce(avg({known}), 0D) AS mean, stddev_pop({known}) AS spread)"
     )
-    if training.n < MIN_CASES_PER_FEATURE * len(features) or not training.spread:
+    if not training.spread:
         return cases.where("scored").withColumn("prediction", F.lit(training.mean))
     vectors = with_features(cases, features)
     model = LinearRegression(labelCol=label, regParam=RIDGE_PENALTY, solver="normal").fit(vectors.where("trains"))
@@ -42,7 +42,7 @@ def classify(cases: DataFrame, features: Sequence[str], label: str, n_classes: i
     """Like `regress` for a `label` from 0 to `n_classes - 1`; adds `chances`, one probability per class."""
     tallies = ", ".join(f"count_if(trains AND {label} = {value})" for value in range(n_classes))
     cases, counts = checkpoint_and_measure(cases, f"array({tallies})")
-    if sum(counts) < MIN_CASES_PER_FEATURE * len(features) or max(counts) == sum(counts):
+    if max(counts) == sum(counts):
         base_rates = [(count + 1) / (sum(counts) + n_classes) for count in counts]
         return cases.where("scored").withColumn("chances", F.lit(base_rates))
     vectors = with_features(cases, features)

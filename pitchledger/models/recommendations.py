@@ -10,11 +10,11 @@ from pitchledger.operators.ordering import top_per_group
 from pitchledger.runtime import checkpoint_and_measure
 
 
-def association_rules(baskets: DataFrame, owners: DataFrame, min_confidence: float) -> DataFrame:
+def association_rules(baskets: DataFrame, owners: DataFrame) -> DataFrame:
     """Rules that say: this share, the `confidence`, of those who have had `owned` have had `player_id` too.
 
-    A basket is what one entry has fielded in a season, some dozens of players, and pairs are counted before
-    they are shuffled. A player's confidences add up to a basket's size, which bounds the number of its rules.
+    One owner who has not is added, so that a single entry proves little. A basket is what one entry has fielded in
+    a season, some dozens of players, and pairs are counted before they are shuffled.
     """
     together = (
         baskets.selectExpr("basket", "explode(basket) AS owned")
@@ -23,43 +23,39 @@ def association_rules(baskets: DataFrame, owners: DataFrame, min_confidence: flo
         .groupBy("owned", "player_id")
         .agg(F.expr("count(*) AS n_both"))
     )
-    return (
-        lookup(together, owners.withColumnRenamed("player_id", "owned"), "owned")
-        .selectExpr("owned", "player_id", "n_both / n_owners AS confidence")
-        .where(f"confidence >= {min_confidence}")
+    return lookup(together, owners.withColumnRenamed("player_id", "owned"), "owned").selectExpr(
+        "owned", "player_id", "n_both / (n_owners + 1) AS confidence"
     )
 
 
-def recommend(holdings: DataFrame, limit: int = 10, min_confidence: float = 0.1) -> DataFrame:
+def recommend(holdings: DataFrame, limit: int = 10) -> DataFrame:
     """For each entry of `holdings` (`entry_id`, `element`), the best `limit` players that it has never had.
 
-    A player scores the summed confidence of the rules that point to it from the entry's players; ties go to
-    the more widely owned. The most-owned players stand in for all who score 0, so no player is passed over.
+    A player scores the confidence of the strongest rule that points to it from the entry's players, or 0; ties go
+    to the more widely owned. An entry owns at most a basket of any ranking, so only the first `limit` and a basket
+    of each player's rules, and of the most-owned players, can ever be chosen. The result is that of all rules.
     """
     baskets, largest = checkpoint_and_measure(
         holdings.groupBy("entry_id").agg(F.expr("collect_set(element) AS basket")), "coalesce(max(size(basket)), 0)"
     )
     owners = baskets.selectExpr("explode(basket) AS player_id").groupBy("player_id").agg(F.expr("count(*) AS n_owners"))
+    ranking = "sort_array(collect_list(struct(-confidence AS doubt, -n_owners AS rarity, player_id))) AS ranking"
     most_owned = owners.orderBy(F.desc("n_owners"), "player_id").limit(limit + largest)
-    by_popularity = baskets.withColumn("popular", most_owned.selectExpr("collect_list(player_id)").scalar()).selectExpr(
-        "entry_id", "basket", "explode(popular) AS player_id", "0D AS confidence"
+    by_popularity = most_owned.selectExpr("*", "0D AS confidence").selectExpr(ranking)
+    rules = lookup(association_rules(baskets, owners), owners, "player_id")
+    strongest = top_per_group(rules, ["owned"], "confidence DESC, n_owners DESC, player_id", limit + largest)
+    by_rule = strongest.groupBy("owned").agg(F.expr(ranking))
+    unowned = f"slice(filter(ranking, offer -> NOT array_contains(basket, offer.player_id)), 1, {limit})"
+    candidates = (
+        lookup(baskets.selectExpr("*", "explode(basket) AS owned"), by_rule, "owned", "inner")
+        .drop("owned")
+        .unionByName(baskets.withColumn("ranking", by_popularity.scalar()))
+        .selectExpr("entry_id", f"inline_outer({unowned})")
+        .where("player_id IS NOT NULL")
+        .groupBy("entry_id", "player_id", "rarity")
+        .agg(F.expr("min(doubt) AS doubt"))
     )
-    by_rule = lookup(
-        baskets.selectExpr("*", "explode(basket) AS owned"),
-        association_rules(baskets, owners, min_confidence),
-        "owned",
-        "inner",
-    )
-    # Whole numbers add up the same in any order, so ties are ties on every run.
-    scores = (
-        by_rule.drop("owned")
-        .unionByName(by_popularity)
-        .where("NOT array_contains(basket, player_id)")
-        .groupBy("entry_id", "player_id")
-        .agg(F.expr("sum(bigint(1e9 * confidence)) AS score"))
-    )
-    candidates = lookup(scores, owners, "player_id")
-    best = top_per_group(candidates, ["entry_id"], "score DESC, n_owners DESC, player_id", limit)
+    best = top_per_group(candidates, ["entry_id"], "doubt, rarity, player_id", limit)
     return best.select("entry_id", "place", "player_id")
 
 

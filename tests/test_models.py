@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchledger.models import forecasts, queries
+from pitchledger.models.learning import classify, regress
 from pitchledger.models.recommendations import recommend
 from pitchledger.models.styles import STYLE_FEATURES, style_clusters
 from pitchledger.sources.tables import read_table
@@ -95,6 +96,13 @@ def test_two_days_of_history_give_neutral_predictions(spark):
     assert_rows(forecasts.price_change_chances(players).select("outcome", "p_rise", "p_fall"), [(1, 1 / 3, 1 / 3)])
 
 
+def test_a_handful_of_cases_still_gets_a_fitted_model(spark):
+    cases = spark.range(6).selectExpr("id * 1e7D AS x", "id * 2D AS y", "id < 4 AS trains", "id >= 4 AS scored")
+    assert sorted(row.prediction for row in regress(cases, ["x"], "y").collect()) == pytest.approx([8, 10], abs=0.05)
+    classified = classify(cases.selectExpr("*", "int(y > 3) AS label"), ["x"], "label", 2).collect()
+    assert all(row.chances[1] > 0.9 for row in classified)
+
+
 def test_prices_that_only_ever_fell_give_no_chance_of_a_rise(spark):
     rows = [
         {"id": player, "day": number, "now_cost": 90 - number // 3} for player in range(5) for number in range(1, 30)
@@ -150,3 +158,19 @@ def test_an_entry_is_offered_all_other_players_if_there_are_few(spark):
     assert_rows(
         recommend(holdings).where("entry_id < 'd'"), [("a", 1, 3), ("a", 2, 2), ("b", 1, 2), ("c", 1, 1), ("c", 2, 3)]
     )
+
+
+def test_recommendations_are_those_of_all_rules(spark):
+    chance = np.random.default_rng(0)
+    baskets = {str(entry): set((chance.zipf(1.3, 5) % 90).tolist()) for entry in range(150)}
+    owners = Counter(player for basket in baskets.values() for player in basket)
+    both = Counter((owned, other) for basket in baskets.values() for owned in basket for other in basket)
+    expected = []
+    for entry, basket in baskets.items():
+        ranked = sorted(
+            (-max(both[owned, player] / (owners[owned] + 1) for owned in basket), -owners[player], player)
+            for player in owners.keys() - basket
+        )
+        expected += [(entry, place, offer[2]) for place, offer in enumerate(ranked[:3], 1)]
+    holdings = [(entry, player) for entry, basket in baskets.items() for player in basket]
+    assert_rows(recommend(frame(spark, "entry_id string, element bigint", holdings), limit=3), expected)
