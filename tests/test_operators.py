@@ -8,10 +8,11 @@ from random import Random
 
 import pytest
 
+from pitchledger.operators import set_overlap
 from pitchledger.operators.graphs import connected_components, find_roots, page_rank
 from pitchledger.operators.joins import as_of_join, tiled_join
 from pitchledger.operators.ordering import best_so_far, number_rows, rank_by_score
-from pitchledger.operators.set_overlap import jaccard_pairs, overlap_links
+from pitchledger.operators.set_overlap import jaccard_pairs, overlap_links, oversized_candidates
 from tests.support import assert_rows, frame, instant, rows_of, settings
 
 
@@ -67,6 +68,22 @@ def test_a_crowd_of_near_copies_gives_links_in_proportion_to_its_size(spark):
     assert sorted(links) == [(0, number) for number in range(1, 2000)]
 
 
+def test_oversized_sets_are_not_paired_through_an_item_that_all_sets_have(spark, monkeypatch):
+    sets = {number: {0, *range(100 * number, 100 * number + (30 if number <= 50 else 14))} for number in range(1, 2000)}
+    sets[0] = sets[1] | {-1}
+    candidates = set()
+
+    def noting(*arguments):
+        pairs = oversized_candidates(*arguments)
+        candidates.update(rows_of(pairs))
+        return pairs
+
+    monkeypatch.setattr(set_overlap, "oversized_candidates", noting)
+    assert_rows(jaccard_pairs(sets_frame(spark, sets), Fraction(3, 5)), [(0, 1, 31, 32)])
+    assert_rows(overlap_links(sets_frame(spark, sets), 12), [(0, 1)])
+    assert candidates == {(0, 1)}
+
+
 def test_components_span_long_shuffled_paths(spark):
     nodes = Random(2).sample(range(300), 120)
     edges = [*zip(nodes[:89], nodes[1:90]), *((nodes[90], leaf) for leaf in nodes[91:]), (nodes[0], nodes[1])]
