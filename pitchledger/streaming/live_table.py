@@ -1,8 +1,8 @@
 """What all streamed tables have in common.
 
 A capture may arrive weeks late and must still count, so no watermark could ever expire operator state. The
-state therefore lives in the stored tables themselves, where a micro-batch reads only the partitions that it
-touches and where hot keys can be split as in any batch job.
+state therefore lives in the stored tables themselves, where a micro-batch writes only what it changes
+and where hot keys can be split as in any batch job.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.runtime import scratch_scope
 
-# Part of the stored layout. A bucket is a folder that is replaced as one; many tasks may write it.
+# Part of the stored layout of the tables that are only appended to. A batch reads the buckets of its own keys.
 BUCKETS = 8
 
 

@@ -10,37 +10,41 @@ from pitchledger.operators.trends import Series
 from pitchledger.plans.trend_table import TrendTable
 from pitchledger.runtime import cached
 from pitchledger.sources.folders import FolderTable
+from pitchledger.sources.keyed import KeyedTable
 from pitchledger.streaming.live_table import LiveTable, bucket_of
 
 STATE_FIELDS = ("last_seen", "web_name", "team", "status", "price_m", "ownership_pct")
 STATE_SCHEMA = (
     "player_id bigint, first_seen date, last_seen date, web_name string, team bigint, status string,"
-    " price_m double, ownership_pct double, bucket int"
+    " price_m double, ownership_pct double"
 )
 READING_SCHEMA = "player_id bigint, snapshot_date date, field string, web_name string, value string, bucket int"
 ALERT_SCHEMA = (
-    "player_id bigint, snapshot_date date, field string, web_name string, old_value string, new_value string,"
-    " bucket int"
+    "player_id bigint,"
+    " alerts array<struct<snapshot_date: date, field: string, web_name: string, old_value: string, new_value: string>>"
 )
 
 
 def newest_states(states: DataFrame) -> DataFrame:
     """One state per player: the newest as a whole, with the earliest `first_seen`."""
     return (
-        states.groupBy("player_id", "bucket")
+        states.groupBy("player_id")
         .agg(
             F.expr("min(first_seen) AS first_seen"),
             F.expr(f"max_by(struct({', '.join(STATE_FIELDS)}), last_seen) AS newest"),
         )
-        .select("player_id", "first_seen", "newest.*", "bucket")
+        .select("player_id", "first_seen", "newest.*")
     )
 
 
 def value_changes(readings: DataFrame) -> DataFrame:
-    """The readings whose `value` differs from the same player's previous reading of that `field`."""
-    old_value = Series("player_id, field").previous("value")
-    return readings.selectExpr("* EXCEPT (value)", f"{old_value} AS old_value", "value AS new_value").where(
-        "old_value != new_value"
+    """Each player's `alerts`: the daily readings whose `value` differs from the previous reading of that `field`."""
+    alert = "struct(snapshot_date, field, web_name, old_value, value AS new_value)"
+    return (
+        readings.repartition("player_id")
+        .withColumn("old_value", F.expr(Series("player_id, field").previous("value")))
+        .groupBy("player_id")
+        .agg(F.expr(f"sort_array(collect_list({alert}) FILTER (WHERE old_value != value)) AS alerts"))
     )
 
 
@@ -49,7 +53,7 @@ class LivePlayerState(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._states = FolderTable(spark, f"{path}/states", STATE_SCHEMA, "bucket")
+        self._states = KeyedTable(spark, f"{path}/states", STATE_SCHEMA, ["player_id"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.selectExpr(
@@ -57,17 +61,13 @@ class LivePlayerState(LiveTable):
             "snapshot_date AS first_seen",
             "snapshot_date AS last_seen",
             *player_measures(*STATE_FIELDS[1:]),
-            bucket_of("id"),
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        with cached(newest_states(batch)) as states:
-            self._states.update(
-                self._states.partitions_of(states), lambda stored: newest_states(states.unionByName(stored))
-            )
+        self._states.upsert(newest_states(batch), combine=newest_states)
 
     def read(self) -> DataFrame:
-        return self._states.read().drop("bucket")
+        return self._states.read()
 
 
 class LiveTrends(LiveTable):
@@ -94,7 +94,7 @@ class LiveRosterAlerts(LiveTable):
         super().__init__(spark, path)
         self._roster = roster
         self._readings = FolderTable(spark, f"{path}/readings", READING_SCHEMA, "bucket")
-        self._alerts = FolderTable(spark, f"{path}/alerts", ALERT_SCHEMA, "bucket")
+        self._alerts = KeyedTable(spark, f"{path}/alerts", ALERT_SCHEMA, ["player_id"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return (
@@ -111,9 +111,10 @@ class LiveRosterAlerts(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         with cached(batch.distinct()) as readings:
-            buckets = self._readings.partitions_of(readings)
             self._readings.append(self._readings.unseen(readings, ["player_id", "snapshot_date", "field"]))
-        self._alerts.update(buckets, lambda _: value_changes(self._readings.read(buckets)))
+            stored = self._readings.read(self._readings.partitions_of(readings))
+            affected = stored.join(readings.select("player_id").distinct(), "player_id", "left_semi")
+            self._alerts.upsert(value_changes(affected))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("bucket")
+        return self._alerts.read().selectExpr("player_id", "inline(alerts)")

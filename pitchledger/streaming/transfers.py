@@ -11,8 +11,9 @@ from pitchledger.functions.market import in_millions
 from pitchledger.functions.parsing import SECONDS_PER_DAY, as_instant, time_slot
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.trends import Series
-from pitchledger.runtime import cached, checkpoint_and_measure
+from pitchledger.runtime import checkpoint_and_measure
 from pitchledger.sources.folders import FolderTable
+from pitchledger.sources.keyed import KeyedTable
 from pitchledger.streaming.live_table import LiveTable, bucket_of
 
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
@@ -23,19 +24,20 @@ SESSION_GAP_SECONDS = 30 * 60
 LEDGER_KEY = ("entry_id", "event", "element_in", "element_out", "time")
 LEDGER_SCHEMA = (
     "entry_id string, event bigint, element_in bigint, element_out bigint, time string, first_seen date,"
-    " last_seen date, price_in double, price_out double, bucket int"
+    " last_seen date, price_in double, price_out double"
 )
 TRANSFER_KEY = ("entry_id", "element_in", "element_out", "transferred_at")
 TRANSFER_SCHEMA = "entry_id string, element_in bigint, element_out bigint, transferred_at timestamp"
 PERIOD_SCHEMA = "window_start timestamp, player_id bigint, n_in bigint, n_out bigint, net bigint, week bigint"
 SESSION_SCHEMA = (
-    "entry_id string, session_start timestamp, session_end timestamp, n_transfers bigint, n_bought bigint, bucket int"
+    "entry_id string,"
+    " sessions array<struct<session_start: timestamp, session_end: timestamp, n_transfers: bigint, n_bought: bigint>>"
 )
 
 
 def merge_sightings(sightings: DataFrame) -> DataFrame:
     """One ledger row per transfer: its first and last day, and the greatest prices of its last day."""
-    return sightings.groupBy(*LEDGER_KEY, "bucket").agg(
+    return sightings.groupBy(*LEDGER_KEY).agg(
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
         *(F.expr(f"max(struct(last_seen, {price})).{price} AS {price}") for price in ("price_in", "price_out")),
@@ -84,7 +86,7 @@ class LiveLedger(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._ledger = FolderTable(spark, f"{path}/ledger", LEDGER_SCHEMA, "bucket")
+        self._ledger = KeyedTable(spark, f"{path}/ledger", LEDGER_SCHEMA, LEDGER_KEY)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.selectExpr(
@@ -93,27 +95,22 @@ class LiveLedger(LiveTable):
             "snapshot_date AS last_seen",
             f"{in_millions('element_in_cost')} AS price_in",
             f"{in_millions('element_out_cost')} AS price_out",
-            bucket_of("entry_id"),
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        with cached(merge_sightings(batch)) as sightings:
-            self._ledger.update(
-                self._ledger.partitions_of(sightings), lambda stored: merge_sightings(sightings.unionByName(stored))
-            )
+        self._ledger.upsert(merge_sightings(batch), combine=merge_sightings)
 
     def read(self) -> DataFrame:
-        return self._ledger.read().drop("bucket")
+        return self._ledger.read()
 
 
 class _TransferSummary(LiveTable):
     """A summary of distinct transfers, revised only where a batch holds transfers that were not seen before."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: str, partition_of: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: str, partition_of: str) -> None:
         super().__init__(spark, path)
         self._partition_of = partition_of
         self._seen = FolderTable(spark, f"{path}/transfers", f"{TRANSFER_SCHEMA}, {partition} bigint", partition)
-        self._summary = FolderTable(spark, f"{path}/summary", schema, partition)
 
     @abstractmethod
     def _revise(self, new: DataFrame, partitions: list[int]) -> None:
@@ -137,16 +134,17 @@ class _TransferSummary(LiveTable):
             self._revise(new, partitions)
             self._seen.append(new)
 
-    def read(self) -> DataFrame:
-        return self._summary.read().drop(self._summary.partition)
-
 
 class LiveTransferPeriods(_TransferSummary):
     """Each player's buys and sells in sliding 24-hour periods, stored by the week in which a period starts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         week = f"{time_slot('transferred_at', SECONDS_PER_WEEK)} AS week"
-        super().__init__(spark, path, "week", week, PERIOD_SCHEMA)
+        super().__init__(spark, path, "week", week)
+        self._summary = FolderTable(spark, f"{path}/summary", PERIOD_SCHEMA, "week")
+
+    def read(self) -> DataFrame:
+        return self._summary.read().drop("week")
 
     def _revise(self, new: DataFrame, partitions: list[int]) -> None:
         # A period that starts late in one week reaches into the next.
@@ -161,10 +159,14 @@ class LiveTransferSessions(_TransferSummary):
     """Each entry's sittings. A late transfer can join two of them into one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "bucket", bucket_of("entry_id"), SESSION_SCHEMA)
+        super().__init__(spark, path, "bucket", bucket_of("entry_id"))
+        self._summary = KeyedTable(spark, f"{path}/summary", SESSION_SCHEMA, ["entry_id"])
+
+    def read(self) -> DataFrame:
+        return self._summary.read().selectExpr("entry_id", "inline(sessions)")
 
     def _revise(self, new: DataFrame, partitions: list[int]) -> None:
         buckets, active = set(map(str, partitions)), new.select("entry_id").distinct()
         transfers = new.unionByName(lookup(self._seen.read(buckets), active, "entry_id", "left_semi"))
-        revised = sessions(transfers).selectExpr("*", bucket_of("entry_id"))
-        self._summary.update(buckets, lambda old: revised.unionByName(lookup(old, active, "entry_id", "left_anti")))
+        listed = F.expr("sort_array(collect_list((session_start, session_end, n_transfers, n_bought))) AS sessions")
+        self._summary.upsert(sessions(transfers).groupBy("entry_id").agg(listed))

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchledger.sources.folders import FolderTable
+from pitchledger.sources.keyed import KeyedTable
 from pitchledger.sources.tables import read_table, stream_table
 from pitchledger.specs import spec_sql
 from pitchledger.streaming.captures import LivePicks, LivePlayers
 from pitchledger.streaming.players import LivePlayerState, LiveRosterAlerts, LiveTrends
 from pitchledger.streaming.transfers import LiveLedger, LiveTransferPeriods, LiveTransferSessions
-from tests.support import add_file, assert_rows, bootstrap, capture, day, duck, instant, iso, table
+from tests.support import add_file, assert_rows, bootstrap, capture, data_files, day, duck, frame, instant, iso, table
 
 STREAMS = {
     "stream_ingest_players": (LivePlayers, "feed_payloads"),
@@ -104,3 +105,33 @@ def test_a_late_day_moves_an_alert_forward(spark, tmp_path):
     live = LiveRosterAlerts(spark, str(tmp_path), table(spark, "roster", [{"web_name": "Berg"}]))
     absorb(live, "player_snapshots", seen(1, "a"), seen(3, "i"))
     assert_rows(absorb(live, "player_snapshots", seen(2, "i")), [(1, day(2), "status", "Berg", "a", "i")])
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_latest_player_state", "stream_roster_alerts", "stream_new_transfers", "stream_transfer_sessions"]
+)
+def test_a_batch_writes_only_what_it_changes(spark, tmp_path, name):
+    def row(key, number):
+        return dict(id=key, entry_id=str(key), day=number, web_name="A", now_cost=number, time=iso(number))
+
+    kind, source, *static = STREAMS[name]
+    live = kind(spark, str(tmp_path), *(table(spark, other, [{"web_name": "A"}]) for other in static))
+    absorb(live, source, *(row(key, 1) for key in range(200)))
+    before = data_files(tmp_path)
+    absorb(live, source, *(row(key, 1) for key in range(40)))
+    assert data_files(tmp_path) == before
+
+    absorb(live, source, row(0, 2), row(1, 1))
+    assert before.items() < data_files(tmp_path).items()
+    assert spark.read.parquet(*(data_files(tmp_path).keys() - before.keys())).count() <= 2
+
+
+def test_revisions_are_folded_in_now_and_then(spark, tmp_path):
+    schema = "key bigint, value string"
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
+    expected = {}
+    for changes, n_stored in [({1: "a", None: "a"}, 2), ({None: None}, 3), ({1: "b", 2: "b"}, 3), ({1: "a"}, 4)]:
+        keyed.upsert(frame(spark, schema, changes.items()))
+        expected |= changes
+        assert_rows(keyed.read(), expected.items())
+        assert spark.read.parquet(str(tmp_path)).count() == n_stored
