@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.market import in_millions, net_transfers, transfer_pressure
-from pitchledger.functions.parsing import as_instant, as_number
+from pitchledger.functions.parsing import as_instant, as_number, utc_day
 from pitchledger.operators.snapshots import latest_capture, latest_values, on_newest_day
 from pitchledger.sources.tables import NUMBER_TEXT_FIELDS
 
@@ -39,11 +39,29 @@ def newest_players(players: DataFrame, *columns: str) -> DataFrame:
     return player_days(on_newest_day(players), *columns).drop("snapshot_date")
 
 
+def roster_key(roster: DataFrame) -> str:
+    """The column by which a roster names its players. Ids are safe from namesakes and renaming, so they come first."""
+    return "player_id" if "player_id" in roster.columns else "web_name"
+
+
 def gameweek_days(gameweeks: DataFrame) -> DataFrame:
     """The `gameweek` of each day that has one: the smallest that is flagged as current."""
     return gameweeks.where("is_current").groupBy("snapshot_date").agg(F.expr("min(id) AS gameweek"))
 
 
+def season_days(players: DataFrame, gameweeks: DataFrame) -> DataFrame:
+    """The `season` of every day: the UTC year of the first deadline on the latest calendar that had a readable one."""
+    announced = gameweeks.where("id = 1").selectExpr(
+        "snapshot_date", f"bigint(year({utc_day(as_instant('deadline_time'))})) AS season"
+    )
+    return (
+        announced.unionByName(players.select("snapshot_date"), allowMissingColumns=True)
+        .groupBy("snapshot_date")
+        .agg(F.expr("max(season) AS season"))
+        .withColumn("season", F.expr("last(season, true) OVER (ORDER BY snapshot_date)"))
+    )
+
+
 def latest_matches(fixtures: DataFrame) -> DataFrame:
     """Each match as it was last captured, so that corrections win."""
     flat = fixtures.selectExpr("*", "score.home AS home_goals", "score.away AS away_goals")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.runtime import spread
+from pitchledger.runtime import no_rows, spread
+from pitchledger.sources import filesystem
 
 # Player fields that the feed sends as text although they hold numbers, in feed order.
 NUMBER_TEXT_FIELDS = (
@@ -71,6 +72,11 @@ SCHEMAS = {
     "transfer_snapshots": f"entry_id string, {STAMP}, {TRANSFER_FIELDS}",
     "element_types": "id bigint, singular_name_short string",
     "roster": "web_name string, role string",
+    "season_player_snapshots": (
+        f"league_id bigint, {STAMP}, id bigint, code bigint, web_name string, team bigint, element_type bigint,"
+        " now_cost bigint, total_points bigint, minutes bigint, selected_by_percent string"
+    ),
+    "season_gameweek_snapshots": f"{STAMP}, {GAMEWEEK_FIELDS}",
 }
 
 # Rows of one day that agree in these columns are copies. Transfers have no id, so every column counts.
@@ -106,6 +112,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_present(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Those of the named tables that `data_dir` has, by name."""
+    present = filesystem.child_names(spark, data_dir)
+    return {name: read_table(spark, data_dir, name) for name in names if f"{name}.parquet" in present}
+
+
+def blank_table(spark: SparkSession, name: str) -> DataFrame:
+    """The columns of a table without any row, to stand in for one that is absent."""
+    return no_rows(spark, SCHEMAS[name])
+
+
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses, spread over all cores: they compress so well that a small file is much work."""
     return spread(read_table(spark, data_dir, "feed_payloads"))

@@ -155,9 +155,29 @@ class _Season(Random):
             "roster": [{"web_name": name, "role": "XI"} for name in ("Berg", "Berg", "Avila", "", None)],
         }
 
+    def earlier_seasons(self) -> dict[str, list[dict]]:
+        days = [365 * year + day for year in (-4, -3, -2, -1) for day in DAYS[:9]]
+
+        def deadline(day: int) -> str | None:
+            return self.maybe(f"{2023 + day // 365}-12-31T23:00:00-05:00", iso(day + 30), "soon")
+
+        return {
+            "season_player_snapshots": [
+                {"day": day, **self.player(key), "code": self.maybe((key + day // 365) % 14 or None)}
+                for day in days
+                for key in self.some(range(1, 5 if day // 365 == -2 else 20), 0.95)
+            ],
+            "season_gameweek_snapshots": [
+                {"day": day, "id": week, "deadline_time": deadline(day), "is_current": self.maybe(True, False)}
+                for day in self.some(days[2:], 0.8)
+                for week in (1, 2)
+            ],
+        }
+
 
 def write_odd_tables(data_dir: Path, seed: int) -> None:
     season = _Season(seed)
-    for name, rows in season.tables().items():
-        add_file(data_dir, name, season.redelivered(rows))
+    for make in (season.tables, season.earlier_seasons):
+        for name, rows in make().items():
+            add_file(data_dir, name, season.redelivered(rows))
     add_file(data_dir, "element_types", [{"id": 1, "singular_name_short": "GK"}, {"id": 2}])
