@@ -10,7 +10,7 @@ from pitchledger.entities import gameweek_days
 from pitchledger.functions.market import net_transfers
 from pitchledger.ingest import tables
 from pitchledger.operators.joins import lookup
-from pitchledger.sources.tables import read_table
+from pitchledger.sources.tables import blank_table, read_present
 
 DAILY_TABLE_OF = {
     "player_snapshots": tables.PLAYERS,
@@ -57,7 +57,7 @@ PLAYER_LOOKUPS = {
 def daily_tables(snapshots: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The daily table of each given snapshot table, by name, with every row kept.
 
-    Players gain the columns of those lookups whose table is given too.
+    Players gain the columns of every lookup; they are null if its table is not given.
     """
     daily = {
         table.name: table.with_units(snapshots[source])
@@ -67,12 +67,11 @@ def daily_tables(snapshots: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     if tables.PLAYERS.name in daily:
         players = add_net_transfers(daily[tables.PLAYERS.name])
         for source, enrich in PLAYER_LOOKUPS.items():
-            if source in snapshots:
-                players = enrich(players, snapshots[source])
+            players = enrich(players, snapshots.get(source) or blank_table(players.sparkSession, source))
         daily[tables.PLAYERS.name] = players
     return daily
 
 
 def read_daily_tables(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, DataFrame]:
-    """`daily_tables` of the named input tables in `data_dir`."""
-    return daily_tables({name: read_table(spark, data_dir, name) for name in sources})
+    """`daily_tables` of those named input tables that `data_dir` has."""
+    return daily_tables(read_present(spark, data_dir, *sources))

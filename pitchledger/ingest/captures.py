@@ -5,7 +5,8 @@ A capture is one response of one feed. A run is all captures with the same leagu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,20 +67,33 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def usable_captures(checked: DataFrame, feed: str) -> DataFrame:
-    """The captures of `feed` that can be stored. Line-ups also need, and gain, their run's gameweek `event`."""
+def on_days(payloads: DataFrame, days: Collection[date | str]) -> DataFrame:
+    """The payloads captured on the given UTC days. The bounds on the instant let the scan skip other files."""
+    if not days:
+        return payloads.limit(0)
+    days = sorted(date.fromisoformat(str(day)) for day in days)
+    start, end = datetime.combine(days[0], time.min, UTC), datetime.combine(days[-1], time.max, UTC)
+    return payloads.where(F.col("snapshot_ts").between(start, end) & F.expr(utc_day("snapshot_ts")).isin(days))
+
+
+def usable_captures(checked: DataFrame, feed: str, runs: DataFrame | None = None) -> DataFrame:
+    """The captures of `feed` that can be stored.
+
+    Line-ups also need, and gain, their run's gameweek `event`: from `runs`, by default those within `checked`.
+    """
     usable = checked.where(f"feed = '{feed}' AND usable").select(*CAPTURE_SCOPE, "snapshot_ts", "document")
-    return lookup(usable, run_gameweeks(checked), RUN_KEY, "inner") if feed == "picks" else usable
+    return lookup(usable, runs or run_gameweeks(checked), RUN_KEY, "inner") if feed == "picks" else usable
+
+
+def bootstrap_runs(checked: DataFrame) -> DataFrame:
+    """The run of each bootstrap response, with its current gameweek as `event` if it is usable and flags one."""
+    gameweek = f"if(usable, {first_flagged_gameweek('is_current')}, NULL) AS event"
+    return checked.where("feed = 'bootstrap'").selectExpr(*RUN_KEY, gameweek)
 
 
 def run_gameweeks(checked: DataFrame) -> DataFrame:
     """The current gameweek, as `event`, of each run whose bootstrap flags one."""
-    return (
-        usable_captures(checked, "bootstrap")
-        .selectExpr(*RUN_KEY, f"{first_flagged_gameweek('is_current')} AS event")
-        .where("event IS NOT NULL")
-        .distinct()
-    )
+    return bootstrap_runs(checked).where("event IS NOT NULL").distinct()
 
 
 def latest_per_day(captures: DataFrame, scope: Sequence[str] = CAPTURE_SCOPE) -> DataFrame:
@@ -89,9 +103,9 @@ def latest_per_day(captures: DataFrame, scope: Sequence[str] = CAPTURE_SCOPE) ->
     return latest.select(*scope, "capture.*")
 
 
-def daily_captures(checked: DataFrame, feed: str) -> DataFrame:
+def daily_captures(checked: DataFrame, feed: str, runs: DataFrame | None = None) -> DataFrame:
     """The capture of `feed` that counts for each league, entry and day. Unusable ones displace nothing."""
-    return latest_per_day(usable_captures(checked, feed))
+    return latest_per_day(usable_captures(checked, feed, runs))
 
 
 def current_next_gameweek(payloads: DataFrame) -> DataFrame:

@@ -2,56 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.functions.documents import array_length
 from pitchledger.ingest.backfill import daily_tables
-from pitchledger.ingest.captures import check_payloads, daily_captures, parse_payloads
+from pitchledger.ingest.captures import CAPTURE_SCOPE, bootstrap_runs, check_payloads, daily_captures, on_days
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import DAILY_TABLES, GAMEWEEKS, PLAYERS, TEAMS, DailyTable
 from pitchledger.operators.nested import flatten_structs
 from pitchledger.runtime import cached, checkpoint, concurrently
 
 
-def write_tables(checked: DataFrame, store: SnapshotStore, tables: Sequence[DailyTable]) -> None:
+def write_tables(
+    checked: DataFrame, store: SnapshotStore, tables: Sequence[DailyTable], runs: DataFrame | None = None
+) -> None:
     """Merge checked payloads into `tables`. A feed's captures are chosen once and shared by its tables."""
 
     def write_feed(feed: str) -> None:
-        with cached(daily_captures(checked, feed)) as captures:
+        with cached(daily_captures(checked, feed, runs)) as captures:
             merges = (partial(store.merge, table, captures) for table in tables if table.feed == feed)
             concurrently(store.spark, merges)
 
     concurrently(store.spark, (partial(write_feed, feed) for feed in dict.fromkeys(table.feed for table in tables)))
 
 
-def capture_snapshots(payloads: DataFrame, root: str, tables: Sequence[DailyTable] = DAILY_TABLES) -> SnapshotStore:
-    """Turn landed responses into the raw archive and the daily `tables` under `root`.
+def capture_snapshots(
+    payloads: DataFrame,
+    root: str | SnapshotStore,
+    tables: Sequence[DailyTable] = DAILY_TABLES,
+    days: Collection[date | str] | None = None,
+) -> SnapshotStore:
+    """Turn the landed responses of the UTC `days`, or of all days, into the raw archive and the daily `tables`.
 
     Broken responses go to the quarantine and stop nothing. Any number of days, leagues and entries may come
-    in one batch or in many, in any order and more than once. The returned store reports the rows written.
+    in one batch or in many, in any order and more than once; what an earlier run finished is not parsed again.
+    The returned store reports the rows written.
     """
-    store = SnapshotStore(payloads.sparkSession, root)
-    with cached(check_payloads(payloads)) as checked:
+    store = SnapshotStore(payloads.sparkSession, root) if isinstance(root, str) else root
+    new = store.unhandled(payloads if days is None else on_days(payloads, days))
+    if new is None:
+        return store
+    kept_verbatim = F.expr("if(feed = 'bootstrap' OR status = 'malformed', payload, NULL)")
+    with cached(check_payloads(new).withColumn("payload", kept_verbatim)) as checked:
+        runs = bootstrap_runs(checked).unionByName(store.handled_runs()).distinct()
         outputs = (
-            partial(write_tables, checked, store, tables),
+            partial(write_tables, checked, store, tables, runs.where("event IS NOT NULL")),
             partial(store.archive_bootstraps, checked),
             partial(store.set_aside, checked),
         )
         concurrently(store.spark, outputs)
+        unwritten_feeds = [table.feed for table in DAILY_TABLES if table not in tables]
+        store.mark_handled(checked.where(~F.col("feed").isin(unwritten_feeds)), runs)
     return store
 
 
 def backfill_store(snapshots: Mapping[str, DataFrame], store: SnapshotStore) -> None:
-    """Write snapshot tables from before the store existed as its daily tables, replacing the days they hold."""
-
-    def write(name: str, rows: DataFrame) -> None:
-        placed = rows if "league_id" in rows.columns else rows.selectExpr("bigint(NULL) AS league_id", "*")
-        store.folders(name).overwrite(flatten_structs(placed))
-
-    concurrently(store.spark, (partial(write, name, rows) for name, rows in daily_tables(snapshots).items()))
+    """Write snapshot tables of earlier captures as daily tables, replacing only the leagues and entries they hold."""
+    daily = daily_tables(snapshots)
+    given = (table for table in DAILY_TABLES if table.name in daily)
+    concurrently(store.spark, (partial(store.backfill, table, flatten_structs(daily[table.name])) for table in given))
 
 
 def validate_payloads(payloads: DataFrame, root: str) -> DataFrame:
@@ -65,9 +79,9 @@ def validate_payloads(payloads: DataFrame, root: str) -> DataFrame:
 
 
 def read_archive(store: SnapshotStore, days: Sequence[str] | None = None) -> DataFrame:
-    """The archived bootstrap responses of `days`, or of all days, as parsed captures."""
-    archived = store.archive.read(days)
-    return parse_payloads(archived.selectExpr("league_id", "string(NULL) AS entry_id", "snapshot_ts", "payload"))
+    """The archived bootstrap responses of `days`, or of all days, as checked captures."""
+    archived = store.archive.read(days).drop("snapshot_date")
+    return check_payloads(archived.selectExpr("*", "'bootstrap' AS feed", "string(NULL) AS entry_id"))
 
 
 def replay_archive(
@@ -78,11 +92,12 @@ def replay_archive(
 ) -> None:
     """Rebuild bootstrap tables in `target` from the archive of `source` alone, with every field found there.
 
-    Each replayed day is replaced whole, including any league that the archive does not have.
+    `target` may be the live store. A league's day is only replaced if the archive has records for it, from a
+    response that is usable and no older than the one held. An incomplete response only fills a gap.
     """
-    with cached(read_archive(source, days).drop("payload")) as captures:
+    with cached(read_archive(source, days).select(*CAPTURE_SCOPE, "snapshot_ts", "document", "usable")) as captures:
 
         def rebuild(table: DailyTable) -> None:
-            target.folders(table.name).overwrite(table.rows(captures))
+            target.redo(table, captures.where(f"{array_length(table.path)} > 0"))
 
         concurrently(source.spark, (partial(rebuild, table) for table in tables))

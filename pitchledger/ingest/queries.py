@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from pitchledger.functions.documents import array_length
 from pitchledger.ingest import captures, jobs, tables
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.operators.evolution import conform
-from pitchledger.operators.nested import fill_from_json_text
 from pitchledger.runtime import scratch_folder
 from pitchledger.sources import tables as inputs
 from pitchledger.sources.landing import land_payloads, read_landed
@@ -25,8 +25,7 @@ def _scratch_store(spark: SparkSession) -> SnapshotStore:
 
 def _select(stored: DataFrame, columns: str) -> DataFrame:
     """The documented `columns` of a table that may hold more or fewer, with `_` for the dots in their names."""
-    schema = StructType.fromDDL(columns)
-    rows = conform(fill_from_json_text(stored, schema.names), schema)
+    rows = conform(stored, columns)
     return rows.toDF(*(name.replace(".", "_") for name in rows.columns))
 
 
@@ -140,7 +139,8 @@ def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the players from the archive alone, and show fields that appeared or changed type over time."""
     store = _scratch_store(spark)
     store.archive_bootstraps(captures.parse_payloads(read_payloads(spark, data_dir)))
-    jobs.replay_archive(store, store, [tables.PLAYERS])
+    # A shirt is a label even where it was sent as a number, so it is read as text and never widened to a double.
+    jobs.replay_archive(store, store, [replace(tables.PLAYERS, fields=f"{tables.PLAYERS.fields}, shirt string")])
     columns = (
         "league_id bigint, snapshot_date date, id bigint, web_name string, price_m double, shirt string,"
         " age double, `scouting.foot` string, `scouting.build.height_cm` bigint"

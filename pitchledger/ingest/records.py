@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -22,23 +22,58 @@ from pyspark.sql.types import (
 
 from pitchledger.functions.parsing import as_boolean, quoted
 from pitchledger.operators.evolution import sql_type
-from pitchledger.operators.nested import leaves
+
+IS_OBJECT = "try_cast({} AS struct< >) IS NOT NULL"
+
+
+class Mixed(StructType):
+    """The members of a field that is an object in some records, and of the type `otherwise` in others."""
+
+    def __init__(self, fields: list[StructField], otherwise: DataType) -> None:
+        super().__init__(fields)
+        self.otherwise = otherwise
+
+
+def _described(schema: str) -> DataType:
+    """The type that `schema_of_variant_agg` describes."""
+    return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT< ", schema))
+
+
+def _discover(values: DataFrame) -> tuple[StructType | None, DataType]:
+    """The type of the objects in the variant column `value`, if there are any, and that of the other values."""
+    is_object = IS_OBJECT.format("value")
+    objects, others = values.selectExpr(
+        *(f"schema_of_variant_agg(value) FILTER (WHERE {which})" for which in (is_object, f"NOT {is_object}"))
+    ).first()
+    members = _resolved(_described(objects), values) if objects.startswith("OBJECT") else None
+    return members, _storable(_described(others))
+
+
+def _resolved(kind: StructType, objects: DataFrame) -> StructType:
+    """One scalar in place of an object hides the members of all the real ones, so such fields are looked into."""
+    fields = []
+    for field in kind:
+        found, name = field.dataType, quoted(field.name)
+        member = f"try_cast(value AS struct<{name}: variant>).{name} AS value"
+        if isinstance(found, StructType):
+            found = _resolved(found, objects.selectExpr(member))
+        elif isinstance(found, VariantType):
+            members, otherwise = _discover(objects.selectExpr(member))
+            found = otherwise if members is None else Mixed(members.fields, otherwise)
+        else:
+            found = _storable(found)
+        fields.append(StructField(field.name, found))
+    return StructType(fields)
 
 
 def discover_fields(captures: DataFrame, records: str, declared: StructType) -> StructType:
     """Every field that occurs in the variant lists `records`. Tasks merge what they see; one schema returns."""
-    objects = explode_records(captures, records).where("try_cast(record AS struct< >) IS NOT NULL")
-    (described,) = objects.selectExpr("schema_of_variant_agg(record)").first()
-    if not described.startswith("OBJECT"):
+    objects = captures.selectExpr(f"explode({records}) AS value").where(IS_OBJECT.format("value"))
+    (schema,) = objects.selectExpr("schema_of_variant_agg(value)").first()
+    if not schema.startswith("OBJECT"):
         return StructType()
-    found = StructType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT< ", described))
-    declared_objects = {field.name: field.dataType for field in declared if isinstance(field.dataType, StructType)}
-    for field in found:
-        # One stray scalar in place of an object hides the members of all the real ones, so look again.
-        if isinstance(field.dataType, VariantType) and field.name in declared_objects:
-            members = f"transform({records}, one -> try_variant_get(one, '$.{field.name}'))"
-            field.dataType = discover_fields(captures, members, declared_objects[field.name])
-    return _storable(found)
+    settled = {field.name for field in declared if not isinstance(field.dataType, (StructType, ArrayType))}
+    return _resolved(StructType([field for field in _described(schema) if field.name not in settled]), objects)
 
 
 def _storable(kind: DataType, in_list: bool = False) -> DataType:
@@ -65,6 +100,8 @@ def _extended(declared: DataType, found: DataType | None) -> DataType:
 
 def _as_text(kind: DataType) -> DataType:
     """The same shape with text leaves. Casting JSON directly would read `1.5` and `true` as the integer 1."""
+    if isinstance(kind, Mixed):
+        return VariantType()
     if isinstance(kind, ArrayType):
         return ArrayType(_as_text(kind.elementType))
     if isinstance(kind, StructType):
@@ -88,12 +125,27 @@ def _unambiguous(kind: DataType) -> DataType:
     """The same shape with sibling names that Spark can tell apart. JSON minds case; Spark does not."""
     if isinstance(kind, ArrayType):
         return ArrayType(_unambiguous(kind.elementType))
-    if isinstance(kind, StructType):
+    if isinstance(kind, StructType) and not isinstance(kind, Mixed):
         taken: set[str] = set()
         return StructType([StructField(_claim(field.name, taken), _unambiguous(field.dataType)) for field in kind])
     return kind
 
 
+def _columns(value: str, kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[str, str]]:
+    """The dotted name and the SQL of each column in `value`, which has the shape `_as_text(kind)`."""
+    if isinstance(kind, Mixed):
+        other = f"try_cast(if({IS_OBJECT.format(value)}, NULL, {value}) AS {sql_type(_as_text(kind.otherwise))})"
+        yield ".".join(path), _typed(other, kind.otherwise)
+        members = StructType(kind.fields)
+        kind = _unambiguous(members)
+        value = f"CAST(try_cast({value} AS {sql_type(_as_text(members))}) AS {sql_type(_as_text(kind))})"
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _columns(f"{value}.{quoted(field.name)}", field.dataType, (*path, field.name))
+    else:
+        yield ".".join(path), _typed(value, kind)
+
+
 def explode_records(captures: DataFrame, records: str) -> DataFrame:
     """One `record` per item of the list `records`, numbered in `record_no`, in place of the capture's document."""
     return captures.selectExpr("* EXCEPT (document)", f"posexplode({records}) AS (record_no, record)")
@@ -106,7 +158,8 @@ def decode_records(
 
     `records_as` gives the SQL for a capture's list of records, read as a given type. The `declared` fields
     are always present; all others are discovered. A value that does not fit its column is null and spoils
-    nothing else. A field that is named like an existing or `reserved` column gets a numbered name.
+    nothing else. An undeclared field that is only sometimes an object keeps its other values under its own name.
+    A field that is named like an existing or `reserved` column gets a numbered name.
     """
     expected = StructType.fromDDL(declared)
     sent = _extended(expected, discover_fields(captures, records_as("variant"), expected))
@@ -114,8 +167,5 @@ def decode_records(
     texts = f"CAST({records_as(sql_type(_as_text(sent)))} AS array<{sql_type(_as_text(shape))}>)"
     records = explode_records(captures, texts)
     taken = {name.lower() for name in (*records.columns, *reserved)} - {"record"}
-    columns = [
-        f"{_typed('.'.join(map(quoted, ('record', *path))), kind)} AS {quoted(_claim('.'.join(path), taken))}"
-        for path, kind in leaves(shape)
-    ]
+    columns = [f"{value} AS {quoted(_claim(name, taken))}" for name, value in _columns("record", shape)]
     return records.selectExpr("* EXCEPT (record)", *columns)

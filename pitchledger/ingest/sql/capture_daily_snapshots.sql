@@ -1,8 +1 @@
-SELECT table_name, snapshot_date,
-       CAST(sum(if(feed = 'entry', 1, json_array_length(json_extract(document, path)))) AS BIGINT) AS n_rows
-FROM ${daily_captures} JOIN (VALUES
-    ('player_daily', 'bootstrap', '$.elements'), ('teams_daily', 'bootstrap', '$.teams'),
-    ('events_daily', 'bootstrap', '$.events'), ('fixtures', 'fixtures', '$'), ('my_entry', 'entry', '$'),
-    ('my_gw_history', 'history', '$.current'), ('my_picks', 'picks', '$.picks'), ('my_transfers', 'transfers', '$')
-) AS daily (table_name, feed, path) USING (feed)
-GROUP BY ALL HAVING n_rows > 0
+SELECT table_name, snapshot_date, CAST(sum(n_records) AS BIGINT) AS n_rows FROM ${stored_captures} GROUP BY ALL

@@ -4,6 +4,7 @@
     <root>/raw/snapshot_date=<day>/              gzipped JSON: each league's bootstrap response, verbatim
     <root>/quarantine/snapshot_date=<day>/       gzipped JSON: broken responses, with the reason
     <root>/receipts/<table>/month=<yyyy-mm>/     which capture each league, entry and day of a table holds
+    <root>/handled/month=<yyyy-mm>/              the responses that need no second look, with their run's gameweek
 """
 
 from __future__ import annotations
@@ -14,41 +15,45 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.ingest.captures import CAPTURE_KEY, CAPTURE_SCOPE, RUN_KEY, latest_per_day
+from pitchledger.functions.parsing import utc_day
+from pitchledger.ingest.captures import CAPTURE_KEY, CAPTURE_SCOPE, RUN_KEY, latest_per_day, on_days
 from pitchledger.ingest.tables import DAILY_TABLES, LEAGUE_SCOPE, DailyTable
 from pitchledger.operators.evolution import disputed_columns, union_all, union_evolving
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import cached, checkpoint, concurrently
+from pitchledger.runtime import cached, checkpoint, checkpoint_and_measure, concurrently
 from pitchledger.sources.folders import FolderTable, JsonFolderTable, SnapshotFolders
 from pitchledger.sources.tables import SCHEMAS, STAMP
 
 RECEIPT_SCHEMA = f"league_id bigint, entry_id string, {STAMP}, month string"
+HANDLED_SCHEMA = f"feed string, event bigint, {RECEIPT_SCHEMA}"
+MONTH = "left(string(snapshot_date), 7) AS month"
 ARCHIVE_SCHEMA = "league_id bigint, snapshot_ts timestamp, payload string, snapshot_date date"
 QUARANTINE_SCHEMA = f"{SCHEMAS['feed_payloads']}, reason string, snapshot_date date"
 
 
-def _store_captures(folders: SnapshotFolders, table: DailyTable, captures: DataFrame, days: list[str]) -> None:
-    """Write the rows of `captures`, which fall on `days`, in place of the stored rows that they speak for.
+def _months(days: Iterable[str]) -> set[str]:
+    return {day[:7] for day in days}
+
+
+def _replace_rows(folders: SnapshotFolders, rows: DataFrame, covered: DataFrame, days: list[str]) -> None:
+    """Write `rows`, which fall on `days`, in place of the stored rows that match a row of `covered` in its columns.
 
     A day is only rewritten if it loses rows or a column changes type. Otherwise the new rows are appended, so
     a day that fills up league by league is written once.
     """
-    rows = table.rows(captures)
     folders.recover()
     if set(days).isdisjoint(folders.stored_partitions()):
         folders.append(rows, grouped=len(days) == 1)
         return
-    # Backfilled rows that name no league give way to a capture from any league.
-    covered = captures.select(*table.scope).withColumn("league_id", F.expr("explode(array(league_id, NULL))"))
-    covered, stored = checkpoint(covered.distinct()), folders.read(days)
+    covered, scope, stored = checkpoint(covered.distinct()), covered.columns, folders.read(days)
     if disputed_columns([rows, stored]):
         rewritten = days
     else:
-        rewritten = folders.partitions_of(lookup(stored, covered, table.scope, "left_semi"))
+        rewritten = folders.partitions_of(lookup(stored, covered, scope, "left_semi"))
     on_rewritten_day = folders.within(rewritten)
     folders.update(
         rewritten,
-        lambda old: union_evolving([rows.where(on_rewritten_day), lookup(old, covered, table.scope, "left_anti")]),
+        lambda old: union_evolving([rows.where(on_rewritten_day), lookup(old, covered, scope, "left_anti")]),
     )
     if rewritten != days:
         folders.append(rows.where(~on_rewritten_day), grouped=len(days) == 1)
@@ -62,6 +67,7 @@ class SnapshotStore:
         self.root = root
         self.archive = JsonFolderTable(spark, f"{root}/raw", ARCHIVE_SCHEMA)
         self.quarantine = JsonFolderTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self._handled = FolderTable(spark, f"{root}/handled", HANDLED_SCHEMA, "month")
 
     def folders(self, table_name: str) -> SnapshotFolders:
         """The day folders of one table."""
@@ -72,15 +78,39 @@ class SnapshotStore:
         names = [table.name for table in DAILY_TABLES if self.folders(table.name).stored_partitions()]
         return dict(zip(names, concurrently(self.spark, (self.folders(name).read for name in names))))
 
-    def row_counts(self, tables: Iterable[DailyTable] = DAILY_TABLES) -> DataFrame:
-        """The stored `n_rows` per `table_name` and `snapshot_date`. No column of the files is read."""
+    def stamps(self, tables: Iterable[DailyTable] = DAILY_TABLES) -> DataFrame:
+        """The `table_name`, `snapshot_date` and `snapshot_ts` of every stored row."""
 
-        def days(name: str) -> DataFrame:
+        def stamps_of(name: str) -> DataFrame:
             stored = FolderTable(self.spark, f"{self.root}/{name}", STAMP).read()
-            return stored.selectExpr(f"'{name}' AS table_name", "snapshot_date")
+            return stored.selectExpr(f"'{name}' AS table_name", "*")
 
-        rows = union_all(concurrently(self.spark, (partial(days, table.name) for table in tables)))
-        return rows.groupBy("table_name", "snapshot_date").agg(F.expr("count(*) AS n_rows"))
+        return union_all(concurrently(self.spark, (partial(stamps_of, table.name) for table in tables)))
+
+    def row_counts(self, tables: Iterable[DailyTable] = DAILY_TABLES) -> DataFrame:
+        """The stored `n_rows` per `table_name` and `snapshot_date`. No column of the files is read."""
+        return self.stamps(tables).groupBy("table_name", "snapshot_date").agg(F.expr("count(*) AS n_rows"))
+
+    def unhandled(self, payloads: DataFrame) -> DataFrame | None:
+        """The `payloads` that no earlier run has finished with, found by their keys alone; None if there are none."""
+        self._handled.recover()
+        if not self._handled.stored_partitions():
+            return payloads
+        keys = payloads.selectExpr(*CAPTURE_KEY, f"{utc_day('snapshot_ts')} AS snapshot_date", MONTH)
+        new, days = checkpoint_and_measure(
+            self._handled.unseen(keys, CAPTURE_KEY).distinct(), "collect_set(string(snapshot_date))"
+        )
+        return lookup(on_days(payloads, days), new.select(*CAPTURE_KEY), CAPTURE_KEY, "left_semi") if days else None
+
+    def mark_handled(self, checked: DataFrame, runs: DataFrame) -> None:
+        """Note that the `checked` responses are finished with, except line-ups whose run is not among `runs` yet."""
+        keys = checked.selectExpr(*CAPTURE_KEY, "snapshot_date", MONTH)
+        noted = lookup(keys, runs.selectExpr("*", "true AS run_is_known"), RUN_KEY)
+        self._handled.append(noted.where("feed != 'picks' OR run_is_known").drop("run_is_known"))
+
+    def handled_runs(self) -> DataFrame:
+        """The `bootstrap_runs` of the responses that are finished with, for the line-ups that land later."""
+        return self._handled.read().where("feed = 'bootstrap'").select(*RUN_KEY, "event")
 
     def merge(self, table: DailyTable, captures: DataFrame) -> None:
         """Let each of the daily `captures` replace its league's or entry's rows of that day, and no others.
@@ -88,18 +118,46 @@ class SnapshotStore:
         A receipt is written once the rows are in place. Captures no later than a receipt are skipped, so a
         restart does only what is missing and a straggler never displaces a newer capture, even an empty one.
         """
+        self._merge(table, captures, skipped_if="held_ts >= snapshot_ts", receipted_if="true")
+
+    def redo(self, table: DailyTable, captures: DataFrame) -> None:
+        """Like `merge`, but also write those that are held already. One that is not `usable` only fills a gap."""
+        self._merge(table, captures, skipped_if="held_ts > snapshot_ts OR NOT usable", receipted_if="usable")
+
+    def backfill(self, table: DailyTable, rows: DataFrame) -> None:
+        """Let `rows` that come from no capture replace the stored rows of their leagues or entries and days.
+
+        The receipts for those are withdrawn first, so a capture that is delivered again is applied again.
+        """
         folders = self.folders(table.name)
-        receipts = FolderTable(self.spark, f"{self.root}/receipts/{table.name}", RECEIPT_SCHEMA, "month")
+        covered, days = checkpoint_and_measure(
+            rows.select(*(name for name in table.scope if name in rows.columns)).distinct(),
+            "sort_array(collect_set(string(snapshot_date)))",
+        )
+        for records in (self._handled, self._receipts(table)):
+            records.recover()
+            months = _months(days).intersection(records.stored_partitions())
+            records.update(months, lambda old: lookup(old, covered, covered.columns, "left_anti"))
+        placed = rows if "league_id" in rows.columns else rows.selectExpr("bigint(NULL) AS league_id", "*")
+        _replace_rows(folders, placed, covered, days)
+
+    def _receipts(self, table: DailyTable) -> FolderTable:
+        return FolderTable(self.spark, f"{self.root}/receipts/{table.name}", RECEIPT_SCHEMA, "month")
+
+    def _merge(self, table: DailyTable, captures: DataFrame, skipped_if: str, receipted_if: str) -> None:
+        folders, receipts = self.folders(table.name), self._receipts(table)
+        receipts.recover()
         days = folders.partitions_of(captures)
         if days and receipts.stored_partitions():
-            held = receipts.read({day[:7] for day in days}).where(f"snapshot_date BETWEEN '{days[0]}' AND '{days[-1]}'")
+            held = receipts.read(_months(days)).where(f"snapshot_date BETWEEN '{days[0]}' AND '{days[-1]}'")
             held = held.selectExpr(*CAPTURE_SCOPE, "snapshot_ts AS held_ts")
-            captures = lookup(captures, held, CAPTURE_SCOPE, "left_anti", where="held_ts >= snapshot_ts")
+            captures = lookup(captures, held, CAPTURE_SCOPE, "left_anti", where=skipped_if)
             days = folders.partitions_of(captures)
         if days:
-            _store_captures(folders, table, captures, days)
-            month = "left(string(snapshot_date), 7) AS month"
-            receipts.append(captures.selectExpr(*CAPTURE_SCOPE, "snapshot_ts", month))
+            # Backfilled rows that name no league give way to a capture from any league.
+            covered = captures.select(*table.scope).withColumn("league_id", F.expr("explode(array(league_id, NULL))"))
+            _replace_rows(folders, table.rows(captures.drop("usable")), covered, days)
+            receipts.append(captures.where(receipted_if).selectExpr(*CAPTURE_SCOPE, "snapshot_ts", MONTH))
 
     def archive_bootstraps(self, checked: DataFrame) -> None:
         """Keep each league's last bootstrap response of the day that is valid JSON, whatever it holds."""

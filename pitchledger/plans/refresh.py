@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,12 @@ from pitchledger.sources.catalog import Namespace
 
 
 def daily_refresh(
-    payloads: DataFrame, roster: DataFrame, root: str, namespace: Namespace, as_of: date | None = None
+    payloads: DataFrame,
+    roster: DataFrame,
+    root: str,
+    namespace: Namespace,
+    as_of: date | None = None,
+    days: Collection[date | str] | None = None,
 ) -> LoadReport:
-    """Capture landed responses under `root`, then rebuild the warehouse from all that `root` holds."""
-    return rebuild_warehouse(capture_snapshots(payloads, root), roster, namespace, as_of)
+    """Capture the new responses, or only those of `days`, then rebuild the warehouse from all that `root` holds."""
+    return rebuild_warehouse(capture_snapshots(payloads, root, days=days), roster, namespace, as_of)

@@ -120,6 +120,11 @@ def test_replay_recovers_fields_whose_kind_drifted(spark, tmp_path):
     )
 
 
+def test_replay_keeps_the_digits_of_a_shirt_beside_a_decimal_one(spark, tmp_path):
+    add_file(tmp_path, "feed_payloads", [capture("bootstrap", {"elements": [{"shirt": 4}, {"shirt": 7.5}]})])
+    assert_rows(replay_raw_archive(spark, str(tmp_path)).select("shirt"), [("4",), ("7.5",)])
+
+
 def test_fields_named_like_other_columns_are_numbered(spark):
     record = {"event": 1, "Event": 2, "entry_id": 77, "element_in_m": "x", "": 3}
     rows = decoded(spark, tables.TRANSFERS, capture("transfers", [record], entry="9"))

@@ -7,10 +7,11 @@ import json
 
 import pytest
 
+from pitchledger.ingest import jobs
 from pitchledger.ingest.captures import check_payloads
 from pitchledger.ingest.jobs import backfill_store, capture_snapshots, replay_archive, write_tables
 from pitchledger.ingest.store import SnapshotStore
-from pitchledger.ingest.tables import FIXTURES, PLAYERS, TEAMS, TRANSFERS
+from pitchledger.ingest.tables import FIXTURES, PICKS, PLAYERS, TEAMS, TRANSFERS
 from tests.support import assert_rows, bootstrap, capture, data_files, day, table
 
 
@@ -131,3 +132,59 @@ def test_a_capture_replaces_backfilled_rows_that_name_no_league(spark, store):
     backfill_store({"transfer_snapshots": earlier}, store)
     stored = write(store, TRANSFERS, capture("transfers", [{"event": 2}], hour=1, league=4, entry="9"))
     assert_rows(stored.select("league_id", "entry_id", "event"), [(None, "8", 1), (4, "9", 2)])
+
+
+def test_an_object_that_is_sometimes_a_scalar_is_stored_alike_singly_and_in_one_batch(spark, store, tmp_path):
+    sent = [{"foot": "left", "build": {"cm": 180}}, "none", {"build": 3}]
+    captures = [capture("fixtures", [{"id": n, "scouting": value}], day=n) for n, value in enumerate(sent, 1)]
+    for one in captures:
+        singly = write(store, FIXTURES, one)
+    at_once = write(SnapshotStore(spark, str(tmp_path / "batch")), FIXTURES, *captures)
+    assert dict(singly.dtypes) == dict(at_once.dtypes)
+    for stored in (singly, at_once):
+        assert_rows(
+            stored.select("id", "scouting", "`scouting.foot`", "`scouting.build`", "`scouting.build.cm`"),
+            [(1, None, "left", None, 180), (2, "none", None, None, None), (3, None, None, 3, None)],
+        )
+
+
+def test_a_replay_into_the_live_store_displaces_no_good_rows(spark, store):
+    captures = [capture("bootstrap", bootstrap({"id": league}), league=league) for league in (1, 2, 3)]
+    later = {1: {}, 3: {"elements": [{"id": 33}]}, 4: {"elements": [{"id": 44}]}}
+    captures += [capture("bootstrap", body, hour=9, league=league) for league, body in later.items()]
+    capture_snapshots(table(spark, "feed_payloads", captures), store.root, [PLAYERS])
+    replay_archive(store, store, [PLAYERS])
+    assert_rows(store.folders(PLAYERS.name).read().select("id"), [(1,), (2,), (3,), (44,)])
+    whole = capture("bootstrap", bootstrap({"id": 4}), league=4)
+    assert_rows(write(store, PLAYERS, whole).select("id"), [(1,), (2,), (3,), (4,)])
+
+
+def test_a_backfill_spares_other_leagues_and_a_capture_after_it_is_applied(spark, store):
+    payloads = table(spark, "feed_payloads", [capture("fixtures", [{"id": n}], league=n) for n in (1, 2)])
+    capture_snapshots(payloads, store.root, [FIXTURES])
+    backfill_store({"fixture_snapshots": table(spark, "fixture_snapshots", [{"id": 9}])}, store)
+    assert_rows(store.folders(FIXTURES.name).read().select("id"), [(2,), (9,)])
+    capture_snapshots(payloads, store.root, [FIXTURES])
+    assert_rows(store.folders(FIXTURES.name).read().select("id"), [(1,), (2,)])
+
+
+def test_only_new_responses_of_the_wanted_days_are_parsed_and_picks_find_their_run(spark, store, monkeypatch):
+    parsed = []
+
+    def noting(payloads):
+        parsed.extend(payloads.selectExpr("feed || ' ' || league_id").collect())
+        return check_payloads(payloads)
+
+    def run(captures, days=None):
+        parsed.clear()
+        capture_snapshots(table(spark, "feed_payloads", captures), store.root, days=days)
+        return sorted(row[0] for row in parsed)
+
+    monkeypatch.setattr(jobs, "check_payloads", noting)
+    calendars = [capture("bootstrap", bootstrap({}), day=n, league=n) for n in (1, 2)]
+    lineups = [capture("picks", {"picks": [{"element": n}]}, day=n, league=n, entry="9") for n in (1, 2)]
+    assert run(calendars, days=[day(1)]) == ["bootstrap 1"]
+    assert run(calendars[:1] + lineups) == ["picks 1", "picks 2"]
+    assert run(calendars + lineups) == ["bootstrap 2", "picks 2"]
+    assert run(calendars + lineups) == []
+    assert_rows(store.folders(PICKS.name).read().select("element", "event"), [(1, 3), (2, 3)])
