@@ -10,16 +10,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger.entities import roster_key
 from pitchledger.ingest.jobs import backfill_store, capture_snapshots, replay_archive
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.plans.refresh import daily_refresh
 from pitchledger.plans.warehouse import rebuild_warehouse
 from pitchledger.registry import all_queries
 from pitchledger.session import build_session
-from pitchledger.sources import filesystem
 from pitchledger.sources.catalog import Namespace
 from pitchledger.sources.landing import read_landed, read_response_files
-from pitchledger.sources.tables import SCHEMAS, read_table, stream_table
+from pitchledger.sources.tables import SCHEMAS, read_present, read_table, stream_table
 from pitchledger.streaming.captures import LivePicks, LivePlayers
 from pitchledger.streaming.players import LivePlayerState, LiveRosterAlerts, LiveTrends
 from pitchledger.streaming.transfers import LiveLedger, LiveTransferPeriods, LiveTransferSessions
@@ -46,8 +46,8 @@ ARGUMENTS = {
     "--format": {"choices": PAYLOAD_READERS, "default": "parquet", "help": "how the responses are stored"},
     "--root": {"required": True, "help": "root folder of the snapshot store"},
     "--target": {"required": True, "help": "root folder of the store to write"},
-    "--day": {"action": "append", "dest": "days", "help": "only this day; may be repeated"},
-    "--roster": {"required": True, "help": "CSV file with a header, or Parquet, of web_name and role"},
+    "--day": {"action": "append", "dest": "days", "help": "only this UTC day; may be repeated"},
+    "--roster": {"required": True, "help": "CSV file with a header, or Parquet, of role and web_name or player_id"},
     "--namespace": {"required": True, "help": "schema or catalog.schema to build in"},
     "--location": {"help": "folder for the namespace's tables; by default the catalog chooses"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which to check freshness; by default today"},
@@ -64,8 +64,9 @@ def _payloads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _roster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS["roster"])
-    return reader.csv(args.roster, header=True) if args.roster.endswith(".csv") else reader.parquet(args.roster)
+    roster = spark.read.load(args.roster, "csv" if args.roster.endswith(".csv") else "parquet", header=True)
+    key = "bigint(player_id) AS player_id" if roster_key(roster) == "player_id" else "web_name"
+    return roster.selectExpr(key, "role")
 
 
 def _stored_rows(store: SnapshotStore) -> DataFrame:
@@ -74,7 +75,7 @@ def _stored_rows(store: SnapshotStore) -> DataFrame:
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn landed responses into the raw archive and the daily tables."""
-    return _stored_rows(capture_snapshots(_payloads(spark, args), args.root))
+    return _stored_rows(capture_snapshots(_payloads(spark, args), args.root, days=args.days))
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -85,15 +86,14 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Capture, then rebuild: the whole daily run."""
-    namespace = Namespace(spark, args.namespace, args.location)
-    return daily_refresh(_payloads(spark, args), _roster(spark, args), args.root, namespace, args.as_of).objects()
+    roster, namespace = _roster(spark, args), Namespace(spark, args.namespace, args.location)
+    return daily_refresh(_payloads(spark, args), roster, args.root, namespace, args.as_of, args.days).objects()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill a store from the snapshot tables of earlier captures."""
-    store, present = SnapshotStore(spark, args.root), filesystem.child_names(spark, args.data)
-    snapshots = {name: read_table(spark, args.data, name) for name in SCHEMAS if f"{name}.parquet" in present}
-    backfill_store(snapshots, store)
+    store = SnapshotStore(spark, args.root)
+    backfill_store(read_present(spark, args.data, *SCHEMAS), store)
     return _stored_rows(store)
 
 
@@ -119,9 +119,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 WAREHOUSE_ARGUMENTS = ("--root", "--roster", "--namespace", "--location", "--as-of")
 COMMANDS = {
-    "capture": (_capture, ("--payloads", "--format", "--root")),
+    "capture": (_capture, ("--payloads", "--format", "--day", "--root")),
     "rebuild": (_rebuild, WAREHOUSE_ARGUMENTS),
-    "refresh": (_refresh, ("--payloads", "--format", *WAREHOUSE_ARGUMENTS)),
+    "refresh": (_refresh, ("--payloads", "--format", "--day", *WAREHOUSE_ARGUMENTS)),
     "backfill": (_backfill, ("--data", "--root")),
     "replay": (_replay, ("--root", "--target", "--day")),
     "stream": (_stream, ("table", "--data", "--target", "--every")),

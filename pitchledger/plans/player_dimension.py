@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,64 +13,73 @@ from pitchledger.runtime import checkpoint_and_measure
 from pitchledger.sources.folders import FolderTable
 
 ATTRIBUTES = ("web_name", "team", "element_type")
-VERSION_KEY = ("player_id", "version")
+# Sorts after every month.
 OPEN = "open"
-SCHEMA = (
+VERSION_SCHEMA = (
     "player_id bigint, version bigint, web_name string, team bigint, element_type bigint, valid_from date,"
-    " valid_to date, n_snapshots bigint, last_seen date, closed_in string"
+    " valid_to date, n_snapshots bigint, days array<date>"
 )
-VERSIONS = Series("player_id", "valid_from")
-
-
-def extend_versions(open_versions: DataFrame, players: DataFrame) -> DataFrame:
-    """Continue each player's open version with the snapshots dated after it, closing it where values change."""
-    days = player_days(players, *ATTRIBUTES).selectExpr(
-        "player_id",
-        "bigint(NULL) AS version",
-        *ATTRIBUTES,
-        "snapshot_date AS valid_from",
-        "1L AS n_snapshots",
-        "snapshot_date AS last_seen",
+
+
+def number_versions(days: DataFrame, key: Sequence[str], first: str = "1") -> DataFrame:
+    """Add to each day of a `key` its `version`, which starts at `first` and rises whenever an attribute changes."""
+    series, values = Series(", ".join(key)), f"struct({', '.join(ATTRIBUTES)})"
+    return (
+        days.withColumn("changed", F.expr(f"{values} IS DISTINCT FROM {series.previous(values)}"))
+        .withColumn("version", F.expr(f"{first} - 1 + {series.so_far('sum(int(changed))')}"))
+        .drop("changed")
     )
-    values = f"struct({', '.join(ATTRIBUTES)})"
-    covered_until = "max(if(version IS NULL, NULL, last_seen)) OVER (PARTITION BY player_id)"
-    step = f"coalesce(version, int({values} IS DISTINCT FROM {VERSIONS.previous(values)}))"
+
+
+def collapse_versions(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per version. It lists its `days`, so that a late day can split it without the daily history."""
     return (
-        open_versions.select(*days.columns)
-        .unionByName(days)
-        .withColumn("covered_until", F.expr(covered_until))
-        .where("version IS NOT NULL OR covered_until IS NULL OR valid_from > covered_until")
-        .withColumn("step", F.expr(step))
-        .withColumn("version", F.expr(VERSIONS.so_far("sum(step)")))
-        .groupBy(*VERSION_KEY, *ATTRIBUTES)
-        .agg(
-            F.expr("min(valid_from) AS valid_from"),
-            F.expr("sum(n_snapshots) AS n_snapshots"),
-            F.expr("max(last_seen) AS last_seen"),
-        )
-        .withColumn("valid_to", F.expr(VERSIONS.following("valid_from")))
-        .withColumn("closed_in", F.expr(f"coalesce(left(string(valid_to), 7), '{OPEN}')"))
+        numbered.groupBy(*key, "version", *ATTRIBUTES)
+        .agg(F.expr("sort_array(collect_list(snapshot_date)) AS days"))
+        .selectExpr("*", "days[0] AS valid_from", "bigint(size(days)) AS n_snapshots")
+        .withColumn("valid_to", F.expr(Series(", ".join(key), "version").following("valid_from")))
+    )
+
+
+def merge_versions(versions: DataFrame, players: DataFrame) -> DataFrame:
+    """The versions of the arriving `players`, from their snapshots and those stored `versions` that these can touch."""
+    arriving = player_days(players, *ATTRIBUTES)
+    stored = versions.join(players.selectExpr("id AS player_id").distinct(), "player_id", "left_semi").selectExpr(
+        "player_id", "explode(days) AS snapshot_date", *ATTRIBUTES, "version AS stored_as"
+    )
+    precedence = Series("player_id", "snapshot_date, stored_as NULLS LAST")
+    days = (
+        stored.unionByName(arriving, allowMissingColumns=True)
+        .withColumn("day_before", F.expr(precedence.previous("snapshot_date")))
+        .where("snapshot_date IS DISTINCT FROM day_before")
     )
+    numbered = number_versions(days, ["player_id"], "coalesce(min(stored_as) OVER (PARTITION BY player_id), 1)")
+    closed_in = F.expr(f"coalesce(left(string(valid_to), 7), '{OPEN}')")
+    return collapse_versions(numbered, ["player_id"]).withColumn("closed_in", closed_in)
 
 
 class PlayerDimension:
     """The dimension stored under `path`, partitioned by the month in which a version closed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = FolderTable(spark, path, SCHEMA, "closed_in")
+        self._table = FolderTable(spark, path, f"{VERSION_SCHEMA}, closed_in string", "closed_in")
 
-    def read(self) -> DataFrame:
+    def read(self, *, with_days: bool = False) -> DataFrame:
         """All versions. `valid_to` is exclusive, and null on a player's last version."""
-        return self._table.read().drop("last_seen", "closed_in")
+        versions = self._table.read().drop("closed_in")
+        return versions if with_days else versions.drop("days")
 
     def merge(self, players: DataFrame) -> None:
-        """Add later days. Days that a player's versions already span are ignored, so repeats change nothing.
+        """Add days that fall before, within or after the stored versions. A day that is stored already is ignored.
 
-        A late day inside that span needs the daily history again: use `rebuild` for it.
+        Versions that closed in a month before the earliest of these days are neither read nor rewritten.
         """
         self._table.recover()
-        versions, months = self._versions(self._table.read([OPEN]), players)
-        self._table.upsert(versions, VERSION_KEY, months)
+        (earliest,) = players.selectExpr("left(string(min(snapshot_date)), 7)").first()
+        if earliest:
+            reached = [month for month in self._table.stored_partitions() if month >= earliest]
+            versions, months = self._versions(self._table.read(reached), players)
+            self._table.upsert(versions, ["player_id"], {*reached, *months})
 
     def rebuild(self, players: DataFrame) -> None:
         """Replace the dimension by the one that the whole history `players` gives."""
@@ -77,5 +88,5 @@ class PlayerDimension:
         self._table.update({*months, *self._table.stored_partitions()}, lambda _: versions)
 
     @staticmethod
-    def _versions(open_versions: DataFrame, players: DataFrame) -> tuple[DataFrame, list[str]]:
-        return checkpoint_and_measure(extend_versions(open_versions, players), "collect_set(closed_in)")
+    def _versions(stored: DataFrame, players: DataFrame) -> tuple[DataFrame, list[str]]:
+        return checkpoint_and_measure(merge_versions(stored, players), "collect_set(closed_in)")

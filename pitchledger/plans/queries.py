@@ -6,30 +6,44 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.ingest.backfill import DAILY_TABLE_OF, read_daily_tables
+from pitchledger.ingest.backfill import DAILY_TABLE_OF, daily_tables, read_daily_tables
 from pitchledger.ingest.store import SnapshotStore
+from pitchledger.ingest.tables import TRANSFERS
+from pitchledger.operators.evolution import conform, union_all
 from pitchledger.operators.nested import flatten_structs, stringify_complex
 from pitchledger.operators.snapshots import newest_day, on_newest_day
 from pitchledger.plans import refresh, silver, warehouse
 from pitchledger.plans.player_dimension import PlayerDimension
+from pitchledger.plans.seasons import SeasonTables
+from pitchledger.quality.names import roster_ids
 from pitchledger.runtime import concurrently, no_rows, scratch_folder
 from pitchledger.sources.catalog import Namespace
-from pitchledger.sources.tables import SNAPSHOT_TABLES, read_payloads, read_table
+from pitchledger.sources.tables import SNAPSHOT_TABLES, blank_table, read_payloads, read_present, read_table
 
 LEAGUE_SNAPSHOTS = ("player_snapshots", "team_snapshots", "gameweek_snapshots", "fixture_snapshots")
+PLAYER_SOURCES = ("player_snapshots", "team_snapshots", "element_types")
+ROSTER_PAGE_COLUMNS = (
+    "view_name string, role string, player_id bigint, web_name string, team_short string, position string,"
+    " price_m double, ownership_pct double, ownership_chg_1d double, ownership_chg_3d double,"
+    " ownership_chg_7d double, net_transfers_event bigint"
+)
 MOVER_HEADLINES = (
     "snapshot_date date, web_name string, price_m double, ownership_pct double, ownership_chg_1d double,"
     " ownership_chg_3d double, ownership_chg_7d double, net_transfers_event bigint, transfer_pressure double"
 )
 
 
+def _or_blank(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_present(spark, data_dir, name).get(name) or blank_table(spark, name)
+
+
 def _silver_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = read_daily_tables(spark, data_dir, "player_snapshots", "team_snapshots", "element_types")
+    daily = daily_tables({name: _or_blank(spark, data_dir, name) for name in PLAYER_SOURCES})
     return silver.silver_players(daily["player_daily"])
 
 
 def _silver_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.silver_transfers(read_daily_tables(spark, data_dir, "transfer_snapshots")["my_transfers"])
+    return silver.silver_transfers(TRANSFERS.with_units(_or_blank(spark, data_dir, "transfer_snapshots")))
 
 
 def _stored(spark: SparkSession, tables: dict[str, DataFrame]) -> Namespace:
@@ -47,7 +61,8 @@ def _published(spark: SparkSession, view: str, *sources: DataFrame) -> DataFrame
 
 def _rebuilt(spark: SparkSession, data_dir: str, snapshots: tuple[str, ...]) -> DataFrame:
     daily = read_daily_tables(spark, data_dir, *snapshots, "element_types")
-    return warehouse.rebuild_warehouse(daily, read_table(spark, data_dir, "roster"), Namespace.scratch(spark)).objects()
+    roster = read_present(spark, data_dir, "roster").get("roster")
+    return warehouse.rebuild_warehouse(daily, roster, Namespace.scratch(spark)).objects()
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +117,12 @@ def silver_my_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish today's trends and transfer pressure of the players who are not on the roster."""
-    return _published(spark, "gold_movers", _silver_players(spark, data_dir), read_table(spark, data_dir, "roster"))
+    return _published(spark, "gold_movers", _silver_players(spark, data_dir), _or_blank(spark, data_dir, "roster"))
 
 
 def gold_my_squad_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rostered players' newest snapshot with their role and all trends."""
-    roster = read_table(spark, data_dir, "roster")
+    roster = _or_blank(spark, data_dir, "roster")
     return _published(spark, "gold_my_squad_latest", _silver_players(spark, data_dir), roster)
 
 
@@ -118,10 +133,22 @@ def gold_value_vs_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_my_transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every captured transfer with player names and prices, newest gameweek first."""
-    players = read_table(spark, data_dir, "player_snapshots").select("id", "web_name")
+    players = _or_blank(spark, data_dir, "player_snapshots").select("id", "web_name")
     return _published(spark, "gold_my_transfer_log", _silver_transfers(spark, data_dir), players)
 
 
+def roster_by_player_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with the roster's names turned into ids, and show the squad and movers pages free of namesakes."""
+    roster = roster_ids(_or_blank(spark, data_dir, "player_snapshots"), _or_blank(spark, data_dir, "roster"))
+    daily = read_daily_tables(spark, data_dir, *PLAYER_SOURCES)
+    report = warehouse.rebuild_warehouse(daily, roster, Namespace.scratch(spark))
+    pages = (
+        conform(report.namespace.read(view).selectExpr("*", f"'{view}' AS view_name"), ROSTER_PAGE_COLUMNS)
+        for view in report.built.intersection(["gold_my_squad_latest", "gold_movers"])
+    )
+    return union_all([no_rows(spark, ROSTER_PAGE_COLUMNS), *pages])
+
+
 def player_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the versioned player dimension from the history, then merge the newest day as a daily run does."""
     players = read_table(spark, data_dir, "player_snapshots")
@@ -129,3 +156,11 @@ def player_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension.rebuild(players.where(players.snapshot_date < newest_day(players).scalar()))
     dimension.merge(on_newest_day(players))
     return dimension.read()
+
+
+def season_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store trends and player versions season by season, so that a reused id inherits nothing."""
+    seasons = SeasonTables(spark, scratch_folder(spark, "seasons"))
+    players = read_table(spark, data_dir, "season_player_snapshots")
+    seasons.load(players, read_table(spark, data_dir, "season_gameweek_snapshots"))
+    return seasons.read()

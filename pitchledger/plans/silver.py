@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from pitchledger.functions.market import points_per_million
 from pitchledger.functions.parsing import as_instant
-from pitchledger.operators.ordering import top_per_group
-from pitchledger.operators.trends import add_trends, trend_columns
+from pitchledger.operators.trends import Series, add_trends, trend_columns
 
 # The player columns that analysts work with, in the order in which they are shown.
 PLAYER_BASE_COLUMNS = (
@@ -55,10 +54,15 @@ def silver_players(bronze_players: DataFrame) -> DataFrame:
     """One row per player and day, with ownership and price trends over the player's whole history.
 
     Records without an id are dropped. If captures disagree about a player on one day, the smallest league
-    and then its last record wins.
+    and then its last record wins. That choice and the trends share one shuffle and one sort.
     """
     precedence = "league_id, record_no DESC" if "record_no" in bronze_players.columns else "league_id"
-    daily = top_per_group(bronze_players.where("id IS NOT NULL"), ["id", "snapshot_date"], precedence, 1)
+    day_before = Series("id", f"snapshot_date, {precedence}").previous("snapshot_date")
+    daily = (
+        bronze_players.where("id IS NOT NULL")
+        .selectExpr("*", f"{day_before} AS _day_before")
+        .where("snapshot_date IS DISTINCT FROM _day_before")
+    )
     return add_trends(project_player_columns(daily)).selectExpr(
         "*", f"{points_per_million('total_points', 'price_m')} AS points_per_million"
     )

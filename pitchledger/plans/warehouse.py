@@ -12,6 +12,7 @@ from itertools import compress
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitchledger.entities import roster_key
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import DAILY_TABLES
 from pitchledger.operators.evolution import union_all
@@ -112,14 +113,25 @@ def build_silver_tables(namespace: Namespace) -> list[str]:
 
 
 def publish_view(name: str, namespace: Namespace) -> bool:
-    """Create or replace the gold view `name`, unless one of the tables that it reads is missing."""
+    """Create or replace the gold view `name`, unless one of the tables that it reads is missing.
+
+    The roster is matched by `player_id` if it has that column, and by name otherwise.
+    """
     query, sources = GOLD_VIEWS[name]
     if not all(map(namespace.has, sources)):
         return False
-    namespace.replace_view(name, query(*map(namespace.qualified, sources)))
+    matching = {"match_on": roster_key(namespace.read(ROSTER))} if ROSTER in sources else {}
+    namespace.replace_view(name, query(*map(namespace.qualified, sources), **matching))
     return True
 
 
+def _load_roster(namespace: Namespace, roster: DataFrame | None) -> list[str]:
+    if roster is None:
+        return []
+    namespace.replace_table(ROSTER, roster)
+    return [ROSTER]
+
+
 def _report_freshness(namespace: Namespace, as_of: date) -> Row | None:
     if not namespace.has(BRONZE_PLAYERS):
         logger.warning("There are no player snapshots yet.")
@@ -131,23 +143,27 @@ def _report_freshness(namespace: Namespace, as_of: date) -> Row | None:
 
 
 def rebuild_warehouse(
-    daily: Mapping[str, DataFrame] | SnapshotStore, roster: DataFrame, namespace: Namespace, as_of: date | None = None
+    daily: Mapping[str, DataFrame] | SnapshotStore,
+    roster: DataFrame | None,
+    namespace: Namespace,
+    as_of: date | None = None,
 ) -> LoadReport:
     """Rebuild every table and view that the daily tables, given by name or as a store, allow, and skip the rest.
 
-    Everything is replaced from the full history, so the job can simply be run again after a stop. It reports
-    whether the newest snapshot is fresh on `as_of`, by default the current UTC day.
+    The `roster` has a `role` and either a `web_name` or a `player_id`. A table without input keeps its rows; all
+    else is replaced from the full history, so the job can simply be run again after a stop. It reports whether
+    the newest snapshot is fresh on `as_of`, by default the current UTC day.
     """
     built = load_bronze_tables(daily, namespace)
-    silver, _, freshness = concurrently(
+    silver, squad, freshness = concurrently(
         namespace.spark,
         (
             partial(build_silver_tables, namespace),
-            partial(namespace.replace_table, ROSTER, roster),
+            partial(_load_roster, namespace, roster),
             partial(_report_freshness, namespace, as_of or datetime.now(UTC).date()),
         ),
     )
-    built += [*silver, ROSTER, *(name for name in GOLD_VIEWS if publish_view(name, namespace))]
+    built += [*silver, *squad, *(name for name in GOLD_VIEWS if publish_view(name, namespace))]
     for name in ALL_OBJECTS:
         if name not in built:
             logger.info("Skipped %s: its input is missing.", name)

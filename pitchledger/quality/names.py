@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.operators.joins import lookup, tiled_join
+from pitchledger.operators.joins import lookup
 from pitchledger.operators.ordering import number_rows
 from pitchledger.operators.snapshots import on_newest_day
 
@@ -15,11 +15,18 @@ def name_directory(players: DataFrame) -> DataFrame:
     return number_rows(players.select("web_name").distinct(), ["web_name"], "sort_rank")
 
 
+def roster_ids(players: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each roster row's `role` and `player_id`: the smallest id that ever had exactly its name, or null."""
+    named = players.join(roster, "web_name", "left_semi").groupBy("web_name").agg(F.expr("min(id) AS player_id"))
+    return roster.join(named, "web_name", "left").select("player_id", "role")
+
+
 def _nearest_names(typed: DataFrame, names: DataFrame) -> DataFrame:
     """The closest of `names` to each of the few `typed` names. Each task searches its share of `names`."""
-    tiles = str(names.sparkSession.sparkContext.defaultParallelism)
     return (
-        tiled_join(typed, names.selectExpr("web_name AS suggestion"), [], tiles, "suggestion")
+        names.selectExpr("web_name AS suggestion")
+        .withColumn("typed", typed.selectExpr("collect_list(web_name)").scalar())
+        .selectExpr("suggestion", "explode(typed) AS web_name")
         .groupBy("web_name")
         .agg(F.expr("min(struct(bigint(levenshtein(web_name, suggestion)) AS distance, suggestion)) AS nearest"))
         .select("web_name", "nearest.suggestion", "nearest.distance")

@@ -10,6 +10,9 @@ from pitchledger.functions.parsing import literal, quoted
 from pitchledger.runtime import scratch_folder
 from pitchledger.sources.folders import clustered
 
+# Formats that are only files, without a transaction log.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 
 class Namespace:
     """A `schema` or `catalog.schema`, created on demand at `location` or in the default warehouse."""
@@ -19,7 +22,10 @@ class Namespace:
         self.name = ".".join(map(quoted, name.split(".")))
         placed = "" if location is None else f" LOCATION {literal(location)}"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name}{placed}")
-        self.location = spark.catalog.getDatabase(self.name).locationUri
+        database = spark.catalog.getDatabase(self.name)
+        self.location = database.locationUri
+        self._format = spark.conf.get("spark.sql.sources.default")
+        self._plain_files = database.catalog == "spark_catalog" and self._format in FILE_FORMATS
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
@@ -39,18 +45,30 @@ class Namespace:
         return self.spark.table(self.qualified(name))
 
     def replace_table(self, name: str, rows: DataFrame, *, grouped: bool = False) -> None:
-        """Create the table or replace its data and schema. Tables with a `snapshot_date` are partitioned by it.
+        """Create the table or replace its data and schema. The old table stays readable meanwhile, and on failure.
 
-        Rows that come `grouped` by day already are written without a shuffle. The path is explicit so that
-        files left by a stopped run cannot block the next one.
+        The format is the session's default. Tables with a `snapshot_date` are partitioned by it, without a shuffle
+        if the rows come `grouped` by day already.
         """
-        if "snapshot_date" in rows.columns:
-            writer = (rows if grouped else clustered(rows, "snapshot_date")).write.partitionBy("snapshot_date")
-        else:
-            writer = rows.write
-        writer.options(path=f"{self.location}/{name}", partitionOverwriteMode="static")
-        writer.saveAsTable(self.qualified(name), format="parquet", mode="overwrite")
+        by_day = "snapshot_date" in rows.columns
+        rows = clustered(rows, "snapshot_date") if by_day and not grouped else rows
+        writer = rows.write.format(self._format).mode("overwrite")
+        writer = writer.partitionBy("snapshot_date") if by_day else writer
+        if not self._plain_files:
+            writer.saveAsTable(self.qualified(name))
+            return
+        # Plain files cannot be replaced atomically, so they are written elsewhere and only the name is switched.
+        staged = self.qualified(f"{name}_staged")
+        writer.options(path=self._idle_folder(name), partitionOverwriteMode="static").saveAsTable(staged)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
 
     def replace_view(self, name: str, query: str) -> None:
         """Create or replace a view, which is evaluated whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def _idle_folder(self, name: str) -> str:
+        """The one of a table's two folders that the catalog does not point to."""
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect() if self.has(name) else []
+        first_in_use = any(fact[0] == "Location" and fact[1].endswith("/a") for fact in facts)
+        return f"{self.location}/{name}/{'b' if first_in_use else 'a'}"

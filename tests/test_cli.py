@@ -27,10 +27,14 @@ def test_the_daily_run_from_response_files_and_a_typed_roster(spark, tmp_path, c
     (tmp_path / "roster.csv").write_text("web_name,role\nÁvila,XI\n", encoding="utf-8")
 
     inputs = f"--payloads {tmp_path}/responses --format responses --roster {tmp_path}/roster.csv"
-    main(f"refresh {inputs} --root {tmp_path}/store --namespace from_command_line".split())
+    main(f"refresh {inputs} --root {tmp_path}/store --namespace from_command_line --day 2024-01-01".split())
     assert "gold_movers" in capsys.readouterr().out
     assert_rows(spark.table("from_command_line.gold_movers").select("web_name"), [("Berg",)])
 
+    (tmp_path / "ids.csv").write_text("role,player_id\nXI,2\n")
+    main(f"rebuild --roster {tmp_path}/ids.csv --root {tmp_path}/store --namespace from_command_line".split())
+    assert_rows(spark.table("from_command_line.gold_my_squad_latest").select("role", "web_name"), [("XI", "Berg")])
+
     main(f"replay --root {tmp_path}/store --target {tmp_path}/replayed --day 2024-01-01".split())
     assert spark.read.parquet(f"{tmp_path}/replayed/player_daily").count() == 2
 

@@ -7,10 +7,13 @@ import re
 import pytest
 
 from pitchledger.analytics import queries
+from pitchledger.ingest.backfill import read_daily_tables
 from pitchledger.ingest.captures import check_payloads, daily_captures
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.snapshots import latest_capture
 from pitchledger.plans import queries as warehouse_queries
+from pitchledger.plans.silver import silver_players
+from pitchledger.runtime import checkpoint
 from pitchledger.sources.tables import read_table
 from tests.support import final_plan, settings
 
@@ -53,6 +56,12 @@ def test_trends_read_four_columns_and_sort_once(spark, data_dir):
     assert plan.count("Sort [") == 1
 
 
+def test_silver_players_are_shuffled_and_sorted_once(spark, odd_dir):
+    bronze = checkpoint(read_daily_tables(spark, odd_dir, "player_snapshots")["player_daily"])
+    plan = final_plan(silver_players(bronze))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_top_movers_are_cut_to_size_before_their_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(queries.daily_top_movers(spark, data_dir)))
 

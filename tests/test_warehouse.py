@@ -5,12 +5,12 @@ import logging
 import pytest
 
 from pitchledger.ingest.backfill import daily_tables
-from pitchledger.plans import gold
+from pitchledger.plans import gold, queries
 from pitchledger.plans.refresh import daily_refresh
 from pitchledger.plans.silver import silver_players
 from pitchledger.plans.warehouse import load_bronze_tables, rebuild_warehouse
 from pitchledger.sources.catalog import Namespace
-from tests.support import assert_rows, bootstrap, capture, day, frame, table
+from tests.support import add_file, assert_rows, bootstrap, capture, day, frame, table
 
 FIELDS = "day id web_name now_cost selected_by_percent transfers_in_event transfers_out_event total_points minutes"
 PLAYERS = [
@@ -132,3 +132,39 @@ def test_a_daily_run_builds_on_earlier_days_and_can_be_repeated(spark, tmp_path)
     for captures, expected in [(first, (1.0, None)), (second, (3.0, 2.0)), (second, (3.0, 2.0))]:
         daily_refresh(table(spark, "feed_payloads", captures), roster, str(tmp_path), namespace)
         assert_rows(namespace.read("gold_movers").select("ownership_pct", "ownership_chg_1d"), [expected])
+
+
+def test_a_failed_rebuild_leaves_tables_and_views_as_they_were(spark, warehouse):
+    players = daily(spark, PLAYERS[:1])["player_daily"].selectExpr("*", "raise_error('disk full') AS fault")
+    with pytest.raises(Exception, match="disk full"):
+        rebuild_warehouse({"player_daily": players}, None, warehouse)
+    assert warehouse.read("bronze_player_daily").count() == len(PLAYERS)
+    assert warehouse.read("gold_my_transfer_log").count() == 5
+
+
+def test_a_reader_can_finish_while_its_table_is_replaced(spark):
+    namespace = Namespace.scratch(spark)
+    namespace.replace_table("numbers", spark.range(1))
+    for size in (2, 3):
+        files = namespace.read("numbers").inputFiles()
+        namespace.replace_table("numbers", spark.range(size))
+        assert (spark.read.parquet(*files).count(), namespace.read("numbers").count()) == (size - 1, size)
+
+
+def test_players_alone_are_loaded_without_teams_fixtures_or_transfers(spark, tmp_path):
+    add_file(tmp_path, "player_snapshots", PLAYERS)
+    add_file(tmp_path, "roster", ROSTER)
+    built = {"bronze_player_daily": 7, "silver_player_daily": 7, "gold_my_squad": 3}
+    built |= {"gold_movers": 2, "gold_my_squad_latest": 2, "gold_value_vs_ownership": 2}
+    for job in (queries.rebuild_warehouse, queries.rebuild_without_entries):
+        assert_rows(job(spark, str(tmp_path)).select("object_name", "n_rows").dropna(), built.items())
+    for stage, n_columns in ((queries.silver_my_transfers, 8), (queries.gold_my_transfer_log, 6)):
+        assert stage(spark, str(tmp_path)).toArrow().shape == (0, n_columns)
+
+
+def test_transfers_alone_are_loaded_without_players_or_a_roster(spark, tmp_path):
+    add_file(tmp_path, "transfer_snapshots", TRANSFERS)
+    built = [("bronze_my_transfers", "table", 4), ("silver_my_transfers", "table", 4)]
+    assert_rows(queries.rebuild_warehouse(spark, str(tmp_path)), built)
+    assert_rows(queries.rebuild_without_entries(spark, str(tmp_path)).select("state"), [("skipped",)] * 15)
+    assert_rows(queries.gold_my_transfer_log(spark, str(tmp_path)).select("sold", "bought"), [(None, None)] * 4)
