@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.analytics import (
     budget,
+    careers,
     fixtures,
     lineups,
     market,
@@ -49,6 +50,16 @@ def availability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.availability_spells(read_table(spark, data_dir, "player_snapshots"))
 
 
+def player_match_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's minutes, points and expected goals per match, recovered from season-to-date totals."""
+    return careers.match_log(*read_tables(spark, data_dir, "player_snapshots", "fixture_snapshots"))
+
+
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person across seasons despite new ids, with the opening price against the last season's price and points."""
+    return careers.careers(*read_tables(spark, data_dir, "season_player_snapshots", "season_gameweek_snapshots"))
+
+
 def set_piece_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who gained, lost or moved in the order of takers of penalties, corners and free kicks."""
     return players.set_piece_changes(read_table(spark, data_dir, "player_snapshots"))

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.entities import AVAILABLE, STARTING_SLOTS, current_picks, current_squads, newest_players, player_days
+from pitchledger.entities import (
+    AVAILABLE,
+    STARTING_SLOTS,
+    current_picks,
+    current_squads,
+    newest_players,
+    player_days,
+    roster_key,
+)
 from pitchledger.functions.market import COMPARED_DECIMALS, in_millions
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.ordering import top_per_group
@@ -20,18 +28,34 @@ def _measured_squads(picks: DataFrame) -> tuple[DataFrame, int]:
 
 
 def roster_daily_summary(players: DataFrame, roster: DataFrame) -> DataFrame:
-    """The worth, points, ownership and absences of the rostered players, per day and role."""
-    rostered = players.join(roster, "web_name", "left_semi")
-    days = player_days(rostered, "web_name", "now_cost", "total_points", "ownership_pct", "status")
+    """The worth, points, ownership and absences of a roster of names or ids, per day and role.
+
+    A place is a distinct roster row. It counts only on days when exactly one player fits it; otherwise it is
+    reported as ambiguous or unmatched.
+    """
+    key, figures = roster_key(roster), ("now_cost", "total_points", "ownership_pct", "status")
+    rostered = players.withColumn("player_id", F.col("id")).join(roster, key, "left_semi")
+    fitting = (
+        player_days(rostered, "web_name", *figures)
+        .groupBy("snapshot_date", key)
+        .agg(F.expr("count(*) AS n_fitting"), F.expr(f"if(count(*) = 1, first(({', '.join(figures)})), NULL) AS one"))
+    )
+    places = roster.selectExpr(f"collect_set(({key}, role))").scalar()
     return (
-        lookup(days, roster.distinct(), "web_name", "inner")
+        players.select("snapshot_date")
+        .distinct()
+        .withColumn("places", places)
+        .selectExpr("snapshot_date", "inline(places)")
+        .join(fitting, ["snapshot_date", key], "left")
         .groupBy("snapshot_date", "role")
         .agg(
-            F.expr("count(*) AS n_players"),
-            F.expr(f"count_if(status != '{AVAILABLE}') AS n_unavailable"),
-            F.expr(f"{in_millions('sum(now_cost)')} AS worth_m"),
-            F.expr("sum(total_points) AS total_points"),
-            F.expr("avg(ownership_pct) AS avg_ownership_pct"),
+            F.expr("count(one) AS n_players"),
+            F.expr("count_if(n_fitting > 1) AS n_ambiguous"),
+            F.expr("count_if(n_fitting IS NULL) AS n_unmatched"),
+            F.expr(f"count_if(one.status != '{AVAILABLE}') AS n_unavailable"),
+            F.expr(f"{in_millions('sum(one.now_cost)')} AS worth_m"),
+            F.expr("sum(one.total_points) AS total_points"),
+            F.expr("avg(one.ownership_pct) AS avg_ownership_pct"),
         )
     )
 
@@ -73,29 +97,32 @@ def top_movers(picks: DataFrame, players: DataFrame, limit: int = 5) -> DataFram
     )
 
 
-def _shortlists(market: DataFrame, budgets: DataFrame, length: int) -> DataFrame:
-    """For each `element_type` and `budget`, the best `length` available players that cost no more.
+def _shortlists(market: DataFrame, budgets: DataFrame, length: int, dearest: int) -> DataFrame:
+    """For each `element_type` and `budget` up to `dearest`, the best `length` available players that cost no more.
 
-    A position's price ladder is climbed once, carrying the best so far. It has one rung per distinct amount
-    of money with at most `length` players on it, however many players and entries there are.
+    The prices below `budget + 1` fall into one aligned range per binary 1 of that number. Every such range keeps
+    its best players, so a budget merges a few short lists, however many prices and budgets there are.
     """
-    available = market.where(f"status = '{AVAILABLE}'")
-    offers = top_per_group(available, ["element_type", "now_cost"], "form DESC, player_id", length).selectExpr(
-        "element_type", "now_cost AS budget", "struct(-form AS lack_of_form, now_cost, player_id, form) AS offer"
+
+    def in_ranges(rows: DataFrame, amount: str, digit: int) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"explode(sequence(0, {min(dearest.bit_length(), 62)})) AS level")
+            .where(f"getbit({amount}, level) = {digit}")
+            .selectExpr("*", f"shiftright({amount}, level + 1) AS higher_digits")
+        )
+
+    price_range = ["element_type", "level", "higher_digits"]
+    offers = in_ranges(market.where(f"status = '{AVAILABLE}'"), "now_cost", 0)
+    best = (
+        top_per_group(offers, price_range, "form DESC, now_cost, player_id", length)
+        .groupBy(*price_range)
+        .agg(F.expr("collect_list(struct(-form AS lack_of_form, now_cost, player_id, form)) AS offers"))
     )
-    ladders = (
-        offers.unionByName(budgets, allowMissingColumns=True)
+    return (
+        lookup(in_ranges(budgets.where("budget > 0"), "budget + 1", 1), best, price_range, "inner")
         .groupBy("element_type", "budget")
-        .agg(F.expr("collect_list(offer) AS offers"))
-        .groupBy("element_type")
-        .agg(F.expr("sort_array(collect_list(struct(budget, offers))) AS rungs"))
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list(offers))), 1, {length}) AS offers"))
     )
-    nothing = """CAST(array() AS array<struct<budget bigint,
-        offers array<struct<lack_of_form double, now_cost bigint, player_id bigint, form double>>>>)"""
-    cheaper = "coalesce(try_element_at(climbed, -1).offers, array())"
-    best = f"slice(sort_array(concat({cheaper}, rung.offers)), 1, {length})"
-    climb = f"(climbed, rung) -> array_append(climbed, struct(rung.budget, {best} AS offers))"
-    return ladders.selectExpr("element_type", f"inline_outer(aggregate(rungs, {nothing}, {climb}))")
 
 
 def affordable_replacements(picks: DataFrame, history: DataFrame, players: DataFrame) -> DataFrame:
@@ -104,11 +131,13 @@ def affordable_replacements(picks: DataFrame, history: DataFrame, players: DataF
     market = newest_players(players, "element_type", "now_cost", "form", "status").where(
         "element_type IS NOT NULL AND now_cost > 0 AND form IS NOT NULL"
     )
+    market, dearest = checkpoint_and_measure(market, "coalesce(max(now_cost), 0)")
     banks = history.groupBy("entry_id").agg(F.expr("max_by(bank, struct(snapshot_date, event)) AS bank"))
     owned = squads.join(banks, "entry_id", "left").selectExpr("*", "explode(squad) AS player_id")
-    members = lookup(owned, market, "player_id", "inner").withColumn("budget", F.expr("now_cost + coalesce(bank, 0)"))
+    budget = F.expr(f"now_cost + least(coalesce(bank, 0), {dearest} - now_cost)")
+    members = lookup(owned, market, "player_id", "inner").withColumn("budget", budget)
     # A member never outdoes itself, so a list as long as a squad cannot be all owned and all better.
-    shortlists = _shortlists(market, members.select("element_type", "budget").distinct(), largest)
+    shortlists = _shortlists(market, members.select("element_type", "budget").distinct(), largest, dearest)
     return (
         lookup(members, shortlists, ["element_type", "budget"])
         .withColumn("best", F.expr("get(filter(offers, offer -> NOT array_contains(squad, offer.player_id)), 0)"))
