@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 from pitchledger.plans.player_dimension import PlayerDimension
+from pitchledger.plans.seasons import SeasonTables
 from pitchledger.plans.trend_table import TrendTable
-from tests.support import assert_rows, data_files, day, table
+from tests.support import assert_rows, data_files, day, iso, table
 
 
 def priced(spark, *days):
@@ -72,3 +73,32 @@ def test_merging_later_days_extends_and_closes_versions(spark, tmp_path):
 
     dimension.rebuild(named(spark, {1: "Cole", 2: "Cole"}))
     assert_rows(dimension.read().select("version", "valid_to", "n_snapshots"), [(1, None, 2)])
+
+
+def test_late_days_split_extend_and_renumber_versions(spark, tmp_path):
+    dimension = PlayerDimension(spark, str(tmp_path))
+    dimension.rebuild(named(spark, {5: "A", 10: "B", 70: "B", 100: "C"}))
+    january = data_files(tmp_path / "closed_in=2024-01")
+    for names in [{40: "X"}, {40: "ignored", 90: "C"}]:
+        dimension.merge(named(spark, names))
+    assert data_files(tmp_path / "closed_in=2024-01") == january != {}
+
+    dimension.merge(named(spark, {1: None}))
+    spans = [(None, 1, 1), ("A", 5, 1), ("B", 10, 1), ("X", 40, 1), ("B", 70, 1), ("C", 90, 2)]
+    assert_rows(
+        dimension.read().select("version", "web_name", "valid_from", "n_snapshots"),
+        [(version, name, day(start), size) for version, (name, start, size) in enumerate(spans, 1)],
+    )
+
+
+def test_a_new_season_inherits_nothing_and_leaves_earlier_ones_alone(spark, tmp_path):
+    calendar = [{"id": 1, "day": number, "deadline_time": iso(number + 9)} for number in (200, 560)]
+    gameweeks, seasons = table(spark, "gameweek_snapshots", calendar), SeasonTables(spark, str(tmp_path))
+    seasons.load(priced(spark, 199, 200, 559), gameweeks)
+    before = data_files(tmp_path)
+    seasons.load(priced(spark, 560), gameweeks)
+    assert before.items() < data_files(tmp_path).items()
+    assert_rows(
+        seasons.read().where("player_id = 1").select("season", "price_chg_1d", "version", "valid_from"),
+        [(None, None, 1, day(199)), (2024, None, 1, day(200)), (2024, 35.9, 1, day(200)), (2025, None, 1, day(560))],
+    )
