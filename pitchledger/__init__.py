@@ -1,3 +1,3 @@
 """A queryable history of a fantasy-football game, built on Spark from daily captures of its feeds."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
