@@ -70,8 +70,9 @@ def pack_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def unpack_runs(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that `pack_runs` was given."""
-    sizes = pc.binary_length(packed).to_numpy() // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype), offsets_of(sizes)
+    offsets = offsets_of(pc.binary_length(packed).to_numpy() // np.dtype(dtype).itemsize)
+    end_to_end = pa.chunked_array(packed).combine_chunks().buffers()[2]
+    return np.frombuffer(end_to_end, dtype, offsets[-1]), offsets
 
 
 def list_of_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -4,69 +4,76 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
-from pitchledger.llm.batches import offsets_of, pack_runs, run_indices, small_batches, split_words, unpack_runs
+from pitchledger.llm.batches import (
+    list_of_runs,
+    offsets_of,
+    pack_runs,
+    run_indices,
+    small_batches,
+    split_words,
+    unpack_runs,
+)
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1 << 20
-WORDS_PER_CALL = 500
+MAX_REMEMBERED_BYTES = 64 << 20
+WORDS_PER_CALL = 64
+WORD_END = "\n"
 
 
 class TextEncoder:
     """Encodes whole texts, with any tokenizer."""
 
-    def __init__(self, definition: str) -> None:
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_file: str | Path) -> None:
+        self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts."""
-        each = [self._ids(text or "") for text in texts.to_pylist()]
+        each = [
+            np.fromiter(self._tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids, TOKEN_ID)
+            for text in texts.to_pylist()
+        ]
         return np.concatenate(each), offsets_of([len(ids) for ids in each])
 
 
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once. It gives the same ids much faster, if the tokenizer drops white space."""
 
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._word_end = self._tokenizer.token_to_id("\n")
-        self._remembered: dict[str, bytes] = {}
+    def __init__(self, tokenizer_file: str | Path) -> None:
+        super().__init__(tokenizer_file)
+        self._tokenizer.add_tokens([AddedToken(WORD_END, normalized=False)])
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def _encode_words(self, words: tuple[str, ...]) -> np.ndarray:
-        ids = self._ids("\n".join(words) + "\n")
-        ends = np.flatnonzero(ids == self._word_end)
-        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
-        return pack_runs(np.delete(ids, ends), offsets).to_numpy(zero_copy_only=False)
+    def _learn(self, words: pa.Array) -> None:
+        calls = list_of_runs(words, np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words)))
+        ids, _ = super().encode(pc.binary_join_element_wise(pc.binary_join(calls, WORD_END), "", WORD_END))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(WORD_END))
+        word_ids = pack_runs(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        self._words = pa.concat_arrays([self._words, words])
+        self._word_ids = pa.concat_arrays([self._word_ids, word_ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.array(list(map(self._remembered.get, vocabulary)), object)
-        new = np.flatnonzero(np.equal(encoded, None))
-        fresh = chain.from_iterable(map(self._encode_words, batched(vocabulary[new], WORDS_PER_CALL)))
-        encoded[new] = np.fromiter(fresh, object, len(new))
-        self._remembered.update(zip(vocabulary[new], encoded[new]))
-
-        ids, offsets = unpack_runs(pa.array(encoded, pa.binary()), TOKEN_ID)
-        sizes = np.diff(offsets)[words.codes]
-        return ids[run_indices(offsets[words.codes], sizes)], offsets_of(sizes)[words.offsets]
+        # The words that were met first are mostly the frequent ones.
+        while self._words.nbytes + self._word_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._words, self._word_ids = self._words[: len(self._words) // 2], self._word_ids[: len(self._words) // 2]
+        words = split_words(texts.cast(pa.string()))
+        recurring = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._learn(words.vocabulary.take(new))
+        ids, offsets = unpack_runs(self._word_ids.take(places).take(words.codes), TOKEN_ID)
+        return ids, offsets[words.offsets]
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -95,13 +102,15 @@ def tokenize_pieces(
     function is called. A null or empty text is just `end_id`, repeated rows are each encoded, other columns are
     ignored, and no rows give no pieces.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps a broadcast value, so what the encoder remembers serves the worker's later tasks too.
+    encoder = (WordEncoder if drops_white_space else TextEncoder)(tokenizer_file)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in small_batches(batches, "text"):
-            encoder = encoder or (WordEncoder if drops_white_space else TextEncoder)(definition)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = shared.value.encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets_of(np.diff(offsets) + 1), capacity)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
