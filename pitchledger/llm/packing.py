@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pitchledger.llm.patterns import Pattern, plan_patterns
 from pitchledger.runtime import checkpoint
 
-LANES_PER_PARTITION = 4
 SLOT_COLUMNS = ("length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -39,32 +38,36 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     A `length` that is null or not between 1 and `capacity` raises ValueError. Other columns are carried along
     whatever they hold, except that these two are replaced. Repeated rows are each placed, pieces of equal length
-    are interchangeable, and no pieces give no rows. Each length is numbered in many lanes, so a common one is
-    shared among all tasks.
+    are interchangeable, and no pieces give no rows. Every task numbers its own pieces, so no length is ever
+    gathered in one place.
     """
-    spark = pieces.sparkSession
-    lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = checkpoint(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial")
-        )
-    ).withColumn("lane", F.pmod(F.xxhash64("serial"), F.lit(lanes)))
-    counts = checkpoint(stored.groupBy("length", "lane").count())
+        pieces.drop("sequence_id", "offset")
+        .select(F.struct("*").alias("row"), "length")
+        .sortWithinPartitions("length")
+        .selectExpr("*", "spark_partition_id() AS lane", "monotonically_increasing_id() AS serial")
+    )
+    runs = checkpoint(
+        stored.groupBy("length", "lane")
+        .agg(F.expr("count(*) AS count"), F.expr("min(serial) AS first_serial"))
+        .selectExpr("*", "sum(count) OVER (PARTITION BY length ORDER BY lane) - count - first_serial AS shift")
+    )
 
     histogram = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    for length, count in counts.groupBy(valid_length).sum("count").collect():
+    for length, count in runs.groupBy(valid_length).sum("count").collect():
         if length is None:
             raise ValueError(f"{count} pieces do not have a length between 1 and {capacity}.")
         histogram[length] = count
-    slots = spark.createDataFrame(slot_table(plan_patterns(histogram)))
+    slots = pieces.sparkSession.createDataFrame(slot_table(plan_patterns(histogram)))
 
-    before = counts.selectExpr("length", "lane", "sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS ahead")
+    # Full pieces hold much of the payload but form only one run per task, so joining them apart needs no shuffle.
+    is_full = F.col("length") == capacity
+    full = stored.where(is_full).join(checkpoint(runs.where(is_full)), ["length", "lane"])
     return (
-        stored.join(before, ["length", "lane"])
-        .withColumn("rank", F.expr("ahead + row_number() OVER (PARTITION BY length, lane ORDER BY serial) - 1"))
+        full.unionByName(stored.where(~is_full).join(runs, ["length", "lane"]))
         .join(F.broadcast(slots), "length")
-        .withColumn("place", F.expr("rank - first_rank"))
+        .withColumn("place", F.expr("serial + shift - first_rank"))
         .where("0 <= place AND place < n_pieces")
         .selectExpr(
             "row.*",
