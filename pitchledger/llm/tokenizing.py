@@ -31,8 +31,8 @@ WORD_END = "\n"
 class TextEncoder:
     """Encodes whole texts, with any tokenizer."""
 
-    def __init__(self, tokenizer_file: str | Path) -> None:
-        self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
@@ -48,8 +48,8 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once. It gives the same ids much faster, if the tokenizer drops white space."""
 
-    def __init__(self, tokenizer_file: str | Path) -> None:
-        super().__init__(tokenizer_file)
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
         self._tokenizer.add_tokens([AddedToken(WORD_END, normalized=False)])
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
@@ -102,15 +102,17 @@ def tokenize_pieces(
     function is called. A null or empty text is just `end_id`, repeated rows are each encoded, other columns are
     ignored, and no rows give no pieces.
     """
-    # A Python worker keeps a broadcast value, so what the encoder remembers serves the worker's later tasks too.
-    encoder = (WordEncoder if drops_white_space else TextEncoder)(tokenizer_file)
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast value, so an encoder put there serves the worker's later tasks too.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in small_batches(batches, "text"):
-            ids, offsets = shared.value.encode(batch["text"])
+            if not per_worker.value:
+                per_worker.value["encoder"] = (WordEncoder if drops_white_space else TextEncoder)(definition)
+            ids, offsets = per_worker.value["encoder"].encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets_of(np.diff(offsets) + 1), capacity)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
