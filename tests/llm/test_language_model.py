@@ -58,7 +58,7 @@ def test_training_counts_every_symbol_and_learns_their_order():
     assert chain.log10_likelihoods(symbols, offsets)[0] > 0.02 * len(symbols) * math.log10(0.5)
 
 
-@pytest.mark.parametrize(("max_listed", "long_text"), [(0, ""), (50, LONG_TEXT), (10**6, "")], ids=["none", "few", "all"])
+@pytest.mark.parametrize(("max_listed", "long_text"), [(0, ""), (50, LONG_TEXT), (10**6, "")], ids=["0", "50", "all"])
 def test_one_state_is_the_unigram_model_however_many_counts_are_joined(spark, max_listed, long_text):
     chance = random.Random(9)
     rows = [*ODD_TEXTS, *(prose(chance, 40) for _ in range(60)), long_text]

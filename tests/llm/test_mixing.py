@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -24,9 +25,9 @@ def test_excess_is_reshared_until_no_target_is_above_its_ceiling(spark):
 
 
 def test_the_boundary_bucket_is_refined_down_to_single_draws(spark):
-    rows = [(source, 10, draw) for source in "ab" for draw in (1, 2, 3, 1 << 59)]
+    sized = frame(spark, "source string, size bigint, draw bigint", product("ab", [10], [1, 2, 3, 1 << 59]))
     budgets = frame(spark, "source string, budget double", [("a", 14.0), ("b", 26.0)])
-    assert_rows(draw_thresholds(frame(spark, "source string, size long, draw long", rows), budgets), [("a", 2), ("b", 4)])
+    assert_rows(draw_thresholds(sized, budgets), [("a", 2), ("b", 4)])
 
 
 def test_sources_reach_their_targets_with_odd_rows_and_a_hot_source(spark):

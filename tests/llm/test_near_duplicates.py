@@ -59,7 +59,8 @@ def test_the_corpus_equals_brute_force(spark, data_dir):
 
 
 def test_odd_texts_and_pairs_on_either_side_of_the_threshold(spark):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, LONG_TEXT, LONG_TEXT[:-100_000], LONG_TEXT[:500_000], "a b c d", "a b c", "A\tb  c"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, LONG_TEXT, LONG_TEXT[:-100_000], LONG_TEXT[:500_000]]
+    texts += ["a b c d", "a b c", "A\tb  c"]
     for pair in range(200):
         words = [f"{pair}.{place}" for place in range(104)]
         texts += [" ".join(words), " ".join(words[: 89 - pair % 2])]

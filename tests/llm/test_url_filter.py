@@ -9,7 +9,11 @@ from pitchledger.llm.url_filter import SiteRule, canonical_url, judge_urls
 from tests.llm.corpus import PYTHON_OPERATORS, with_clashes
 from tests.support import assert_rows, final_plan, frame
 
-RULES = [SiteRule("allow", "org"), SiteRule("block", "example.org", "/es/"), SiteRule("allow", "a.example.org", "/es/1")]
+RULES = [
+    SiteRule("allow", "org"),
+    SiteRule("block", "example.org", "/es/"),
+    SiteRule("allow", "a.example.org", "/es/1"),
+]
 
 
 def pages(spark, urls):
