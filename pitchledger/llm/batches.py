@@ -45,9 +45,9 @@ def byte_ranges(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_ranges(pc.binary_length(values).fill_null(0).to_numpy(), limit)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold a bounded amount of `column`."""
-    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column]))
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about `limit` bytes of `column`."""
+    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column], limit))
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchledger.llm.batches import small_batches
+from pitchledger.llm.batches import SLICE_BYTES, small_batches
 from pitchledger.llm.bloom import BloomFilter
 from pitchledger.operators.joins import lookup
 from pitchledger.runtime import checkpoint, checkpoint_and_measure
@@ -26,12 +26,16 @@ def key_columns() -> list[Column]:
 
 
 def map_column(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]], schema: str
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]],
+    schema: str,
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Replace a string or binary `column` by the columns that `compute` makes of it, a bounded amount at a time."""
+    """Replace a string or binary `column` by the columns that `compute` makes of it, about `limit` bytes at a time."""
 
     def computed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, column):
+        for batch in small_batches(batches, column, limit):
             others = {name: batch[name] for name in batch.schema.names if name != column}
             yield pa.record_batch(others | compute(batch[column]))
 

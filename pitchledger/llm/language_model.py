@@ -37,7 +37,9 @@ from pitchledger.runtime import checkpoint
 END_TOKEN = "\n"
 SYMBOL = np.dtype("<u2")
 RARE = 0
-WARM_UP_TEXTS = 1000
+# The recursions hold several numbers per state for every symbol, so they take fewer bytes at a time than texts do.
+SYMBOL_SLICE_BYTES = 1 << 19
+WARM_UP_WINDOWS = 1000
 WARM_UP_STEPS = 15
 ENCODED_COLUMNS = (
     "symbols binary, n_tokens bigint, n_known bigint, n_rare bigint, log_counts double, rare_log_counts double,"
@@ -119,7 +121,7 @@ def _corpus_counts(sequences: DataFrame, chain: Chain) -> np.ndarray:
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros_like(np.vstack(chain))
-        for batch in small_batches(batches, "symbols"):
+        for batch in small_batches(batches, "symbols", SYMBOL_SLICE_BYTES):
             counts += chain.expected_counts(*unpack_runs(batch["symbols"], SYMBOL))
         used = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([used, *counts[used].T.astype(np.float32)], names=["event", *states])
@@ -131,13 +133,16 @@ def _corpus_counts(sequences: DataFrame, chain: Chain) -> np.ndarray:
 
 
 def _train(sequences: DataFrame, lexicon: Lexicon, n_states: int, passes: int, seed: int) -> Chain:
-    """Baum-Welch over all `sequences`. Cheap steps on a bounded sample first pull the random states apart."""
+    """Baum-Welch over all `sequences`. A bounded sample only serves to pull the random initial states apart."""
     occurrences, kinds = lexicon.symbol_totals()
     chain = random_chain(occurrences + kinds, n_states, seed)
-    windows = sequences.select(F.substring("symbols", 1, TRAINING_WINDOW * SYMBOL.itemsize).alias("symbols"))
-    sample = unpack_runs(hash_sample(windows, WARM_UP_TEXTS, "symbols").toArrow()["symbols"], SYMBOL)
+    size = TRAINING_WINDOW * SYMBOL.itemsize
+    windows = sequences.selectExpr(
+        f"explode(transform(sequence(1, length(symbols), {size}), at -> substring(symbols, at, {size}))) AS symbols"
+    )
+    symbols, offsets = unpack_runs(hash_sample(windows, WARM_UP_WINDOWS, "symbols").toArrow()["symbols"], SYMBOL)
     for _ in range(WARM_UP_STEPS):
-        chain = maximise(chain.expected_counts(*sample), kinds * len(sample[0]) / (lexicon.n_tokens + 1) + 1e-9)
+        chain = maximise(chain.expected_counts(symbols, offsets), kinds * (len(symbols) + 1) / (lexicon.n_tokens + 1))
     for _ in range(passes):
         chain = maximise(_corpus_counts(sequences, chain), kinds)
     return chain
@@ -179,7 +184,7 @@ def score_likelihood(
     log_total = math.log10(lexicon.n_tokens + lexicon.n_distinct + 1)
     log_rare_total = math.log10(sum(lexicon.symbol_totals())[RARE])
     return (
-        map_column(encoded.drop("unlisted"), "symbols", likelihoods, "of_symbols double")
+        map_column(encoded.drop("unlisted"), "symbols", likelihoods, "of_symbols double", SYMBOL_SLICE_BYTES)
         .join(joined_sums, "serial", "left")
         .fillna(0, ["more_known", "more_log_counts"])
         .selectExpr(
