@@ -62,10 +62,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(slot_table(plan_patterns(histogram)))
 
     # Full pieces hold much of the payload but form only one run per task, so joining them apart needs no shuffle.
+    # The other runs grow with the data, and are never broadcast.
     is_full = F.col("length") == capacity
     full = stored.where(is_full).join(checkpoint(runs.where(is_full)), ["length", "lane"])
+    shorter = stored.where(~is_full).join(runs.hint("shuffle_hash"), ["length", "lane"])
     return (
-        full.unionByName(stored.where(~is_full).join(runs, ["length", "lane"]))
+        full.unionByName(shorter)
         .join(F.broadcast(slots), "length")
         .withColumn("place", F.expr("serial + shift - first_rank"))
         .where("0 <= place AND place < n_pieces")
