@@ -47,7 +47,9 @@ def byte_ranges(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `limit` bytes of `column`."""
-    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in byte_ranges(batch[column], limit))
+        pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.llm.batches import list_of_runs, offsets_of, sorted_groups
-from pitchledger.llm.documents import map_column
+from pitchledger.llm.documents import checkpoint_frugally, map_column
 from pitchledger.llm.shingles import first_reachable, shingle_sets, similar_sets
 from pitchledger.operators.graphs import connected_components
 from pitchledger.operators.joins import lookup
@@ -109,7 +109,7 @@ def exact_components(members: DataFrame, threshold: float, width: int, chunk_siz
     )
     chunked = dealt.selectExpr("*", "pmod(xxhash64(set_id), coalesce(chunks, 1)) AS chunk", "0 AS anchor_bit")
     tiled = chunked.unionByName(anchors).withColumn("tile", F.xxhash64("cluster", "chunk"))
-    placed = checkpoint(_tile_components(tiled, threshold, width))
+    placed = checkpoint_frugally(_tile_components(tiled, threshold, width))
     if not n_divided:
         return placed.select("set_id", "component")
 

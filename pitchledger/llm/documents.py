@@ -18,6 +18,7 @@ from pitchledger.runtime import checkpoint, checkpoint_and_measure
 
 # What identifies a document even where ids are null or used twice.
 KEY = ["doc_id", "text_hash"]
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def key_columns() -> list[Column]:
@@ -42,6 +43,20 @@ def map_column(
     return rows.mapInArrow(computed, StructType([*rows.drop(column).schema, *StructType.fromDDL(schema)]))
 
 
+def checkpoint_frugally(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for rows that Python computes from texts.
+
+    Every batch is buffered several times outside the heap on its way to Python, so they are kept small meanwhile.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(ARROW_BATCH_SETTING)
+    settings.set(ARROW_BATCH_SETTING, 2 * SLICE_BYTES)
+    try:
+        return checkpoint(rows)
+    finally:
+        settings.set(ARROW_BATCH_SETTING, before)
+
+
 def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """At most `size` rows, chosen by the hash of `key` and so the same in every run."""
     draw = F.shiftrightunsigned(F.xxhash64(*key), 11) / 2.0**53

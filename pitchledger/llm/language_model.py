@@ -29,10 +29,9 @@ from pitchledger.llm.batches import (
     split_words,
     unpack_runs,
 )
-from pitchledger.llm.documents import hash_sample, map_column
+from pitchledger.llm.documents import checkpoint_frugally, hash_sample, map_column
 from pitchledger.llm.hidden_markov import TRAINING_WINDOW, Chain, maximise, random_chain
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import checkpoint
 
 END_TOKEN = "\n"
 SYMBOL = np.dtype("<u2")
@@ -163,10 +162,10 @@ def score_likelihood(
     """
     rows = docs.select("doc_id", (~is_training.eqNullSafe(True)).alias("held_out"), "text")
     tallies = rows.where("NOT held_out").select("text").mapInArrow(_count_tokens, "token bigint, n bigint")
-    counts = checkpoint(tallies.groupBy("token").agg(F.expr("sum(n) AS n")))
+    counts = checkpoint_frugally(tallies.groupBy("token").agg(F.expr("sum(n) AS n")))
     lexicon = _lexicon(counts, max_listed)
     # The recursions advance a batch of texts in step, which is fastest if they are about equally long.
-    encoded = checkpoint(
+    encoded = checkpoint_frugally(
         map_column(rows, "text", lexicon.encode, ENCODED_COLUMNS)
         .sortWithinPartitions("n_tokens")
         .withColumn("serial", F.monotonically_increasing_id())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchledger.llm.bloom import BloomFilter
 from pitchledger.llm.chosen_path import candidate_links
 from pitchledger.llm.confirmation import exact_components
-from pitchledger.llm.documents import KEY, key_columns, map_column, without
+from pitchledger.llm.documents import KEY, checkpoint_frugally, key_columns, map_column, without
 from pitchledger.llm.shingles import sketch_texts
 from pitchledger.operators.graphs import connected_components
 from pitchledger.operators.joins import lookup
@@ -45,7 +45,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `KEY`, `n_shingles` and the `leader` of its group."""
     texts = docs.select(*key_columns(), "text")
     sketch = partial(sketch_texts, width=similarity.width, seed=similarity.seed)
-    rows = checkpoint(map_column(texts, "text", sketch, "n_shingles bigint, fingerprint binary, sketch binary"))
+    rows = checkpoint_frugally(
+        map_column(texts, "text", sketch, "n_shingles bigint, fingerprint binary, sketch binary")
+    )
     sets = checkpoint(
         rows.where("n_shingles > 0")
         .groupBy("fingerprint")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.llm.documents import checkpoint_frugally
 from pitchledger.llm.patterns import Pattern, plan_patterns
 from pitchledger.runtime import checkpoint
 
@@ -41,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     are interchangeable, and no pieces give no rows. Every task numbers its own pieces, so no length is ever
     gathered in one place.
     """
-    stored = checkpoint(
+    stored = checkpoint_frugally(
         pieces.drop("sequence_id", "offset")
         .select(F.struct("*").alias("row"), "length")
         .sortWithinPartitions("length")

@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.llm.batches import list_of_runs
-from pitchledger.llm.documents import KEY, hash_sample, key_columns, map_column, sample_labels, with_texts, without
+from pitchledger.llm.documents import (
+    KEY,
+    checkpoint_frugally,
+    hash_sample,
+    key_columns,
+    map_column,
+    sample_labels,
+    with_texts,
+    without,
+)
 from pitchledger.llm.style_features import style_features
 from pitchledger.runtime import checkpoint
 
@@ -97,7 +106,7 @@ def quantile_cut(strengths: np.ndarray, counts: np.ndarray, share: float) -> flo
 
 def _ranked(docs: DataFrame, ranker: Ranker, reject_share: float | None) -> DataFrame:
     rows = docs.select(*key_columns(), "text")
-    ranked = checkpoint(
+    ranked = checkpoint_frugally(
         map_column(rows, "text", lambda texts: {"strength": ranker.strengths(texts)}, "strength double")
     )
     histogram = ranked.groupBy("strength").count().toArrow().sort_by("strength")

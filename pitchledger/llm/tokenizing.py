@@ -23,7 +23,7 @@ from pitchledger.llm.batches import (
 )
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 64
 WORD_END = "\n"
 
