@@ -32,8 +32,11 @@ REQUIRED_BOOTSTRAP_ARRAYS = ("$.teams", "$.element_types", "$.elements")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add the UTC `snapshot_date` and the parsed `document`, which is null unless the payload is valid JSON."""
-    # JSON allows a repeated member name; the last value counts.
+    """Add the UTC `snapshot_date` and the parsed `document`, which is null unless the payload is valid JSON.
+
+    JSON allows a repeated member name; the last value counts. Spark accepts that only under a session setting, which
+    it reads when the plan runs. So `spark.sql.variant.allowDuplicateKeys` stays on after this call.
+    """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Exploding a one-item list keeps later filters from each repeating the parse.
     document = f"explode(array({parse_document('payload')})) AS document"

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import checkpoint, checkpoint_and_measure
+from pitchledger.runtime import checkpoint, checkpoint_and_measure, keeping_only_result
 
 STEPS_PER_CHECKPOINT = 5
 
 
-def find_roots(parents: DataFrame) -> DataFrame:
-    """The `root` of each `node` of a forest and the `hops` to it. A root has a null `parent`.
-
-    Every step lets a node jump to where its ancestor has got to, so a path of n nodes takes log2(n) steps.
-    """
+def _jump_to_roots(parents: DataFrame) -> DataFrame:
+    """Every step lets a node jump to where its ancestor has got to, so a path of n nodes takes log2(n) steps."""
     state = parents.selectExpr(
         "node", "coalesce(parent, node) AS root", "bigint(parent IS NOT NULL) AS hops", "parent IS NULL AS arrived"
     )
@@ -30,6 +27,12 @@ def find_roots(parents: DataFrame) -> DataFrame:
         state = state.where("arrived").unionByName(jumped)
 
 
+@keeping_only_result
+def find_roots(parents: DataFrame, /) -> DataFrame:
+    """The `root` of each `node` of a forest and the `hops` to it. A root has a null `parent`."""
+    return _jump_to_roots(parents)
+
+
 def _smallest_reached_downhill(edges: DataFrame) -> DataFrame:
     """The `component` that each `node` ends at by stepping to its smallest neighbour while that is smaller."""
     parents = (
@@ -37,10 +40,11 @@ def _smallest_reached_downhill(edges: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.expr("min(neighbour) FILTER (WHERE neighbour < node) AS parent"))
     )
-    return find_roots(parents).selectExpr("node", "root AS component")
+    return _jump_to_roots(parents).selectExpr("node", "root AS component")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+@keeping_only_result
+def connected_components(edges: DataFrame, /) -> DataFrame:
     """The smallest node, as `component`, that each `node` of the undirected edges (`a`, `b`) is connected to.
 
     Nodes merge into their smallest neighbours until no edge is left. The number of nodes at least halves
@@ -72,7 +76,8 @@ def _with_hub(shares: DataFrame, nodes: DataFrame, n_nodes: int, damping: float)
     return to_nodes.unionByName(to_hub, allowMissingColumns=True)
 
 
-def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
+@keeping_only_result
+def page_rank(links: DataFrame, /, steps: int, damping: float) -> DataFrame:
     """Weighted PageRank over distinct links (`source`, `target`, `weight`), after exactly `steps` updates.
 
     Returns each `node` with `weight_in`, `weight_out` and `score`. The steps between two checkpoints form one

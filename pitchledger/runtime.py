@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,14 +55,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+def _saved_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, where the result outlives any executor.
 
     Unlike `DataFrame.checkpoint`, a table is compressed, can be read by column, and tells the planner its size.
     """
-    path = scratch_folder(rows.sparkSession, "checkpoint")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _saved_at(scratch_folder(rows.sparkSession, "checkpoint"), rows)
+
+
+def keeping_only_result(loop: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator that checkpoints as it goes: its result is saved, and the steps towards it are freed."""
+
+    @wraps(loop)
+    def run(rows: DataFrame, /, *args: Any, **kwargs: Any) -> DataFrame:
+        path = scratch_folder(rows.sparkSession, "checkpoint")
+        with scratch_scope(rows.sparkSession):
+            return _saved_at(path, loop(rows, *args, **kwargs))
+
+    return run
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:

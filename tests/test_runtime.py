@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from pitchledger.operators.graphs import connected_components, find_roots, page_rank
 from pitchledger.runtime import SHARED_FOLDER_SETTING, checkpoint, concurrently, scratch_scope, shared_folder
 
 
@@ -26,6 +27,25 @@ def test_a_scratch_scope_removes_its_own_checkpoints_and_no_others(spark):
     assert exists(outside) and not exists(inside)
 
 
+@pytest.mark.parametrize(
+    ("loop", "columns"),
+    [
+        (connected_components, ["id AS a", "(id + 1) % 9 AS b"]),
+        (find_roots, ["id AS node", "nullif(id - 1, -1) AS parent"]),
+        (partial(page_rank, steps=5, damping=0.85), ["id AS source", "(id + 1) % 9 AS target", "1L AS weight"]),
+    ],
+)
+def test_a_finished_loop_leaves_only_its_input_and_its_result(spark, loop, columns):
+    def folder_of(saved):
+        return Path(urlparse(saved.inputFiles()[0]).path).parent
+
+    with scratch_scope(spark):
+        given = checkpoint(spark.range(9).selectExpr(*columns))
+        result = loop(given)
+        assert set(folder_of(given).parent.iterdir()) == {folder_of(given), folder_of(result)}
+        assert given.count() == result.count() == 9
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
