@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.llm.bloom import BloomFilter
 from pitchledger.llm.quantile_sketch import quantiles, sketch
 from pitchledger.llm.text import WORD, bind, or_empty, words
 from pitchledger.operators.joins import lookup
@@ -129,8 +130,7 @@ def fit_fences(measured: DataFrame, spreads: float, min_documents: int) -> DataF
     )
 
 
-def _judged(measured: DataFrame, spreads: float, min_documents: int) -> DataFrame:
-    fences = checkpoint(fit_fences(measured, spreads, min_documents))
+def _judged(measured: DataFrame, fences: DataFrame) -> DataFrame:
     outliers = (F.when(signal.is_outside(F.col("fences")[name]), name) for name, signal in SIGNALS.items())
     return (
         lookup(measured, fences, ["lang", "source"])
@@ -149,10 +149,21 @@ def rule_verdicts(docs: DataFrame, spreads: float = 4.0, min_documents: int = 50
     Null and empty texts have no words and fail the base rules. A null language or source is a group of its own.
     Repeated rows are each counted and judged, other columns are ignored, and no rows give no verdicts.
     """
-    return _judged(checkpoint(_measured(docs, F.col("doc_id"))), spreads, min_documents)
+    measured = checkpoint(_measured(docs, F.col("doc_id")))
+    return _judged(measured, checkpoint(fit_fences(measured, spreads, min_documents)))
 
 
 def keep_rule_abiding(docs: DataFrame, spreads: float = 4.0, min_documents: int = 50) -> DataFrame:
-    """The rows that `rule_verdicts` keeps, with all their columns. Texts are read twice instead of being shuffled."""
-    judged = _judged(_measured(docs, F.struct("*").alias("document")), spreads, min_documents)
-    return judged.where("kept").select("document.*")
+    """The rows that `rule_verdicts` keeps, with all their columns.
+
+    No text is shuffled to meet its verdict. A Bloom filter of the rejected texts clears nearly all others, and
+    the rows that it cannot clear are measured and judged again where they lie.
+    """
+    text_hash = F.xxhash64("text").alias("text_hash")
+    measured = checkpoint(_measured(docs, text_hash))
+    fences = checkpoint(fit_fences(measured, spreads, min_documents))
+    rejected = BloomFilter(_judged(measured, fences).where("NOT kept"), "text_hash")
+    keyed = docs.select(F.struct("*").alias("document"), "lang", "source", "text", text_hash)
+    suspects, cleared = rejected.split(keyed, "text_hash")
+    acquitted = _judged(_measured(suspects, F.col("document")), fences).where("kept")
+    return cleared.select("document.*").union(acquitted.select("document.*"))

@@ -56,6 +56,15 @@ def test_thresholds_follow_the_source_and_small_sources_borrow_their_language(sp
     assert "Exchange hashpartitioning" not in plan and not PYTHON_OPERATORS.search(plan)
 
 
+def test_one_text_can_be_kept_in_one_source_and_rejected_in_another(spark):
+    chance = random.Random(5)
+    rows = [{"text": prose(chance, 100).replace(" ", "| "), "source": "tables"} for _ in range(60)]
+    rows += [prose(chance, 100) for _ in range(60)]
+    rows += [rows[0] | {"doc_id": 0}, rows[0] | {"doc_id": 0, "source": "web"}, None, ""]
+    kept = keep_rule_abiding(documents(spark, rows)).select("doc_id", "source")
+    assert_rows(kept, [(doc_id, "tables" if doc_id < 60 else "web") for doc_id in [0, *range(120)]])
+
+
 def test_merged_sketches_keep_their_error_bound(spark):
     values = np.concatenate([np.zeros(300), np.random.default_rng(0).lognormal(0, 3, 2000)])
     rows = frame(spark, "whole int, part int, x double", [(0, n % 7, x) for n, x in enumerate([*values, None])])
@@ -69,3 +78,4 @@ def test_merged_sketches_keep_their_error_bound(spark):
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_nothing_is_kept_without_usable_documents(spark, texts):
     assert [row.kept for row in rule_verdicts(documents(spark, texts)).collect()] == [False] * len(texts)
+    assert keep_rule_abiding(documents(spark, texts)).collect() == []
