@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-NUMBER_PATTERN = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 INSTANT_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 SECONDS_PER_DAY = 86_400
 
@@ -18,9 +17,16 @@ def literal(text: str) -> str:
 
 
 def as_number(text: str) -> str:
-    """The finite number that `text` holds, else null. A plain cast would also accept `NaN` and `2f`."""
-    number = f"try_cast({text} AS double)"
-    return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs({number}) < double('inf') THEN {number} END"
+    """The finite number that `text` holds, else null. A plain cast would also accept `NaN` and `2f`.
+
+    Matching a pattern costs several times as much as the cast, so the cast itself is made strict. It allows one
+    type suffix, and with `d` appended nothing else may follow the digits. That leaves leading control characters
+    and hexadecimal to rule out beforehand, and overflow, where zero times the number is NaN.
+    """
+    bare = f"trim({text})"
+    is_decimal = f"{bare} >= '+' AND {bare} < ':' AND NOT contains({bare}, 'x') AND NOT contains({bare}, 'X')"
+    number = f"try_cast(concat(if({is_decimal}, {bare}, NULL), 'd') AS double)"
+    return f"nanvl({number} + 0D * {number}, NULL)"
 
 
 def as_boolean(text: str) -> str:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pitchledger.functions.parsing import literal, quoted
-from pitchledger.runtime import scratch_folder
+from pitchledger.runtime import scratch_folder, small_tasks
 from pitchledger.sources.folders import clustered
 
 # Formats that are only files, without a transaction log.
@@ -55,11 +55,11 @@ class Namespace:
         writer = rows.write.format(self._format).mode("overwrite")
         writer = writer.partitionBy("snapshot_date") if by_day else writer
         if not self._plain_files:
-            writer.saveAsTable(self.qualified(name))
+            self._save(writer, self.qualified(name))
             return
         # Plain files cannot be replaced atomically, so they are written elsewhere and only the name is switched.
         staged = self.qualified(f"{name}_staged")
-        writer.options(path=self._idle_folder(name), partitionOverwriteMode="static").saveAsTable(staged)
+        self._save(writer.options(path=self._idle_folder(name), partitionOverwriteMode="static"), staged)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
 
@@ -67,6 +67,10 @@ class Namespace:
         """Create or replace a view, which is evaluated whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def _save(self, writer: DataFrameWriter, table: str) -> None:
+        with small_tasks(self.spark):
+            writer.saveAsTable(table)
+
     def _idle_folder(self, name: str) -> str:
         """The one of a table's two folders that the catalog does not point to."""
         facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect() if self.has(name) else []

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchledger.runtime import SMALL_TASK_BYTES
 from pitchledger.session import build_session
 from pitchledger.sources.tables import SCHEMAS
 from tests.odd_tables import write_odd_tables
@@ -58,3 +59,10 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     for name in SCHEMAS:
         add_file(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Task sizes at which a few kilobytes count as a large table."""
+    for name in SMALL_TASK_BYTES:
+        monkeypatch.setitem(SMALL_TASK_BYTES, name, 8 << 10)

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import UTC, date, datetime
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +36,21 @@ def test_numbers_agree_with_python(spark, texts):
     assert_reads(spark, as_number("text"), {text: number(text) for text in texts})
 
 
+def test_every_short_text_is_a_number_exactly_if_it_has_that_form(spark):
+    form = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    texts = ["".join(letters) for size in range(5) for letters in product("1.E+- d\t", repeat=size)]
+    cases = {text: float(text) if form.fullmatch(text) else None for text in texts}
+    bad = ["0x1p3", "-0X1.8P1", "+NaN", "-Infinity", "-inf", "-1e999", "9" * 400, "1F", "\x001", "1\x00", "1٤"]
+    assert_reads(spark, as_number("text"), cases | dict.fromkeys(bad))
+    assert_reads(spark, f"string({as_number('text')})", {"-0": "-0.0", "0": "0.0", "1.7e308": "1.7E308"})
+
+
+def test_number_text_is_parsed_once_and_matches_no_pattern(spark, capsys):
+    spark.range(1).selectExpr(as_number("string(id)")).explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count("Double.valueOf") == 1 and "Pattern" not in code
+
+
 def test_an_instant_needs_a_real_date_and_an_offset(spark):
     good = {
         "2024-02-29T23:30:00Z": datetime(2024, 2, 29, 23, 30, tzinfo=UTC),
