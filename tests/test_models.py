@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchledger.models import forecasts, queries
+from pitchledger.models import forecasts, queries, recommendations
 from pitchledger.models.learning import classify, regress
 from pitchledger.models.recommendations import recommend
 from pitchledger.models.styles import STYLE_FEATURES, style_clusters
@@ -174,3 +174,13 @@ def test_recommendations_are_those_of_all_rules(spark):
         expected += [(entry, place, offer[2]) for place, offer in enumerate(ranked[:3], 1)]
     holdings = [(entry, player) for entry, basket in baskets.items() for player in basket]
     assert_rows(recommend(frame(spark, "entry_id string, element bigint", holdings), limit=3), expected)
+
+
+def test_more_pairs_are_shared_among_more_tasks_with_the_same_offers(spark, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    holdings = spark.range(100 * tasks).selectExpr("string(id DIV 5) AS entry_id", "id % 47 AS element")
+    expected = rows_of(recommend(holdings))
+    monkeypatch.setattr(recommendations, "PAIRS_PER_TASK", 100 * (5 + 10))
+    offers = recommend(holdings)
+    assert len(offers.inputFiles()) == tasks
+    assert_rows(offers, expected)
