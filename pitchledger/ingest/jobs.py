@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.documents import array_length
 from pitchledger.ingest.backfill import daily_tables
-from pitchledger.ingest.captures import CAPTURE_SCOPE, bootstrap_runs, check_payloads, daily_captures, on_days
+from pitchledger.ingest.captures import (
+    CAPTURE_SCOPE,
+    bootstrap_runs,
+    check_payloads,
+    daily_captures,
+    in_portions,
+    on_days,
+)
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import DAILY_TABLES, GAMEWEEKS, PLAYERS, TEAMS, DailyTable
 from pitchledger.operators.nested import flatten_structs
@@ -48,7 +55,7 @@ def capture_snapshots(
     if new is None:
         return store
     kept_verbatim = F.expr("if(feed = 'bootstrap' OR status = 'malformed', payload, NULL)")
-    with cached(check_payloads(new).withColumn("payload", kept_verbatim)) as checked:
+    with cached(check_payloads(in_portions(new)).withColumn("payload", kept_verbatim)) as checked:
         runs = bootstrap_runs(checked).unionByName(store.handled_runs()).distinct()
         outputs = (
             partial(write_tables, checked, store, tables, runs.where("event IS NOT NULL")),

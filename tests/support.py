@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import random
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -166,3 +168,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def run_in_small_portions(spark: SparkSession, query: Callable, data_dir: Path, feed: str) -> tuple[list[tuple], int]:
+    """Run `query` over one file of responses, and check that no cached partition holds a core's whole share of them.
+
+    Returns the result and the number of responses. They are made up for the test, each with one long record.
+    """
+    share, cores, largest = 12, spark.sparkContext.defaultParallelism, []
+    records = [{"id": league, "news": random.Random(league).randbytes(1000).hex()} for league in range(share * cores)]
+    bodies = (bootstrap(record) if feed == "bootstrap" else [record] for record in records)
+    add_file(data_dir, "feed_payloads", [capture(feed, body, league=league) for league, body in enumerate(bodies)])
+    for name in ("roster", "player_snapshots"):
+        add_file(data_dir, name, [])
+    frames = type(spark.range(0))
+    unpersist = frames.unpersist
+
+    def measure_and_unpersist(rows: DataFrame) -> None:
+        sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+        largest.append(max((size for _, size in sizes), default=0))
+        unpersist(rows)
+
+    with (
+        patch.object(frames, "unpersist", measure_and_unpersist),
+        patch("pitchledger.ingest.captures.MAX_TASK_TEXT_BYTES", 22 << 10),
+        settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}),
+    ):
+        result = rows_of(query(spark, str(data_dir)))
+    assert 0 < max(largest) < share
+    return result, len(records)

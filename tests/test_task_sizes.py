@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from pitchledger.registry import all_queries
 from pitchledger.runtime import SMALL_TASK_BYTES, small_tasks
 from pitchledger.sources.catalog import Namespace
-from tests.support import settings
+from tests.support import day, run_in_small_portions, settings
 
+QUERIES = all_queries()
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
@@ -35,3 +37,8 @@ def test_a_large_day_of_a_catalog_table_is_written_by_many_tasks(spark, tiny_tas
     namespace = Namespace.scratch(spark)
     namespace.replace_table("picks", one_large_day(spark))
     assert_written_in_parts(namespace.read("picks"))
+
+
+def test_a_capture_holds_responses_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_in_small_portions(spark, QUERIES["capture_daily_snapshots"], tmp_path, "fixtures")
+    assert rows == [("fixtures", day(1), n_responses)]
