@@ -42,3 +42,8 @@ def test_a_large_day_of_a_catalog_table_is_written_by_many_tasks(spark, tiny_tas
 def test_a_capture_holds_responses_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_in_small_portions(spark, QUERIES["capture_daily_snapshots"], tmp_path, "fixtures")
     assert rows == [("fixtures", day(1), n_responses)]
+
+
+def test_a_daily_run_without_players_holds_responses_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, _ = run_in_small_portions(spark, QUERIES["daily_refresh"], tmp_path, "fixtures")
+    assert rows == []
