@@ -47,3 +47,8 @@ def test_a_capture_holds_responses_in_small_portions(spark, tiny_tasks, tmp_path
 def test_a_daily_run_without_players_holds_responses_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, _ = run_in_small_portions(spark, QUERIES["daily_refresh"], tmp_path, "fixtures")
     assert rows == []
+
+
+def test_every_portion_of_a_daily_run_reaches_bronze(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_in_small_portions(spark, QUERIES["refresh_pipeline"], tmp_path, "fixtures")
+    assert rows == [("bronze_fixtures", 1, n_responses, day(1), day(1))]
