@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pitchledger.operators.evolution import union_evolving
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import concurrently, no_rows
+from pitchledger.runtime import concurrently, no_rows, small_tasks
 from pitchledger.sources import filesystem
 
 
@@ -69,7 +69,7 @@ class FolderTable:
         rows = rows if grouped else clustered(rows, self.partition)
         writer = self._writer(rows, "append").partitionBy(self.partition)
         # Under the default attempt id, this commit would also publish the files that a killed writer left behind.
-        writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).save(self.path)
+        self._save(writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)), self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which must not be derived from this table."""
@@ -127,6 +127,10 @@ class FolderTable:
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode(mode)
 
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        with small_tasks(self.spark):
+            writer.save(path)
+
     def _load(self, folders: list[str]) -> DataFrame:
         return self._reader().schema(self.schema).load(folders)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pitchledger.ingest.store import SnapshotStore
+from pitchledger.plans.warehouse import load_bronze_tables
 from pitchledger.registry import all_queries
 from pitchledger.runtime import SMALL_TASK_BYTES, small_tasks
 from pitchledger.sources.catalog import Namespace
@@ -52,3 +54,10 @@ def test_a_daily_run_without_players_holds_responses_in_small_portions(spark, ti
 def test_every_portion_of_a_daily_run_reaches_bronze(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_in_small_portions(spark, QUERIES["refresh_pipeline"], tmp_path, "fixtures")
     assert rows == [("bronze_fixtures", 1, n_responses, day(1), day(1))]
+
+
+def test_a_large_day_is_stored_and_copied_to_bronze_by_many_tasks(spark, tiny_tasks, tmp_path):
+    store, namespace = SnapshotStore(spark, str(tmp_path)), Namespace.scratch(spark)
+    store.folders("my_picks").append(one_large_day(spark))
+    (loaded,) = load_bronze_tables(store, namespace)
+    assert_written_in_parts(namespace.read(loaded))
