@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.functions.parsing import utc_day
-from pitchledger.ingest.captures import RUN_KEY, check_payloads, parse_payloads, run_gameweeks
+from pitchledger.ingest.captures import RUN_KEY, check_payloads, in_portions, parse_payloads, run_gameweeks
 from pitchledger.ingest.jobs import write_tables
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import PICKS, PLAYERS
@@ -20,6 +20,7 @@ from pitchledger.streaming.live_table import LiveTable
 
 LINEUP_KEY = (*RUN_KEY, "entry_id")
 LINEUP_STAMP = f"league_id bigint, entry_id string, {STAMP}"
+LINEUP_TEXT = "if(feed = 'picks', payload, NULL)"
 
 
 class LivePlayers(LiveTable):
@@ -58,7 +59,8 @@ class LivePicks(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         self._waiting.recover()
-        with cached(check_payloads(spread(batch)).where("usable")) as usable:
+        checked = check_payloads(in_portions(spread(batch)))
+        with cached(checked.where("usable").withColumn("payload", F.expr(LINEUP_TEXT))) as usable:
             days = self._picks.partitions_of(usable)
             runs = self._record_runs(usable, days)
             arriving = usable.where("feed = 'picks'").select(*LINEUP_KEY, "snapshot_date", "payload")

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchledger.runtime import scratch_scope
+from pitchledger.runtime import scratch_scope, small_tasks
 
 # Part of the stored layout of the tables that are only appended to. A batch reads the buckets of its own keys.
 BUCKETS = 8
@@ -50,7 +50,8 @@ class LiveTable(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Absorb all that has arrived, and return the table."""
-        self.follow(stream).awaitTermination()
+        with small_tasks(stream.sparkSession):
+            self.follow(stream).awaitTermination()
         return self.read()
 
     def _absorb_batch(self, batch: DataFrame, _batch_id: int) -> None:

@@ -61,3 +61,8 @@ def test_a_large_day_is_stored_and_copied_to_bronze_by_many_tasks(spark, tiny_ta
     store.folders("my_picks").append(one_large_day(spark))
     (loaded,) = load_bronze_tables(store, namespace)
     assert_written_in_parts(namespace.read(loaded))
+
+
+def test_runs_that_await_their_line_ups_are_held_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, _ = run_in_small_portions(spark, QUERIES["stream_ingest_picks"], tmp_path, "bootstrap")
+    assert rows == []
