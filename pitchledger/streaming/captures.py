@@ -34,7 +34,7 @@ class LivePlayers(LiveTable):
         return arriving.where("feed = 'bootstrap'")
 
     def absorb(self, batch: DataFrame) -> None:
-        with cached(check_payloads(spread(batch))) as checked:
+        with cached(check_payloads(in_portions(spread(batch)))) as checked:
             outputs = (partial(write_tables, checked, self.store, [PLAYERS]), partial(self.store.set_aside, checked))
             concurrently(self.spark, outputs)
 

@@ -66,3 +66,8 @@ def test_a_large_day_is_stored_and_copied_to_bronze_by_many_tasks(spark, tiny_ta
 def test_runs_that_await_their_line_ups_are_held_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, _ = run_in_small_portions(spark, QUERIES["stream_ingest_picks"], tmp_path, "bootstrap")
     assert rows == []
+
+
+def test_streamed_players_are_held_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_in_small_portions(spark, QUERIES["stream_ingest_players"], tmp_path, "bootstrap")
+    assert len(set(rows)) == len(rows) == n_responses
