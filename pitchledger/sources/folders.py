@@ -90,7 +90,7 @@ class FolderTable:
             self.overwrite(rows)
             return
         with filesystem.staging_folder(self.spark, self._staging) as staged:
-            clustered(rows, self.partition).write.parquet(f"{staged}/rows")
+            self._save(clustered(rows, self.partition).write.format("parquet"), f"{staged}/rows")
             for value in replaced:
                 filesystem.mark(self.spark, f"{staged}/replaces", value)
             filesystem.mark(self.spark, staged, filesystem.READY_MARKER)
@@ -116,7 +116,7 @@ class FolderTable:
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).save(self.path)
+        self._save(writer.partitionBy(self.partition), self.path)
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition}={value}"

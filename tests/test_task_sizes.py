@@ -71,3 +71,10 @@ def test_runs_that_await_their_line_ups_are_held_in_small_portions(spark, tiny_t
 def test_streamed_players_are_held_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_in_small_portions(spark, QUERIES["stream_ingest_players"], tmp_path, "bootstrap")
     assert len(set(rows)) == len(rows) == n_responses
+
+
+def test_a_large_day_is_added_and_replaced_by_many_tasks(spark, tiny_tasks, tmp_path):
+    folders = SnapshotStore(spark, str(tmp_path)).folders("my_picks")
+    for _ in range(2):
+        folders.update([str(day(1))], lambda stored: one_large_day(spark))
+        assert_written_in_parts(spark.read.parquet(folders.path))
