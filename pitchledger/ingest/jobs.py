@@ -77,7 +77,7 @@ def backfill_store(snapshots: Mapping[str, DataFrame], store: SnapshotStore) ->
 
 def validate_payloads(payloads: DataFrame, root: str) -> DataFrame:
     """Quarantine the broken responses, and count captures and records per feed, day and status."""
-    with cached(check_payloads(payloads).drop("document")) as checked:
+    with cached(check_payloads(in_portions(payloads)).drop("document")) as checked:
         SnapshotStore(payloads.sparkSession, root).set_aside(checked)
         counts = checked.groupBy("feed", "snapshot_date", "status").agg(
             F.expr("count(*) AS n_captures"), F.expr("sum(n_records) AS n_records")

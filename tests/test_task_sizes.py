@@ -78,3 +78,8 @@ def test_a_large_day_is_added_and_replaced_by_many_tasks(spark, tiny_tasks, tmp_
     for _ in range(2):
         folders.update([str(day(1))], lambda stored: one_large_day(spark))
         assert_written_in_parts(spark.read.parquet(folders.path))
+
+
+def test_landed_responses_are_validated_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_in_small_portions(spark, QUERIES["validate_landed_payloads"], tmp_path, "fixtures")
+    assert rows == [("fixtures", day(1), "ok", n_responses, n_responses)]
