@@ -83,3 +83,8 @@ def test_a_large_day_is_added_and_replaced_by_many_tasks(spark, tiny_tasks, tmp_
 def test_landed_responses_are_validated_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_in_small_portions(spark, QUERIES["validate_landed_payloads"], tmp_path, "fixtures")
     assert rows == [("fixtures", day(1), "ok", n_responses, n_responses)]
+
+
+def test_responses_are_archived_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_in_small_portions(spark, QUERIES["archive_raw_payloads"], tmp_path, "bootstrap")
+    assert len(set(rows)) == len(rows) == n_responses
