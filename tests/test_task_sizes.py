@@ -88,3 +88,8 @@ def test_landed_responses_are_validated_in_small_portions(spark, tiny_tasks, tmp
 def test_responses_are_archived_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_in_small_portions(spark, QUERIES["archive_raw_payloads"], tmp_path, "bootstrap")
     assert len(set(rows)) == len(rows) == n_responses
+
+
+def test_the_archive_is_replayed_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_in_small_portions(spark, QUERIES["replay_raw_archive"], tmp_path, "bootstrap")
+    assert len(set(rows)) == len(rows) == n_responses
