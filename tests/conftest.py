@@ -11,7 +11,7 @@ from pitchledger.runtime import SMALL_TASK_BYTES
 from pitchledger.session import build_session
 from pitchledger.sources.tables import SCHEMAS
 from tests.odd_tables import write_odd_tables
-from tests.support import add_file
+from tests.support import add_file, settings
 
 
 @pytest.fixture(scope="session")
@@ -62,7 +62,10 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+def tiny_tasks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Task sizes at which a few kilobytes count as a large table."""
     for name in SMALL_TASK_BYTES:
         monkeypatch.setitem(SMALL_TASK_BYTES, name, 8 << 10)
+    # By default Spark merges partitions up to a megabyte, whatever size is asked for.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield
