@@ -6,7 +6,8 @@ A capture is one response of one feed. A run is all captures with the same leagu
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.documents import array_length, first_flagged_gameweek, member_count, parse_document
 from pitchledger.functions.parsing import utc_day
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import small_tasks
+from pitchledger.runtime import small_tasks, wide_shuffles
 
 RUN_KEY = ("league_id", "snapshot_ts")
 CAPTURE_KEY = ("feed", "league_id", "entry_id", "snapshot_ts")
@@ -34,19 +35,22 @@ REQUIRED_BOOTSTRAP_ARRAYS = ("$.teams", "$.element_types", "$.elements")
 MAX_TASK_TEXT_BYTES = 128 << 20
 
 
-def in_portions(payloads: DataFrame) -> DataFrame:
-    """The same responses, with about `MAX_TASK_TEXT_BYTES` of text at most in each of the `small_tasks`.
+@contextmanager
+def in_portions(payloads: DataFrame) -> Iterator[DataFrame]:
+    """The same responses for a block of `small_tasks`, each with about `MAX_TASK_TEXT_BYTES` of text at most.
 
     A file's size says little about the text in it, and a row group or gzip file cannot be split. So the text is
-    measured, without parsing it, and is shuffled only if some task would get too much.
+    measured, without parsing it, and is shuffled only if some task would get too much. The block's groupings and
+    joins are widened to match, or they would gather the text into a fixed number of tasks again.
     """
     with small_tasks(payloads.sparkSession):
         shares = payloads.groupBy(F.spark_partition_id()).agg(F.expr("sum(octet_length(payload)) AS n_bytes"))
-        total, largest = shares.selectExpr("sum(n_bytes)", "coalesce(max(n_bytes), 0)").first()
-    if largest <= MAX_TASK_TEXT_BYTES:
-        return payloads
-    # Responses are dealt out by count and differ in length, so the portions are made half full.
-    return payloads.repartition(math.ceil(2 * total / MAX_TASK_TEXT_BYTES))
+        total, largest = shares.selectExpr("coalesce(sum(n_bytes), 0)", "coalesce(max(n_bytes), 0)").first()
+        # Responses are dealt out by count and differ in length, so the portions are made half full.
+        portions = math.ceil(2 * total / MAX_TASK_TEXT_BYTES)
+        # Hashed keys fall less evenly still. Partitions that turn out small are merged again.
+        with wide_shuffles(payloads.sparkSession, 2 * portions):
+            yield payloads if largest <= MAX_TASK_TEXT_BYTES else payloads.repartition(portions)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:

@@ -38,6 +38,14 @@ def write_tables(
     concurrently(store.spark, (partial(write_feed, feed) for feed in dict.fromkeys(table.feed for table in tables)))
 
 
+def ingest_table(payloads: DataFrame, store: SnapshotStore, table: DailyTable) -> None:
+    """Merge the landed responses of its feed into one `table`, without archive or quarantine."""
+    # Line-ups take their gameweek from their run's bootstrap response.
+    feeds = ["picks", "bootstrap"] if table.feed == "picks" else [table.feed]
+    with in_portions(payloads.where(F.col("feed").isin(feeds))) as portions:
+        write_tables(check_payloads(portions), store, [table])
+
+
 def capture_snapshots(
     payloads: DataFrame,
     root: str | SnapshotStore,
@@ -55,7 +63,7 @@ def capture_snapshots(
     if new is None:
         return store
     kept_verbatim = F.expr("if(feed = 'bootstrap' OR status = 'malformed', payload, NULL)")
-    with cached(check_payloads(in_portions(new)).withColumn("payload", kept_verbatim)) as checked:
+    with in_portions(new) as portions, cached(check_payloads(portions).withColumn("payload", kept_verbatim)) as checked:
         runs = bootstrap_runs(checked).unionByName(store.handled_runs()).distinct()
         outputs = (
             partial(write_tables, checked, store, tables, runs.where("event IS NOT NULL")),
@@ -77,7 +85,7 @@ def backfill_store(snapshots: Mapping[str, DataFrame], store: SnapshotStore) ->
 
 def validate_payloads(payloads: DataFrame, root: str) -> DataFrame:
     """Quarantine the broken responses, and count captures and records per feed, day and status."""
-    with cached(check_payloads(in_portions(payloads)).drop("document")) as checked:
+    with in_portions(payloads) as portions, cached(check_payloads(portions).drop("document")) as checked:
         SnapshotStore(payloads.sparkSession, root).set_aside(checked)
         counts = checked.groupBy("feed", "snapshot_date", "status").agg(
             F.expr("count(*) AS n_captures"), F.expr("sum(n_records) AS n_records")

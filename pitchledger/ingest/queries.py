@@ -31,7 +31,7 @@ def _select(stored: DataFrame, columns: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, table: tables.DailyTable, columns: str) -> DataFrame:
     store = _scratch_store(spark)
-    jobs.write_tables(captures.check_payloads(read_payloads(spark, data_dir)), store, [table])
+    jobs.ingest_table(read_payloads(spark, data_dir), store, table)
     return _select(store.folders(table.name).read(), columns)
 
 
@@ -125,7 +125,7 @@ def upsert_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the player history, then merge new, late and rerun captures into just the days they cover."""
     store = _scratch_store(spark)
     jobs.backfill_store({"player_snapshots": read_table(spark, data_dir, "player_snapshots").distinct()}, store)
-    jobs.write_tables(captures.check_payloads(read_payloads(spark, data_dir)), store, [tables.PLAYERS])
+    jobs.ingest_table(read_payloads(spark, data_dir), store, tables.PLAYERS)
     columns = (
         "league_id bigint, snapshot_date date, id bigint, snapshot_ts timestamp, now_cost bigint,"
         " transfers_in_event bigint, selected_by_percent double"

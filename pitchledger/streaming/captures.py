@@ -34,7 +34,7 @@ class LivePlayers(LiveTable):
         return arriving.where("feed = 'bootstrap'")
 
     def absorb(self, batch: DataFrame) -> None:
-        with cached(check_payloads(in_portions(spread(batch)))) as checked:
+        with in_portions(spread(batch)) as portions, cached(check_payloads(portions)) as checked:
             outputs = (partial(write_tables, checked, self.store, [PLAYERS]), partial(self.store.set_aside, checked))
             concurrently(self.spark, outputs)
 
@@ -59,8 +59,10 @@ class LivePicks(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         self._waiting.recover()
-        checked = check_payloads(in_portions(spread(batch)))
-        with cached(checked.where("usable").withColumn("payload", F.expr(LINEUP_TEXT))) as usable:
+        with (
+            in_portions(spread(batch)) as portions,
+            cached(check_payloads(portions).where("usable").withColumn("payload", F.expr(LINEUP_TEXT))) as usable,
+        ):
             days = self._picks.partitions_of(usable)
             runs = self._record_runs(usable, days)
             arriving = usable.where("feed = 'picks'").select(*LINEUP_KEY, "snapshot_date", "payload")

@@ -170,12 +170,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def run_in_small_portions(spark: SparkSession, query: Callable, data_dir: Path, feed: str) -> tuple[list[tuple], int]:
+def run_in_small_portions(
+    spark: SparkSession,
+    query: Callable,
+    data_dir: Path,
+    feed: str,
+    cores: int | None = None,
+    shuffle_partitions: int | None = None,
+) -> tuple[list[tuple], int]:
     """Run `query` over one file of responses, and check that no cached partition holds a core's whole share of them.
 
     Returns the result and the number of responses. They are made up for the test, each with one long record.
     """
-    share, cores, largest = 12, spark.sparkContext.defaultParallelism, []
+    share, cores, largest = 12, cores or spark.sparkContext.defaultParallelism, []
     records = [{"id": league, "news": random.Random(league).randbytes(1000).hex()} for league in range(share * cores)]
     bodies = (bootstrap(record) if feed == "bootstrap" else [record] for record in records)
     add_file(data_dir, "feed_payloads", [capture(feed, body, league=league) for league, body in enumerate(bodies)])
@@ -192,8 +199,13 @@ def run_in_small_portions(spark: SparkSession, query: Callable, data_dir: Path,
     with (
         patch.object(frames, "unpersist", measure_and_unpersist),
         patch("pitchledger.ingest.captures.MAX_TASK_TEXT_BYTES", 22 << 10),
-        settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}),
+        settings(spark, {"spark.sql.shuffle.partitions": str(shuffle_partitions or 4 * cores)}),
     ):
         result = rows_of(query(spark, str(data_dir)))
     assert 0 < max(largest) < share
     return result, len(records)
+
+
+def run_with_narrow_shuffles(spark: SparkSession, query: Callable, data_dir: Path) -> tuple[list[tuple], int]:
+    """`run_in_small_portions` over bootstrap responses, in a session that would group all of them in one task."""
+    return run_in_small_portions(spark, query, data_dir, "bootstrap", cores=8, shuffle_partitions=1)

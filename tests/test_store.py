@@ -9,7 +9,7 @@ import pytest
 
 from pitchledger.ingest import jobs
 from pitchledger.ingest.captures import check_payloads
-from pitchledger.ingest.jobs import backfill_store, capture_snapshots, replay_archive, write_tables
+from pitchledger.ingest.jobs import backfill_store, capture_snapshots, ingest_table, replay_archive, write_tables
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import FIXTURES, PICKS, PLAYERS, TEAMS, TRANSFERS
 from tests.support import assert_rows, bootstrap, capture, data_files, day, table
@@ -188,3 +188,9 @@ def test_only_new_responses_of_the_wanted_days_are_parsed_and_picks_find_their_r
     assert run(calendars + lineups) == ["bootstrap 2", "picks 2"]
     assert run(calendars + lineups) == []
     assert_rows(store.folders(PICKS.name).read().select("element", "event"), [(1, 3), (2, 3)])
+
+
+def test_line_ups_that_are_ingested_alone_find_their_run(spark, store):
+    captures = [capture("bootstrap", bootstrap({})), capture("picks", {"picks": [{"element": 1}]}, entry="9")]
+    ingest_table(table(spark, "feed_payloads", captures), store, PICKS)
+    assert_rows(store.folders(PICKS.name).read().select("element", "event"), [(1, 3)])

@@ -7,9 +7,9 @@ import pytest
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.plans.warehouse import load_bronze_tables
 from pitchledger.registry import all_queries
-from pitchledger.runtime import SMALL_TASK_BYTES, small_tasks
+from pitchledger.runtime import SHUFFLE_WIDTH_SETTINGS, SMALL_TASK_BYTES, small_tasks, wide_shuffles
 from pitchledger.sources.catalog import Namespace
-from tests.support import day, run_in_small_portions, settings
+from tests.support import day, run_in_small_portions, run_with_narrow_shuffles, settings
 
 QUERIES = all_queries()
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -93,3 +93,26 @@ def test_responses_are_archived_in_small_portions(spark, tiny_tasks, tmp_path):
 def test_the_archive_is_replayed_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_in_small_portions(spark, QUERIES["replay_raw_archive"], tmp_path, "bootstrap")
     assert len(set(rows)) == len(rows) == n_responses
+
+
+@pytest.mark.parametrize("setting", SHUFFLE_WIDTH_SETTINGS)
+def test_shuffles_are_widened_for_a_block_and_never_narrowed(spark, setting):
+    session = spark.newSession()
+    session.conf.set(setting, "5")
+    before = [session.conf.get(name) for name in SHUFFLE_WIDTH_SETTINGS]
+    for asked, given in ((0, "5"), (3, "5"), (40, "40")):
+        with pytest.raises(InterruptedError), wide_shuffles(session, asked):
+            assert session.conf.get(setting) == given
+            raise InterruptedError
+        assert [session.conf.get(name) for name in SHUFFLE_WIDTH_SETTINGS] == before
+
+
+def test_a_daily_run_chooses_its_captures_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, _ = run_with_narrow_shuffles(spark, QUERIES["daily_refresh"], tmp_path)
+    assert rows == []
+
+
+@pytest.mark.parametrize("name", ["ingest_player_daily", "upsert_snapshot_days", "stream_ingest_players"])
+def test_the_captures_of_a_single_table_are_chosen_in_small_portions(spark, tiny_tasks, tmp_path, name):
+    rows, n_responses = run_with_narrow_shuffles(spark, QUERIES[name], tmp_path)
+    assert len(set(rows)) == len(rows) == n_responses
