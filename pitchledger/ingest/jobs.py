@@ -18,6 +18,7 @@ from pitchledger.ingest.captures import (
     daily_captures,
     in_portions,
     on_days,
+    parse_payloads,
 )
 from pitchledger.ingest.store import SnapshotStore
 from pitchledger.ingest.tables import DAILY_TABLES, GAMEWEEKS, PLAYERS, TEAMS, DailyTable
@@ -93,6 +94,12 @@ def validate_payloads(payloads: DataFrame, root: str) -> DataFrame:
         return checkpoint(counts)
 
 
+def archive_payloads(payloads: DataFrame, store: SnapshotStore) -> None:
+    """Archive the bootstrap responses among the landed `payloads`, without writing any table."""
+    with in_portions(payloads.where("feed = 'bootstrap'")) as portions:
+        store.archive_bootstraps(parse_payloads(portions))
+
+
 def read_archive(store: SnapshotStore, days: Sequence[str] | None = None) -> DataFrame:
     """The archived bootstrap responses of `days`, or of all days, as checked captures."""
     archived = store.archive.read(days).drop("snapshot_date")

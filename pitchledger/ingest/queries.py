@@ -43,7 +43,7 @@ def capture_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each league's daily bootstrap response, and fingerprint what the archive gives back."""
     store = _scratch_store(spark)
-    store.archive_bootstraps(captures.parse_payloads(read_payloads(spark, data_dir)))
+    jobs.archive_payloads(read_payloads(spark, data_dir), store)
     return jobs.read_archive(store).selectExpr(
         "league_id",
         "snapshot_date",

@@ -121,3 +121,8 @@ def test_the_captures_of_a_single_table_are_chosen_in_small_portions(spark, tiny
 def test_captures_that_are_chosen_in_small_portions_all_reach_bronze(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_with_narrow_shuffles(spark, QUERIES["refresh_pipeline"], tmp_path)
     assert [row[1:] for row in rows] == 3 * [(1, n_responses, day(1), day(1))]
+
+
+def test_the_responses_to_archive_are_chosen_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_with_narrow_shuffles(spark, QUERIES["archive_raw_payloads"], tmp_path)
+    assert len(set(rows)) == len(rows) == n_responses
