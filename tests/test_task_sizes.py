@@ -126,3 +126,8 @@ def test_captures_that_are_chosen_in_small_portions_all_reach_bronze(spark, tiny
 def test_the_responses_to_archive_are_chosen_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_with_narrow_shuffles(spark, QUERIES["archive_raw_payloads"], tmp_path)
     assert len(set(rows)) == len(rows) == n_responses
+
+
+def test_the_responses_to_replay_are_chosen_in_small_portions(spark, tiny_tasks, tmp_path):
+    rows, n_responses = run_with_narrow_shuffles(spark, QUERIES["replay_raw_archive"], tmp_path)
+    assert len(set(rows)) == len(rows) == n_responses
