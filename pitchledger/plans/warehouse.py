@@ -20,7 +20,7 @@ from pitchledger.operators.nested import flatten_structs, stringify_complex
 from pitchledger.plans import gold
 from pitchledger.plans.silver import silver_players, silver_transfers
 from pitchledger.quality.loads import snapshot_freshness
-from pitchledger.runtime import concurrently
+from pitchledger.runtime import concurrently, shuffles_sized_for
 from pitchledger.sources.catalog import Namespace
 
 logger = logging.getLogger(__name__)
@@ -101,14 +101,18 @@ def bronze_summary(namespace: Namespace, names: Iterable[str]) -> DataFrame:
 
 
 def build_silver_tables(namespace: Namespace) -> list[str]:
-    """Rebuild each silver table whose bronze table exists, and return their names."""
+    """Rebuild each silver table whose bronze table exists, and return their names.
+
+    The trends sort the whole player history, so they get as many partitions as its rows need.
+    """
     possible = [name for name, (_, source) in SILVER_TABLES.items() if namespace.has(source)]
 
     def build(name: str) -> None:
         transform, source = SILVER_TABLES[name]
         namespace.replace_table(name, transform(namespace.read(source)))
 
-    concurrently(namespace.spark, (partial(build, name) for name in possible))
+    with shuffles_sized_for(namespace.spark, [namespace.read(BRONZE_PLAYERS)] if SILVER_PLAYERS in possible else []):
+        concurrently(namespace.spark, (partial(build, name) for name in possible))
     return possible
 
 

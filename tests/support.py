@@ -170,6 +170,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def at_most_per_task(rows: DataFrame, most: int) -> DataFrame:
+    """The same `rows`, but any action fails in which one task gets more than `most` of them."""
+    place_in_task = f"monotonically_increasing_id() % {1 << 33}"
+    return rows.where(f"assert_true({place_in_task} < {most}, 'A task got more than {most} rows.') IS NULL")
+
+
 def run_in_small_portions(
     spark: SparkSession,
     query: Callable,

@@ -5,11 +5,18 @@ from __future__ import annotations
 import pytest
 
 from pitchledger.ingest.store import SnapshotStore
-from pitchledger.plans.warehouse import load_bronze_tables
+from pitchledger.plans.silver import FEED_NAMES, PLAYER_BASE_COLUMNS, silver_players
+from pitchledger.plans.warehouse import (
+    BRONZE_PLAYERS,
+    SILVER_PLAYERS,
+    SILVER_TABLES,
+    build_silver_tables,
+    load_bronze_tables,
+)
 from pitchledger.registry import all_queries
 from pitchledger.runtime import SHUFFLE_WIDTH_SETTINGS, SMALL_TASK_BYTES, small_tasks, wide_shuffles
 from pitchledger.sources.catalog import Namespace
-from tests.support import day, run_in_small_portions, run_with_narrow_shuffles, settings
+from tests.support import assert_rows, at_most_per_task, day, run_in_small_portions, run_with_narrow_shuffles, settings
 
 QUERIES = all_queries()
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -131,3 +138,22 @@ def test_the_responses_to_archive_are_chosen_in_small_portions(spark, tiny_tasks
 def test_the_responses_to_replay_are_chosen_in_small_portions(spark, tiny_tasks, tmp_path):
     rows, n_responses = run_with_narrow_shuffles(spark, QUERIES["replay_raw_archive"], tmp_path)
     assert len(set(rows)) == len(rows) == n_responses
+
+
+def test_the_trends_of_many_players_are_worked_out_by_many_tasks(spark, tiny_tasks, monkeypatch):
+    def guarded(bronze):
+        return at_most_per_task(silver_players(bronze), 110_000)
+
+    columns = {FEED_NAMES.get(name, name): "1" for name in (*PLAYER_BASE_COLUMNS, "league_id")} | {
+        "id": "n DIV 2",
+        "snapshot_date": "DATE'2024-01-01' + int(n % 2)",
+        "selected_by_percent": "double(n % 2)",
+    }
+    history = spark.range(300_000).toDF("n").selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    namespace = Namespace.scratch(spark)
+    namespace.replace_table(BRONZE_PLAYERS, history)
+    monkeypatch.setitem(SILVER_TABLES, SILVER_PLAYERS, (guarded, BRONZE_PLAYERS))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert build_silver_tables(namespace) == [SILVER_PLAYERS]
+    changes = namespace.read(SILVER_PLAYERS).groupBy("snapshot_date", "ownership_chg_1d").count()
+    assert_rows(changes, [(day(1), None, 150_000), (day(2), 1.0, 150_000)])
