@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.documents import array_length, first_flagged_gameweek, member_count, parse_document
 from pitchledger.functions.parsing import utc_day
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import small_tasks, wide_shuffles
+from pitchledger.runtime import limited_merging, small_tasks, wide_shuffles
 
 RUN_KEY = ("league_id", "snapshot_ts")
 CAPTURE_KEY = ("feed", "league_id", "entry_id", "snapshot_ts")
@@ -48,8 +48,8 @@ def in_portions(payloads: DataFrame) -> Iterator[DataFrame]:
         total, largest = shares.selectExpr("coalesce(sum(n_bytes), 0)", "coalesce(max(n_bytes), 0)").first()
         # Responses are dealt out by count and differ in length, so the portions are made half full.
         portions = math.ceil(2 * total / MAX_TASK_TEXT_BYTES)
-        # Hashed keys fall less evenly still. Partitions that turn out small are merged again.
-        with wide_shuffles(payloads.sparkSession, 2 * portions):
+        # Hashed keys fall less evenly still. Small partitions are merged again, up to the size of a portion.
+        with wide_shuffles(payloads.sparkSession, 2 * portions), limited_merging(payloads.sparkSession, portions):
             yield payloads if largest <= MAX_TASK_TEXT_BYTES else payloads.repartition(portions)
 
 

@@ -183,13 +183,17 @@ def run_in_small_portions(
     feed: str,
     cores: int | None = None,
     shuffle_partitions: int | None = None,
+    news: str | None = None,
 ) -> tuple[list[tuple], int]:
     """Run `query` over one file of responses, and check that no cached partition holds a core's whole share of them.
 
     Returns the result and the number of responses. They are made up for the test, each with one long record.
+    Its text is random unless `news` gives it.
     """
     share, cores, largest = 12, cores or spark.sparkContext.defaultParallelism, []
-    records = [{"id": league, "news": random.Random(league).randbytes(1000).hex()} for league in range(share * cores)]
+    records = [
+        {"id": league, "news": news or random.Random(league).randbytes(1000).hex()} for league in range(share * cores)
+    ]
     bodies = (bootstrap(record) if feed == "bootstrap" else [record] for record in records)
     add_file(data_dir, "feed_payloads", [capture(feed, body, league=league) for league, body in enumerate(bodies)])
     for name in ("roster", "player_snapshots"):
