@@ -47,6 +47,20 @@ def ingest_table(payloads: DataFrame, store: SnapshotStore, table: DailyTable) -
         write_tables(check_payloads(portions), store, [table])
 
 
+def _store_responses(new: DataFrame, store: SnapshotStore, tables: Sequence[DailyTable]) -> None:
+    kept_verbatim = F.expr("if(feed = 'bootstrap' OR status = 'malformed', payload, NULL)")
+    with cached(check_payloads(new).withColumn("payload", kept_verbatim)) as checked:
+        runs = bootstrap_runs(checked).unionByName(store.handled_runs()).distinct()
+        outputs = (
+            partial(write_tables, checked, store, tables, runs.where("event IS NOT NULL")),
+            partial(store.archive_bootstraps, checked),
+            partial(store.set_aside, checked),
+        )
+        concurrently(store.spark, outputs)
+        unwritten_feeds = [table.feed for table in DAILY_TABLES if table not in tables]
+        store.mark_handled(checked.where(~F.col("feed").isin(unwritten_feeds)), runs)
+
+
 def capture_snapshots(
     payloads: DataFrame,
     root: str | SnapshotStore,
@@ -60,20 +74,9 @@ def capture_snapshots(
     The returned store reports the rows written.
     """
     store = SnapshotStore(payloads.sparkSession, root) if isinstance(root, str) else root
-    new = store.unhandled(payloads if days is None else on_days(payloads, days))
-    if new is None:
-        return store
-    kept_verbatim = F.expr("if(feed = 'bootstrap' OR status = 'malformed', payload, NULL)")
-    with in_portions(new) as portions, cached(check_payloads(portions).withColumn("payload", kept_verbatim)) as checked:
-        runs = bootstrap_runs(checked).unionByName(store.handled_runs()).distinct()
-        outputs = (
-            partial(write_tables, checked, store, tables, runs.where("event IS NOT NULL")),
-            partial(store.archive_bootstraps, checked),
-            partial(store.set_aside, checked),
-        )
-        concurrently(store.spark, outputs)
-        unwritten_feeds = [table.feed for table in DAILY_TABLES if table not in tables]
-        store.mark_handled(checked.where(~F.col("feed").isin(unwritten_feeds)), runs)
+    with store.unhandled(payloads if days is None else on_days(payloads, days)) as new:
+        if new is not None:
+            _store_responses(new, store, tables)
     return store
 
 

@@ -9,18 +9,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.functions.parsing import utc_day
-from pitchledger.ingest.captures import CAPTURE_KEY, CAPTURE_SCOPE, RUN_KEY, latest_per_day, on_days
+from pitchledger.ingest.captures import CAPTURE_KEY, CAPTURE_SCOPE, RUN_KEY, in_portions, latest_per_day, on_days
 from pitchledger.ingest.tables import DAILY_TABLES, LEAGUE_SCOPE, DailyTable
 from pitchledger.operators.evolution import disputed_columns, union_all, union_evolving
 from pitchledger.operators.joins import lookup
-from pitchledger.runtime import cached, checkpoint, checkpoint_and_measure, concurrently
+from pitchledger.runtime import cached, checkpoint, checkpoint_and_measure, concurrently, shuffles_sized_for, small_tasks
 from pitchledger.sources.folders import FolderTable, JsonFolderTable, SnapshotFolders
 from pitchledger.sources.tables import SCHEMAS, STAMP
 
@@ -91,16 +92,28 @@ class SnapshotStore:
         """The stored `n_rows` per `table_name` and `snapshot_date`. No column of the files is read."""
         return self.stamps(tables).groupBy("table_name", "snapshot_date").agg(F.expr("count(*) AS n_rows"))
 
-    def unhandled(self, payloads: DataFrame) -> DataFrame | None:
-        """The `payloads` that no earlier run has finished with, found by their keys alone; None if there are none."""
+    @contextmanager
+    def unhandled(self, payloads: DataFrame) -> Iterator[DataFrame | None]:
+        """The `payloads` that no earlier run has finished with, `in_portions` for a block; None if there are none.
+
+        They are found by their keys alone. The text of their days is measured before it is joined to those keys,
+        so that join runs only once, and in as many tasks as the text needs.
+        """
         self._handled.recover()
         if not self._handled.stored_partitions():
-            return payloads
+            with in_portions(payloads) as portions:
+                yield portions
+            return
         keys = payloads.selectExpr(*CAPTURE_KEY, f"{utc_day('snapshot_ts')} AS snapshot_date", MONTH)
-        new, days = checkpoint_and_measure(
-            self._handled.unseen(keys, CAPTURE_KEY).distinct(), "collect_set(string(snapshot_date))"
-        )
-        return lookup(on_days(payloads, days), new.select(*CAPTURE_KEY), CAPTURE_KEY, "left_semi") if days else None
+        with small_tasks(self.spark), shuffles_sized_for(self.spark, [keys, self._handled.read()]):
+            new, days = checkpoint_and_measure(
+                self._handled.unseen(keys, CAPTURE_KEY).distinct(), "collect_set(string(snapshot_date))"
+            )
+        if not days:
+            yield None
+            return
+        with in_portions(on_days(payloads, days)) as portions:
+            yield lookup(portions, new.select(*CAPTURE_KEY), CAPTURE_KEY, "left_semi")
 
     def mark_handled(self, checked: DataFrame, runs: DataFrame) -> None:
         """Note that the `checked` responses are finished with, except line-ups whose run is not among `runs` yet."""

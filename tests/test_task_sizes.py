@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pitchledger.ingest.jobs import capture_snapshots
 from pitchledger.ingest.store import SnapshotStore
+from pitchledger.operators.joins import lookup
 from pitchledger.plans.silver import FEED_NAMES, PLAYER_BASE_COLUMNS, silver_players
 from pitchledger.plans.warehouse import (
     BRONZE_PLAYERS,
@@ -16,7 +18,16 @@ from pitchledger.plans.warehouse import (
 from pitchledger.registry import all_queries
 from pitchledger.runtime import SHUFFLE_WIDTH_SETTINGS, SMALL_TASK_BYTES, small_tasks, wide_shuffles
 from pitchledger.sources.catalog import Namespace
-from tests.support import assert_rows, at_most_per_task, day, run_in_small_portions, run_with_narrow_shuffles, settings
+from tests.support import (
+    assert_rows,
+    at_most_per_task,
+    capture,
+    day,
+    run_in_small_portions,
+    run_with_narrow_shuffles,
+    settings,
+    table,
+)
 
 QUERIES = all_queries()
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -157,3 +168,29 @@ def test_the_trends_of_many_players_are_worked_out_by_many_tasks(spark, tiny_tas
         assert build_silver_tables(namespace) == [SILVER_PLAYERS]
     changes = namespace.read(SILVER_PLAYERS).groupBy("snapshot_date", "ownership_chg_1d").count()
     assert_rows(changes, [(day(1), None, 150_000), (day(2), 1.0, 150_000)])
+
+
+def test_a_new_day_is_told_from_the_history_in_small_portions(spark, tmp_path, monkeypatch):
+    joins_of_text = []
+
+    def guarded(rows, *args, **kwargs):
+        joined = lookup(rows, *args, **kwargs)
+        if "payload" not in rows.columns:
+            return joined
+        joins_of_text.append(joined)
+        return at_most_per_task(joined, 11)
+
+    matches = [{"id": 1, "news": "on " * 700}]
+    landed = [capture("fixtures", matches, day=number, league=league) for number in (1, 2) for league in range(96)]
+    capture_snapshots(table(spark, "feed_payloads", landed[:100]), str(tmp_path))
+    monkeypatch.setattr("pitchledger.ingest.store.lookup", guarded)
+    monkeypatch.setattr("pitchledger.ingest.captures.MAX_TASK_TEXT_BYTES", 22 << 10)
+    as_if_large = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    with settings(spark, as_if_large):
+        store = capture_snapshots(table(spark, "feed_payloads", landed), str(tmp_path), days=[day(2)])
+    assert len(joins_of_text) == 1
+    assert_rows(store.row_counts(), [("fixtures", day(1), 96), ("fixtures", day(2), 96)])
